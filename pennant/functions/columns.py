@@ -112,12 +112,12 @@ def iso_timestamp(c: Column | str) -> Column:
                            (sod % 60).cast("int"))
 
 
-def canonical_json(c: Column | str) -> Column:
+def canonical_json(c: Column | str, exclude: list[str] | None = None) -> Column:
     """Object JSON with keys sorted by code point, compact, non-ASCII unescaped.
 
     Scalars keep the text the JSON reader gives them; strings are re-quoted;
-    nested values are written compactly with sorted keys. Text that is not a
-    JSON object gives NULL.
+    nested values are written compactly with sorted keys. Keys in ``exclude``
+    are left out. Text that is not a JSON object gives NULL.
     """
     x = _col(c)
     raw = F.from_json(x, "map<string,string>")
@@ -134,5 +134,15 @@ def canonical_json(c: Column | str) -> Column:
         key = F.regexp_extract(F.to_json(F.array(k)), r"^\[(.*)\]$", 1)
         return F.concat(key, F.lit(":"), text)
 
-    body = F.array_join(F.transform(F.array_sort(F.map_keys(raw)), entry), ",")
+    keys = F.array_sort(F.map_keys(raw))
+    if exclude:
+        dropped = F.array(*[F.lit(k) for k in exclude])
+        keys = F.filter(keys, lambda k: ~F.array_contains(dropped, k))
+    body = F.array_join(F.transform(keys, entry), ",")
     return F.when(raw.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+
+
+def canonical_json_of_map(m: Column | str) -> Column:
+    """JSON object of a string map with keys sorted by code point, compact."""
+    entries = F.array_sort(F.map_entries(_col(m)))
+    return F.to_json(F.map_from_entries(entries))

@@ -109,9 +109,7 @@ def league_endpoints(landing: DataFrame) -> DataFrame:
     rows = []
     for kind, file in ENDPOINT_FILES.items():
         fname = F.concat(F.lit("stats_"), sport, F.lit(".cfm")) if file is None else F.lit(file)
-        pattern = F.concat(F.lit('(?i)href="([^"]*'), F.regexp_replace(fname, r"\.", r"\\\\."),
-                           F.lit('[^"]*)"'))
-        found = F.nullif(F.regexp_extract(F.col("body"), pattern, 1), F.lit(""))
+        found = F.nullif(_first_href(F.col("source"), kind), F.lit(""))
         found_url = resolve_url(base, F.replace(found, F.lit("&amp;"), F.lit("&")))
         template = F.concat(base, fname, F.lit("?leagueID="), F.col("league_id"),
                             F.lit("&clientID="), client_id(F.col("source")))
@@ -120,6 +118,16 @@ def league_endpoints(landing: DataFrame) -> DataFrame:
     return landing.select("source", "league_id", F.inline(F.array(*rows)))
 
 
+def _first_href(source: Column, kind: str) -> Column:
+    """First double-quoted href naming the endpoint file of ``kind``."""
+    def pattern(sport: str) -> str:
+        file = ENDPOINT_FILES[kind] or f"stats_{sport}.cfm"
+        return r'(?i)href="([^"]*' + file.replace(".", r"\.") + r'[^"]*)"'
+    body = F.col("body")
+    return (F.when(source == "bc_football", F.regexp_extract(body, pattern("football"), 1))
+            .otherwise(F.regexp_extract(body, pattern("basketball"), 1)))
+
+
 def league_endpoint_templates(leagues: DataFrame) -> DataFrame:
     """Templated endpoint URLs for leagues without a usable landing page."""
     base = source_base(F.col("source"))

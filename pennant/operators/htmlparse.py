@@ -19,13 +19,19 @@ Spark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's code with each task, so executors need no installed copy
+# of the package to run the parse.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HIDDEN_TEXT = {"script", "style", "template"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
              "meta", "param", "source", "track", "wbr"}
