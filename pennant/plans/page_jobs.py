@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions import columns as C
-from pennant.operators import discovery, pages, records
+from pennant.operators import discovery, pages, records, textgames
+from pennant.session import materialize, new_output_dir
 from pennant.sources import captures as cap
 from pennant.sources.robots import robots_filter as robots_join
 from pennant.sources.tables import read_table
@@ -197,9 +198,14 @@ def html_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.html_standings(rows(spark, data_dir, cond)).select(*STANDING_OUT)
 
 
-def html_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_player_stat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BC stats-table records with their capture order columns."""
     cond = F.col("source").isin(records.BC_SOURCES) & F.col("url").contains("stats_")
-    return records.html_player_stats(rows(spark, data_dir, cond)).select(*STAT_OUT)
+    return records.html_player_stats(rows(spark, data_dir, cond))
+
+
+def html_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return html_player_stat_records(spark, data_dir).select(*STAT_OUT)
 
 
 def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +226,51 @@ def link_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.link_teams(links).select("source", "league_id", "team_id", "name")
 
 
-def html_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_league_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTML league records with the capture_id and fetched_at of their page."""
     landing = _landing(spark, data_dir)
     hockey = usable_html(spark, data_dir, F.col("source") == "hmhshl").select(
         "capture_id", "fetched_at")
-    out = records.html_leagues(pages.parse_pages(landing), landing, hockey)
-    return out.select("source", "league_id", "sport", "province", "season_label",
-                      "display_name")
+    return records.html_leagues(pages.parse_pages(landing), landing, hockey)
+
+
+def html_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return html_league_records(spark, data_dir).select(
+        "source", "league_id", "sport", "province", "season_label", "display_name")
+
+
+# --- text cards and the schedule fallback ------------------------------------------
+
+def _schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed schedule pages that may fall back to text cards, written once."""
+    return materialize(parsed(spark, data_dir, textgames.schedule_text_pages()), "schedule_pages")
+
+
+def text_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return textgames.text_games(parsed(spark, data_dir, textgames.schedule_text_pages())).select(
+        "capture_id", "line_no", "date_time", "away_team", "home_team", "away_score",
+        "home_score", "status")
+
+
+def nearest_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    windows = textgames.card_windows(parsed(spark, data_dir, textgames.schedule_text_pages()))
+    return textgames.nearest_team(windows)
+
+
+def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-card candidates reduced to the first per (page, date line, away, home)."""
+    windows = textgames.card_windows(parsed(spark, data_dir, textgames.schedule_text_pages()))
+    candidates = textgames.card_candidates(windows).select(
+        "capture_id", "line_no", "date_time", "away_team", "home_team")
+    return textgames.keep_first(candidates, ["capture_id", "date_time", "away_team", "home_team"],
+                                ["line_no"]).select(
+        "capture_id", "line_no", "date_time", "away_team", "home_team")
+
+
+def games_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule games with the text fallback; the fallback issues are written alongside."""
+    sched = _schedule_pages(spark, data_dir)
+    table = records.html_games(pages.table_rows(sched))
+    games, issues = textgames.games_with_fallback(sched, table)
+    issues.write.mode("overwrite").parquet(new_output_dir(spark, "fallback_issues"))
+    return games
