@@ -105,19 +105,22 @@ def _element_list(doc: Column, key: str) -> Column:
 
 # --- records -----------------------------------------------------------------------
 
-def feed_leagues(docs: DataFrame, page_hints: DataFrame) -> DataFrame:
+def feed_leagues(docs: DataFrame, page_hints: DataFrame | None = None) -> DataFrame:
     """One league per document.
 
     ``page_hints`` holds (league_id, url) of the newest usable league page that
     embeds each id; its URL gives the sport when the document names none.
+    Without it, ``docs`` carries that URL as ``hint_url`` (NULL when unknown).
     """
     t = F.col("typed")
     sport_name = F.when(F.schema_of_variant(field(t, "SportName")) == "STRING",
                         F.nullif(json_text(t, "SportName"), F.lit("")))
-    hints = page_hints.select("league_id", F.col("url").alias("hint_url"))
+    if page_hints is not None:
+        hints = page_hints.select("league_id", F.col("url").alias("hint_url"))
+        docs = docs.join(hints, "league_id", "left")
     name = first_truthy(t, "LeagueName")
     season = clean_text(first_truthy(t, "SchoolYearYears"))
-    return (docs.join(hints, "league_id", "left")
+    return (docs
             .select("capture_id", "fetched_at", "league_id",
                     F.when(sport_name.isNotNull(), classify_sport(sport_name))
                     .when(F.col("hint_url").isNotNull(), classify_sport(F.col("hint_url")))

@@ -59,13 +59,14 @@ def league_key(source: Column, source_league_id: Column) -> Column:
 LEAGUE_VALUES = ["sport", "province", "season_label", "display_name", "metadata_json"]
 
 
-def upsert_leagues(dim: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFrame:
-    """``batch``: source, source_league_id, the league values, fetched_at, capture_id."""
+def upsert_leagues(dim: DataFrame, batch: DataFrame, now: dt.datetime,
+                   order: list[str] | None = None) -> DataFrame:
+    """``batch``: source, source_league_id, the league values and the order columns."""
     b = batch
     if "metadata_json" not in b.columns:
         b = b.withColumn("metadata_json", F.lit(None).cast("string"))
     out = type1_merge(dim, b, ["source", "source_league_id"], LEAGUE_VALUES,
-                      ["fetched_at", "capture_id"], now,
+                      order or ["fetched_at", "capture_id"], now,
                       league_key(F.col("source"), F.col("source_league_id")))
     return out.select("id", "source", "source_league_id", "sport", "province", "season_label",
                       "display_name", "metadata_json", "created_at", "updated_at")

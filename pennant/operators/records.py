@@ -141,9 +141,15 @@ def standings_rows(rows: DataFrame) -> DataFrame:
         & F.array_contains("kinds", "standings"))
 
 
-def html_standings(rows: DataFrame) -> DataFrame:
-    """Standing records with a hashed team key (see module docstring)."""
-    r = standings_rows(rows).withColumn("position", data_position())
+def html_standings(rows: DataFrame, url_filter: bool = True) -> DataFrame:
+    """Standing records with a hashed team key.
+
+    With ``url_filter`` only standings pages are read; an ingest run that has
+    already chosen its pages passes False.
+    """
+    r = (standings_rows(rows) if url_filter
+         else with_kinds(rows).filter(F.array_contains("kinds", "standings")))
+    r = r.withColumn("position", data_position())
     hockey = F.col("source") == "hmhshl"
     team = F.when(hockey, first_nonempty("Team", "col_2")).otherwise(first_nonempty("Team", "col_1"))
     stated = F.when(F.array_contains("keys", "col_1"), to_long(cell("col_1")))
@@ -161,9 +167,10 @@ def html_standings(rows: DataFrame) -> DataFrame:
     return r.withColumn("team_key", key)
 
 
-def html_player_stats(rows: DataFrame) -> DataFrame:
+def html_player_stats(rows: DataFrame, url_filter: bool = True) -> DataFrame:
     """Group scoring_leaders from players tables of the BC stats pages."""
-    r = with_kinds(rows).filter(F.col("source").isin(BC_SOURCES) & _url_has("stats_")
+    page = _url_has("stats_") if url_filter else F.lit(True)
+    r = with_kinds(rows).filter(F.col("source").isin(BC_SOURCES) & page
                                 & F.array_contains("kinds", "players"))
     r = r.withColumn("rank", data_position())
     skip = F.when(F.col("source") == "bc_basketball",
@@ -253,10 +260,10 @@ def html_games(rows: DataFrame) -> DataFrame:
     return r.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
 
 
-def link_teams(links: DataFrame) -> DataFrame:
+def link_teams(links: DataFrame, url_filter: bool = True) -> DataFrame:
     """Teams from anchors of BC teams pages; first anchor per id wins."""
-    a = links.filter(F.col("source").isin(BC_SOURCES) & F.col("url").contains("teams.cfm")
-                     & (F.col("text") != ""))
+    page = F.col("url").contains("teams.cfm") if url_filter else F.lit(True)
+    a = links.filter(F.col("source").isin(BC_SOURCES) & page & (F.col("text") != ""))
     href = F.col("href")
     low = F.lower(href)
     football = F.col("source") == "bc_football"
