@@ -90,3 +90,33 @@ def overview(ledger: DataFrame, standings_view: DataFrame, games_view: DataFrame
                       F.col("last.status").alias("last_status"),
                       "standings", "games", "leaders",
                       F.least("issues", F.lit(issue_cap).cast("bigint")).alias("issues"))
+
+
+def register_views(spark, data_dir: str) -> list[str]:
+    """Temporary views over a store: every stored table, the ledger and the current views.
+
+    A table the store does not have yet reads as empty with its full
+    schema, so every view exists and queries over a fresh store return no
+    rows instead of failing.
+    """
+    from pennant.operators.runs import run_ledger, source_health
+    from pennant.sources.tables import SCHEMAS, read_table
+
+    tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS}
+    ledger = run_ledger(tables["run_events"])
+    named = dict(tables)
+    named["run_ledger"] = ledger
+    named["current_standings"] = current_standings(ledger, tables["standing_snaps"],
+                                                   tables["league_dim"], tables["team_dim"])
+    named["current_games"] = current_games(ledger, tables["game_snaps"], tables["league_dim"])
+    named["current_leaders"] = current_leaders(ledger, tables["stat_snaps"], tables["league_dim"])
+    named["source_health"] = source_health(ledger)
+    for name, df in named.items():
+        df.createOrReplaceTempView(name)
+    return sorted(named)
+
+
+def query_views(spark, data_dir: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL (``:name`` markers bound from ``args``) over a store's views."""
+    register_views(spark, data_dir)
+    return spark.sql(sql, args=args or None)

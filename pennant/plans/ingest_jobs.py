@@ -84,10 +84,13 @@ def _counts(payload: ingest.Payload) -> DataFrame:
         *[F.count_if(F.col("kind") == k).cast("bigint").alias(k) for k in KINDS])
 
 
-def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFrame],
-            store_dir: str, run_id: str, now: dt.datetime) -> None:
-    """Merge one run's records into the dimensions and store its snapshots and issues."""
-    stamp = F.lit(now).cast("timestamp")
+def merge_dimensions(payload: ingest.Payload, dims: dict[str, DataFrame],
+                     now: dt.datetime) -> dict[str, DataFrame]:
+    """New dimension versions plus the records resolved against them.
+
+    Returns league_dim, team_dim, player_dim (each written once) and the
+    keyed standings, games and player stats ready to be stamped.
+    """
     league_dim, team_dim, player_dim = dims["league_dim"], dims["team_dim"], dims["player_dim"]
 
     # leagues: the batch, then placeholders for ids referenced but known nowhere
@@ -129,30 +132,53 @@ def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFr
     players = materialize(merge.upsert_players(player_dim, pb, now, ["o"]), "player_dim")
     ps = ps.join(players.select(F.col("id").alias("player_id"), "source", "source_player_key"),
                  ["source", "source_player_key"], "left")
+    return {"league_dim": leagues, "team_dim": teams, "player_dim": players,
+            "standings": standings, "games": keyed(payload.games), "player_stats": ps}
+
 
+def stamp_snapshots(merged: dict[str, DataFrame], run_id: str,
+                    now: dt.datetime) -> dict[str, DataFrame]:
+    """Snapshot rows of one run: run id, stored league and team ids, order, id and time."""
+    stamp = F.lit(now).cast("timestamp")
     rid = F.lit(run_id)
-    snaps = {
-        "standing_snaps": _with_ord(standings, run_id, "standings").select(
-            *[F.col(c) for c in ("id", "ord")], rid.alias("run_id"),
-            F.col("league_key").alias("league_id"), "team_id", "rank", "gp", "w", "l", "pts",
-            "custom_json", stamp.alias("created_at")),
-        "game_snaps": _with_ord(keyed(payload.games), run_id, "games").select(
+    return {
+        "standing_snaps": _with_ord(merged["standings"], run_id, "standings").select(
+            "id", "ord", rid.alias("run_id"), F.col("league_key").alias("league_id"), "team_id",
+            "rank", "gp", "w", "l", "pts", "custom_json", stamp.alias("created_at")),
+        "game_snaps": _with_ord(merged["games"], run_id, "games").select(
             "id", "ord", rid.alias("run_id"), F.col("league_key").alias("league_id"),
             "source_game_id", "date_time", "home_team", "away_team", "home_score", "away_score",
             "status", "venue", "custom_json", stamp.alias("created_at")),
-        "stat_snaps": _with_ord(ps, run_id, "player_stats").select(
+        "stat_snaps": _with_ord(merged["player_stats"], run_id, "player_stats").select(
             "id", "ord", rid.alias("run_id"), F.col("league_key").alias("league_id"),
             "player_id", "player_name", "team_name", "stat_group", "rank", "metric_1",
             "metric_2", "metric_3", "metric_4", "metric_5", "metrics_json",
             stamp.alias("created_at")),
-        "issue_log": _with_ord(payload.issues, run_id, "issues").select(
-            "id", "ord", rid.alias("run_id"), "source", "source_league_id", "severity",
-            "message", "raw_pointer", stamp.alias("created_at")),
     }
-    for name, df in snaps.items():
+
+
+def stamp_issues(issues: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
+    """Issue rows of one run with run id, insertion order, id and creation time."""
+    return _with_ord(issues, run_id, "issues").select(
+        "id", "ord", F.lit(run_id).alias("run_id"), "source", "source_league_id", "severity",
+        "message", "raw_pointer", F.lit(now).cast("timestamp").alias("created_at"))
+
+
+def write_run_tables(tables: dict[str, DataFrame], store_dir: str) -> None:
+    """Store one run's rows of each run-partitioned table (a retry replaces them)."""
+    for name, df in tables.items():
         _write_run_partition(df.select(*SCHEMAS[name].fieldNames()), store_dir, name)
-    for name, df in (("league_dim", leagues), ("team_dim", teams), ("player_dim", players)):
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
+
+
+def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFrame],
+            store_dir: str, run_id: str, now: dt.datetime) -> None:
+    """Merge one run's records into the dimensions and store its snapshots and issues."""
+    merged = merge_dimensions(payload, dims, now)
+    tables = stamp_snapshots(merged, run_id, now)
+    tables["issue_log"] = stamp_issues(payload.issues, run_id, now)
+    write_run_tables(tables, store_dir)
+    for name in ("league_dim", "team_dim", "player_dim"):
+        merged[name].select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
             _table(store_dir, name))
 
 
@@ -261,3 +287,40 @@ def football_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basketball_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_query(spark, data_dir, ingest.Scope("bc_basketball"))
+
+
+def _payload(spark: SparkSession, data_dir: str, scope: ingest.Scope) -> tuple[ingest.Payload, dict]:
+    caps, robots, dims = _inputs(spark, data_dir)
+    fetched = materialize(ingest.fetch_table(caps, robots), "fetched")
+    payload = ingest.run_payload(spark, fetched, None, scope, SEASON_YEAR, fetched=fetched)
+    return ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
+                             for k in KINDS + ["fatal"]}), dims
+
+
+def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp one run's parsed standings, games and player stats and append them to a store.
+
+    Nothing is de-duplicated: a record parsed twice is stored twice. Returns
+    the stored rows of the run with their kind.
+    """
+    payload, dims = _payload(spark, data_dir, ingest.Scope())
+    run_id = "append-" + RUN_TIME.strftime("%Y%m%dT%H%M%S")
+    merged = merge_dimensions(payload, dims, RUN_TIME)
+    store = new_output_dir(spark, "store")
+    write_run_tables(stamp_snapshots(merged, run_id, RUN_TIME), store)
+    kinds = {"standing_snaps": "standings", "game_snaps": "games", "stat_snaps": "player_stats"}
+    out = None
+    for table, kind in kinds.items():
+        df = read_table(spark, store, table).select(
+            F.lit(kind).alias("kind"), "id", "ord", "run_id", "league_id", "created_at")
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def log_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append one run's issues to an issue log and return the stored rows."""
+    payload, _ = _payload(spark, data_dir, ingest.Scope())
+    run_id = "issues-" + RUN_TIME.strftime("%Y%m%dT%H%M%S")
+    store = new_output_dir(spark, "store")
+    write_run_tables({"issue_log": stamp_issues(payload.issues, run_id, RUN_TIME)}, store)
+    return read_table(spark, store, "issue_log")

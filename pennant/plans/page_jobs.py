@@ -157,19 +157,40 @@ def ranking_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.ranking_links(links)
 
 
+SKIPPED_MESSAGE = "Skipped league outside current season"
+
+
 def current_season_filter(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
-    """Season check per basketball league; skipped leagues carry their info issue."""
-    kept = discovery.current_season_filter(_landing(spark, data_dir), year)
+    """Season check per basketball league; an info issue is written for each skipped one."""
+    kept = materialize(discovery.current_season_filter(_landing(spark, data_dir), year),
+                       "season_filter")
+    issues = kept.filter(~F.col("keep")).select(
+        F.lit("bc_basketball").alias("source"), F.col("league_id").alias("source_league_id"),
+        F.lit("info").alias("severity"), F.lit(SKIPPED_MESSAGE).alias("message"),
+        F.col("capture_id").cast("string").alias("raw_pointer"))
+    issues.write.mode("overwrite").parquet(new_output_dir(spark, "season_issues"))
     return kept.select("league_id", "capture_id", "keep")
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed BC leagues; an error issue per failed league is written alongside.
+
+    An ingest run drops the records of these leagues (see
+    :mod:`pennant.operators.ingest`); this job reports the decision itself.
+    """
     caps = _captures(spark, data_dir)
     leagues = discover_leagues(spark, data_dir)
     landing = discovery.resolve_landing(leagues, caps)
     endpoints = league_endpoints_for(spark, data_dir, leagues)
-    return discovery.quarantine_failures(leagues, landing, endpoints, caps,
-                                         read_table(spark, data_dir, "robots_files"))
+    out = materialize(discovery.quarantine_failures(leagues, landing, endpoints, caps,
+                                                    read_table(spark, data_dir, "robots_files")),
+                      "quarantine")
+    issues = out.filter(F.col("failed")).select(
+        "source", F.col("league_id").alias("source_league_id"), "severity",
+        F.format_string("League dropped: %d needed pages failed", "failed_pages").alias("message"),
+        F.col("league_id").alias("raw_pointer"))
+    issues.write.mode("overwrite").parquet(new_output_dir(spark, "quarantine_issues"))
+    return out
 
 
 def league_endpoints_for(spark: SparkSession, data_dir: str, leagues: DataFrame) -> DataFrame:
@@ -274,3 +295,35 @@ def games_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     games, issues = textgames.games_with_fallback(sched, table)
     issues.write.mode("overwrite").parquet(new_output_dir(spark, "fallback_issues"))
     return games
+
+
+# --- basketball rankings -------------------------------------------------------------
+
+RANKING_YEAR = 2026
+
+
+def _ranking_rows(spark: SparkSession, data_dir: str, year: int = RANKING_YEAR) -> DataFrame:
+    """Ranking-table rows of the ranking pages that basketball pages link to."""
+    p = parsed(spark, data_dir, F.col("source") == "bc_basketball")
+    links = discovery.ranking_links(pages.page_links(p))
+    ranked = p.join(links.select("url"), "url", "left_semi")
+    return records.ranking_tables(pages.table_rows(ranked), links, pages.table_titles(ranked), year)
+
+
+def ranking_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-only standings: one row per ranked team row, in its ranking league."""
+    return _ranking_rows(spark, data_dir).select(
+        "capture_id", "table_idx", "row_idx", "league_id", "team_key", "team_name", "rank")
+
+
+def ranking_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking leagues (named after the last title with their slug) and their hashed teams."""
+    r = _ranking_rows(spark, data_dir)
+    last = F.max_by(F.struct("display_name", "season_label"),
+                    F.struct("fetched_at", "capture_id", "table_idx", "row_idx"))
+    leagues = r.groupBy("league_id").agg(last.alias("x"))
+    teams = r.select("league_id", "team_key", "team_name").distinct()
+    return leagues.join(teams, "league_id").select(
+        F.lit("bc_basketball").alias("source"), "league_id", "x.display_name", "x.season_label",
+        F.lit("basketball").alias("sport"), F.lit("BC").alias("province"),
+        F.col("team_key").alias("team_id"), "team_name")

@@ -207,3 +207,19 @@ def expire_captures(spark: SparkSession, data_dir: str,
     kept, counts = expire(_t(spark, data_dir, "captures"), as_of, 30)
     kept.write.mode("overwrite").parquet(new_output_dir(spark, "captures"))
     return counts
+
+
+# --- SQL over the store ----------------------------------------------------------
+
+# A dashboard query: one sport's current standings, the sport bound as a parameter.
+STANDINGS_FOR_SPORT = """
+SELECT league_name, team_name, rank, gp, w, l, pts
+FROM current_standings
+WHERE sport = :sport
+"""
+
+
+def query_views(spark: SparkSession, data_dir: str, sql: str = STANDINGS_FOR_SPORT,
+                args: dict | None = None) -> DataFrame:
+    """Parameterised SQL over the stored tables and views of ``data_dir``."""
+    return views.query_views(spark, data_dir, sql, args or {"sport": "basketball"})
