@@ -267,7 +267,7 @@ def _remove_dots(path: Column) -> Column:
     last = F.element_at(segs, -1)
     trailing = (last == ".") | (last == "..")
     joined = F.concat(F.lit("/"), F.array_join(folded, "/"))
-    return F.when(trailing, F.concat(joined, F.lit("/"))).otherwise(joined)
+    return F.when(trailing & (F.size(folded) > 0), F.concat(joined, F.lit("/"))).otherwise(joined)
 
 
 def usable_html(captures: DataFrame) -> DataFrame:
