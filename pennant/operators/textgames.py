@@ -60,19 +60,29 @@ def _nearest(window: Column, score: Column) -> Column:
     return F.when(score.isNotNull() & (F.size(before) > 0), F.element_at(before, -1)["line"])
 
 
+def _with_lines(pages: DataFrame) -> DataFrame:
+    """Adds ``lines`` (marked lines) and ``width`` as columns, computed once per page.
+
+    Lambdas below refer to these columns rather than to the expressions, so
+    the page text is split and cleaned once, not once per card.
+    """
+    return pages.withColumn("lines", _marked_lines(F.col("text"))).withColumn(
+        "width", window_width(F.col("source")))
+
+
 def card_windows(pages: DataFrame) -> DataFrame:
     """One row per date line: capture_id, date_line_no, date_time and its window.
 
     ``pages`` are parsed schedule pages with capture_id, url, source, text.
     The window holds the date line and the next width-1 lines.
     """
-    lines = _marked_lines(F.col("text"))
-    width = window_width(F.col("source"))
+    p = _with_lines(pages)
     cards = F.transform(
-        F.filter(lines, lambda e: e["is_date"]),
+        F.filter("lines", lambda e: e["is_date"]),
         lambda e: F.struct(e["line_no"].alias("date_line_no"), e["line"].alias("date_time"),
-                           F.slice(lines, e["line_no"] + 1, width).alias("window")))
-    return pages.select("capture_id", "url", "source", F.inline(cards))
+                           F.slice(F.col("lines"), e["line_no"] + 1, F.col("width"))
+                           .alias("window")))
+    return p.select("capture_id", "url", "source", F.inline(cards))
 
 
 def score_lines(windows: DataFrame) -> DataFrame:
@@ -127,13 +137,11 @@ def text_games(pages: DataFrame) -> DataFrame:
     """Text-card games per page, the first of equal (date line, away, home) kept.
 
     The de-duplication runs inside each page's row: a card is kept when no
-    earlier card of the same page has the same key.
+    earlier card of the same page has the same key. Lines, then cards, are
+    computed in their own projections so each is built once per page.
     """
-    lines = _marked_lines(F.col("text"))
-    width = window_width(F.col("source"))
-
     def card(e: Column) -> Column:
-        window = F.slice(lines, e["line_no"] + 1, width)
+        window = F.slice(F.col("lines"), e["line_no"] + 1, F.col("width"))
         scores = F.filter(window, lambda x: x["is_score"])
         away_s, home_s = F.get(scores, 0), F.get(scores, 1)
         final = F.exists(window, lambda x: F.lower(x["line"]).contains("final"))
@@ -145,18 +153,20 @@ def text_games(pages: DataFrame) -> DataFrame:
             home_s["line"].cast("bigint").alias("home_score"),
             F.when(final, F.lit("FINAL")).otherwise(F.lit("SCHEDULED")).alias("status"))
 
-    cards = F.filter(F.transform(F.filter(lines, lambda e: e["is_date"]), card),
+    p = _with_lines(pages)
+    cards = F.filter(F.transform(F.filter("lines", lambda e: e["is_date"]), card),
                      lambda c: c["away_team"].isNotNull() & c["home_team"].isNotNull()
                      & c["home_score"].isNotNull())
+    p = p.select("capture_id", "url", "source", "fetched_at", cards.alias("cards"))
 
     def unseen(c: Column, i: Column) -> Column:
-        earlier = F.slice(cards, 1, i)
-        return ~F.exists(earlier, lambda p: (p["date_time"] == c["date_time"])
-                         & (p["away_team"] == c["away_team"])
-                         & (p["home_team"] == c["home_team"]))
+        earlier = F.slice(F.col("cards"), 1, i)
+        return ~F.exists(earlier, lambda q: (q["date_time"] == c["date_time"])
+                         & (q["away_team"] == c["away_team"])
+                         & (q["home_team"] == c["home_team"]))
 
-    kept = F.filter(cards, unseen)
-    out = pages.select("capture_id", "url", "source", "fetched_at", F.inline(kept))
+    kept = F.filter("cards", unseen)
+    out = p.select("capture_id", "url", "source", "fetched_at", F.inline(kept))
     return out.withColumn("line_no", F.col("line_no").cast("int"))
 
 

@@ -327,3 +327,98 @@ def ranking_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bc_basketball").alias("source"), "league_id", "x.display_name", "x.season_label",
         F.lit("basketball").alias("sport"), F.lit("BC").alias("province"),
         F.col("team_key").alias("team_id"), "team_name")
+
+
+# --- reference SQL -----------------------------------------------------------------
+#
+# DuckDB SQL for the jobs above whose result a regular expression over the raw
+# markup states; tests/ compare each job with its statement. Jobs that need
+# the parsed page tree have no statement here.
+
+USABLE_HTML_CTE = """
+usable AS (SELECT * FROM captures
+           WHERE kind = 'html' AND status = 200 AND body IS NOT NULL AND length(body) > 0)
+"""
+
+SCANNED_CAPTURES_SQL = """
+SELECT capture_id, url, sha1(url) AS url_key, kind, source, status, fetched_at,
+       coalesce(status = 200 AND body IS NOT NULL AND length(body) > 0, false) AS usable,
+       length(body) AS body_chars
+FROM captures
+"""
+
+LATEST_CAPTURES_SQL = """
+SELECT url, kind, sha1(url) AS url_key, capture_id, status, fetched_at, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, kind
+                                 ORDER BY fetched_at DESC, capture_id DESC) AS rn
+    FROM captures) WHERE rn = 1
+"""
+
+SEASON_LABELS_SQL = "WITH " + USABLE_HTML_CTE + """
+SELECT capture_id, list_max(regexp_extract_all(body, '20[0-9]{2}')) AS season_label
+FROM usable WHERE source IN ('bc_football', 'bc_basketball')
+"""
+
+REDIRECT_EDGES_SQL = "WITH " + USABLE_HTML_CTE + r""",
+found AS (
+    SELECT capture_id, url, coalesce(
+        nullif(regexp_extract(body, '(?i)this\.location\s*=\s*"([^"]+)"', 1), ''),
+        nullif(regexp_extract(body, '(?i)top\.location\s*=\s*"([^"]+)"', 1), ''),
+        nullif(regexp_extract(body, '(?i)window\.location\s*=\s*"([^"]+)"', 1), '')) AS target
+    FROM usable)
+SELECT capture_id, url, target FROM found WHERE target IS NOT NULL
+"""
+
+EMBEDDED_LEAGUE_IDS_SQL = "WITH " + USABLE_HTML_CTE + r""",
+found AS (
+    SELECT capture_id, url,
+           nullif(regexp_extract(body, '(?i)LeagueId=([0-9a-f-]{0,36})', 1), '') AS league_id
+    FROM usable WHERE source = 'rseq')
+SELECT capture_id, url, league_id,
+       'https://api.ligue-stats-qc.test/api/LeagueApi/GetLeagueDiffusion/?leagueId=' || league_id
+           AS feed_url,
+       league_id IS NULL AS warning
+FROM found
+"""
+
+DISCOVERED_LEAGUES_SQL = "WITH " + USABLE_HTML_CTE + r""",
+linked AS (
+    SELECT source, capture_id, fetched_at,
+           unnest(regexp_extract_all(body,
+               '(?i)clear\.cfm\?clientid=652(?:&amp;|&)leagueid=([0-9]+)', 1)) AS league_id
+    FROM usable WHERE source = 'bc_football' AND contains(url, 'front_pagePro.cfm')
+    UNION ALL
+    SELECT source, capture_id, fetched_at,
+           unnest(regexp_extract_all(body,
+               '(?i)clear\.cfm\?clientid=2192(?:&amp;|&)leagueid=([0-9]+)', 1))
+    FROM usable WHERE source = 'bc_basketball'
+                  AND (contains(url, 'slider.cfm') OR contains(url, 'pick_league.cfm'))),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source, league_id
+                                 ORDER BY fetched_at, capture_id) AS rn
+    FROM linked WHERE NOT (source = 'bc_basketball' AND league_id = '0'))
+SELECT source, league_id, capture_id AS first_capture_id FROM ranked WHERE rn = 1
+"""
+
+TEAM_PAGE_LINKS_SQL = "WITH " + USABLE_HTML_CTE + r""",
+home AS (SELECT body FROM usable WHERE url = 'https://www.rinkhs-ns.test/'
+         ORDER BY fetched_at DESC, capture_id DESC LIMIT 1),
+paths AS (SELECT DISTINCT unnest(regexp_extract_all(body, '(?i)href="(/teams/[0-9]+/[^/"]*/)"', 1))
+              AS path FROM home)
+SELECT path,
+       CASE WHEN regexp_matches(path, '^/teams/[0-9]+/')
+            THEN regexp_extract(path, '^/teams/([0-9]+)/', 1)
+            ELSE substr(sha1('hmhshl|' || path), 1, 12) END AS team_id,
+       'https://www.rinkhs-ns.test' || path AS url
+FROM paths
+"""
+
+CURRENT_SEASON_FILTER_SQL = "WITH " + USABLE_HTML_CTE + r""",
+landing AS (
+    SELECT nullif(regexp_extract(url, '(?i)[?&]leagueid=([^&#]*)', 1), '') AS league_id,
+           capture_id, contains(body, '2026') OR contains(body, '2025') AS keep,
+           row_number() OVER (PARTITION BY nullif(regexp_extract(url, '(?i)[?&]leagueid=([^&#]*)', 1), '')
+                              ORDER BY fetched_at DESC, capture_id DESC) AS rn
+    FROM usable WHERE source = 'bc_basketball' AND contains(url, 'landing.cfm'))
+SELECT league_id, capture_id, keep FROM landing WHERE rn = 1
+"""

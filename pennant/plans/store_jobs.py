@@ -223,3 +223,229 @@ def query_views(spark: SparkSession, data_dir: str, sql: str = STANDINGS_FOR_SPO
                 args: dict | None = None) -> DataFrame:
     """Parameterised SQL over the stored tables and views of ``data_dir``."""
     return views.query_views(spark, data_dir, sql, args or {"sport": "basketball"})
+
+
+# --- reference SQL -----------------------------------------------------------------
+#
+# DuckDB SQL that states what some of the jobs above return, over the same
+# tables registered as views under their names. tests/ compare each job with
+# its statement.
+
+RUN_LEDGER_CTE = """
+events AS (SELECT DISTINCT * FROM run_events),
+ledger AS (
+    SELECT run_id,
+           coalesce(max(label) FILTER (WHERE event = 'start'), max(label)) AS label,
+           min("at") FILTER (WHERE event = 'start') AS started_at,
+           arg_max_null("at", "at") FILTER (WHERE event = 'finish') AS finished_at,
+           coalesce(arg_max_null(status, "at") FILTER (WHERE event = 'finish'), 'running') AS status,
+           arg_max_null(summary_json, "at") FILTER (WHERE event = 'finish') AS summary_json
+    FROM events GROUP BY run_id)
+"""
+
+CURRENT_RUNS_CTE = RUN_LEDGER_CTE + """,
+succeeded AS (SELECT * FROM ledger WHERE status = 'success'),
+current_runs AS (
+    SELECT run_id, label, started_at, status FROM succeeded
+    WHERE date_trunc('second', started_at) = (SELECT max(date_trunc('second', started_at)) FROM succeeded))
+"""
+
+CURRENT_VIEWS_CTE = CURRENT_RUNS_CTE + """,
+current_standings AS (
+    SELECT s.id, s.run_id, s.league_id, s.team_id, s.rank, s.gp, s.w, s.l, s.pts,
+           g.source, g.source_league_id, g.sport, g.province, g.display_name AS league_name,
+           t.name AS team_name
+    FROM standing_snaps s JOIN league_dim g ON s.league_id = g.id
+    LEFT JOIN team_dim t ON t.id = s.team_id
+    WHERE s.run_id IN (SELECT run_id FROM current_runs)),
+current_games AS (
+    SELECT s.id, s.run_id, s.league_id, s.source_game_id, s.date_time, s.home_team, s.away_team,
+           s.home_score, s.away_score, s.status, s.venue,
+           g.source, g.source_league_id, g.sport, g.province, g.display_name AS league_name
+    FROM game_snaps s JOIN league_dim g ON s.league_id = g.id
+    WHERE s.run_id IN (SELECT run_id FROM current_runs)),
+current_leaders AS (
+    SELECT s.id, s.run_id, s.league_id, s.player_id, s.player_name, s.team_name, s.stat_group,
+           s.rank, s.metric_1, s.metric_2, s.metric_3, s.metric_4, s.metric_5,
+           g.source, g.source_league_id, g.sport, g.province, g.display_name AS league_name
+    FROM stat_snaps s JOIN league_dim g ON s.league_id = g.id
+    WHERE s.run_id IN (SELECT run_id FROM current_runs))
+"""
+
+RUN_LEDGER_SQL = "WITH " + RUN_LEDGER_CTE + "SELECT * FROM ledger"
+
+LATEST_SUCCESSFUL_RUN_SQL = "WITH " + CURRENT_RUNS_CTE + "SELECT * FROM current_runs"
+
+SOURCE_HEALTH_SQL = "WITH " + RUN_LEDGER_CTE + """
+SELECT source, last_started_at, latest_status FROM (
+    SELECT label AS source, max(started_at) OVER (PARTITION BY label) AS last_started_at,
+           status AS latest_status,
+           row_number() OVER (PARTITION BY label ORDER BY started_at DESC NULLS LAST,
+                              run_id DESC) AS rn
+    FROM ledger) WHERE rn = 1
+"""
+
+CURRENT_STANDINGS_SQL = "WITH " + CURRENT_VIEWS_CTE + "SELECT * FROM current_standings"
+CURRENT_GAMES_SQL = "WITH " + CURRENT_VIEWS_CTE + "SELECT * FROM current_games"
+CURRENT_LEADERS_SQL = "WITH " + CURRENT_VIEWS_CTE + "SELECT * FROM current_leaders"
+
+LEADERBOARD_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT sport, source, league_name, player_name, team_name, stat_group, rank,
+       metric_1, metric_2, metric_3
+FROM current_leaders ORDER BY sport, metric_1 DESC NULLS LAST
+"""
+
+STANDINGS_REPORT_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT sport, province, source, league_name, team_name, rank, gp, w, l, pts
+FROM current_standings ORDER BY sport NULLS LAST, league_name NULLS LAST, rank NULLS LAST
+"""
+
+GAMES_REPORT_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT sport, source, league_name, date_time, away_team, away_score, home_team, home_score,
+       status, venue
+FROM current_games ORDER BY sport NULLS LAST, league_name NULLS LAST, date_time NULLS LAST
+"""
+
+RECENT_RUNS_SQL = "WITH " + RUN_LEDGER_CTE + """
+SELECT row_number() OVER (ORDER BY started_at DESC NULLS LAST, run_id DESC) AS pos,
+       run_id, label, started_at, finished_at, status
+FROM ledger ORDER BY pos LIMIT 50
+"""
+
+RECENT_ISSUES_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, ord DESC NULLS LAST, id DESC) AS pos,
+       id, run_id, source, source_league_id, severity, message, raw_pointer, created_at
+FROM issue_log ORDER BY pos LIMIT 300
+"""
+
+FACET_FILTER_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT id, sport, province, source, league_name, team_name, rank, pts
+FROM current_standings
+WHERE sport IN ('basketball', 'hockey') AND province IN ('QC', 'NS')
+"""
+
+PLAYER_SEARCH_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT id, player_name, team_name, league_name, metric_1
+FROM current_leaders WHERE contains(lower(coalesce(player_name, '')), lower('Ren'))
+"""
+
+FACET_VALUES_SQL = "WITH " + CURRENT_VIEWS_CTE + """,
+chosen AS (SELECT * FROM current_standings WHERE sport IN ('basketball'))
+SELECT DISTINCT 'sport' AS facet, sport AS value FROM current_standings WHERE sport <> ''
+UNION SELECT DISTINCT 'province', province FROM chosen WHERE province <> ''
+UNION SELECT DISTINCT 'source', source FROM chosen WHERE source <> ''
+UNION SELECT DISTINCT 'league_name', league_name FROM chosen WHERE league_name <> ''
+UNION SELECT DISTINCT 'team_name', team_name FROM chosen WHERE team_name <> ''
+"""
+
+EXPORT_STANDINGS_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT source, league_name, team_name, rank, gp, w, l, pts
+FROM current_standings WHERE sport = 'basketball'
+ORDER BY source NULLS FIRST, league_name NULLS FIRST, rank NULLS FIRST
+"""
+
+EXPORT_LEADERS_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT source, league_name, player_name, team_name, stat_group, rank,
+       metric_1, metric_2, metric_3, metric_4, metric_5
+FROM current_leaders WHERE sport = 'basketball'
+ORDER BY source NULLS FIRST, league_name NULLS FIRST, stat_group NULLS FIRST, rank NULLS FIRST
+"""
+
+EXPORT_GAMES_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT source, league_name, date_time, away_team, home_team, away_score, home_score, status, venue
+FROM current_games WHERE sport = 'basketball'
+ORDER BY source NULLS FIRST, league_name NULLS FIRST, date_time NULLS FIRST
+"""
+
+RUN_SUMMARY_SQL = "WITH " + RUN_LEDGER_CTE + """,
+written AS (
+    SELECT run_id, 'standings' AS kind FROM standing_snaps
+    UNION ALL SELECT run_id, 'games' FROM game_snaps
+    UNION ALL SELECT run_id, 'player_stats' FROM stat_snaps
+    UNION ALL SELECT run_id, 'issues' FROM issue_log),
+per_run AS (
+    SELECT run_id,
+           count(*) FILTER (WHERE kind = 'standings') AS standings,
+           count(*) FILTER (WHERE kind = 'games') AS games,
+           count(*) FILTER (WHERE kind = 'player_stats') AS player_stats,
+           count(*) FILTER (WHERE kind = 'issues') AS issues
+    FROM written GROUP BY run_id),
+runs AS (SELECT run_id FROM ledger UNION SELECT run_id FROM per_run)
+SELECT r.run_id, l.label, l.status,
+       coalesce(p.standings, 0) AS standings, coalesce(p.games, 0) AS games,
+       coalesce(p.player_stats, 0) AS player_stats, coalesce(p.issues, 0) AS issues,
+       coalesce(p.standings, 0) + coalesce(p.games, 0) + coalesce(p.player_stats, 0)
+           + coalesce(p.issues, 0) AS total
+FROM runs r LEFT JOIN per_run p USING (run_id) LEFT JOIN ledger l USING (run_id)
+"""
+
+OVERVIEW_SQL = "WITH " + CURRENT_VIEWS_CTE + """,
+newest AS (SELECT started_at, status FROM ledger
+           ORDER BY started_at DESC NULLS LAST, run_id DESC LIMIT 1)
+SELECT (SELECT started_at FROM newest) AS last_run_at,
+       (SELECT status FROM newest) AS last_status,
+       (SELECT count(*) FROM current_standings) AS standings,
+       (SELECT count(*) FROM current_games) AS games,
+       (SELECT count(*) FROM current_leaders) AS leaders,
+       least((SELECT count(*) FROM issue_log), 300) AS issues
+"""
+
+RERUN_SNAPSHOTS_SQL = """
+SELECT 'standings' AS kind, run_id, count(*) AS rows FROM standing_snaps GROUP BY run_id
+UNION ALL SELECT 'games', run_id, count(*) FROM game_snaps GROUP BY run_id
+UNION ALL SELECT 'player_stats', run_id, count(*) FROM stat_snaps GROUP BY run_id
+"""
+
+QUERY_VIEWS_SQL = "WITH " + CURRENT_VIEWS_CTE + """
+SELECT league_name, team_name, rank, gp, w, l, pts FROM current_standings
+WHERE sport = 'basketball'
+"""
+
+CLEANED_LEAGUE_NAMES_SQL = r"""
+SELECT id, trim(regexp_replace(coalesce(display_name, ''),
+    '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+',
+    ' ', 'g')) AS cleaned
+FROM league_dim
+"""
+
+TEAM_SLUGS_SQL = """
+SELECT id, coalesce(nullif(trim(regexp_replace(lower(name), '[^a-z0-9]+', '-', 'g'), '-'), ''),
+                    'unknown') AS slug
+FROM team_dim
+"""
+
+TEAM_KEYS_SQL = """
+SELECT id, substr(k, 1, 12) AS key12, substr(k, 1, 16) AS key16, k AS key40
+FROM (SELECT id, sha1(coalesce(league_id, '') || '|' || coalesce(name, '')) AS k FROM team_dim)
+"""
+
+LEAGUE_SOURCE_GUESS_SQL = """
+SELECT id, CASE
+    WHEN starts_with(source_league_id, 'hmhshl') THEN 'hmhshl'
+    WHEN starts_with(source_league_id, 'ranking-') THEN 'bc_basketball'
+    WHEN regexp_full_match(source_league_id, '[0-9A-Fa-f-]{36}') THEN 'rseq'
+    WHEN regexp_full_match(source_league_id, '[0-9]+') THEN 'bc'
+    ELSE 'unknown' END AS inferred
+FROM league_dim
+"""
+
+EVENT_TIMES_SQL = """
+SELECT event_id, strftime(timezone('UTC', max("at")), '%Y-%m-%dT%H:%M:%SZ') AS text
+FROM run_events GROUP BY event_id
+"""
+
+URL_SPORTS_SQL = """
+SELECT url, CASE
+    WHEN contains(lower(url), 'basket') THEN 'basketball'
+    WHEN contains(lower(url), 'hockey') THEN 'hockey'
+    WHEN contains(lower(url), 'football') THEN 'football'
+    ELSE 'unknown' END AS sport
+FROM (SELECT DISTINCT url FROM captures)
+"""
+
+EXPIRED_CAPTURES_SQL = """
+SELECT kind,
+       count(*) FILTER (WHERE fetched_at >= TIMESTAMPTZ '2026-11-20 00:00:00+00') AS kept,
+       count(*) FILTER (WHERE fetched_at < TIMESTAMPTZ '2026-11-20 00:00:00+00') AS expired
+FROM captures GROUP BY kind
+"""
