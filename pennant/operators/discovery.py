@@ -60,14 +60,20 @@ def entry_url(source: Column, league_id: Column) -> Column:
 
 
 def latest_by_url(captures: DataFrame, kind: str = "html") -> DataFrame:
-    """Newest capture per URL with its usable flag and redirect target."""
+    """Newest capture per URL with its usable flag and redirect target.
+
+    The flag and the target are computed per capture before the grouping, so
+    only narrow columns (never bodies) reach the aggregation, which reduces
+    map-side even for a URL captured very many times.
+    """
     c = captures.filter(F.col("kind") == kind)
-    newest = F.max_by(F.struct("capture_id", "status", "body"), F.struct("fetched_at", "capture_id"))
-    latest = c.groupBy("url").agg(newest.alias("c"))
-    usable = F.coalesce(is_usable(F.col("c.status"), F.col("c.body")), F.lit(False))
-    return latest.select(
-        "url", F.col("c.capture_id").alias("capture_id"), usable.alias("usable"),
-        F.when(usable, redirect_target(F.col("c.body"))).alias("target"))
+    usable = F.coalesce(is_usable(), F.lit(False))
+    narrow = c.select("url", "capture_id", "fetched_at", usable.alias("usable"),
+                      F.when(usable, redirect_target(F.col("body"))).alias("target"))
+    newest = F.max_by(F.struct("capture_id", "usable", "target"),
+                      F.struct("fetched_at", "capture_id"))
+    latest = narrow.groupBy("url").agg(newest.alias("c"))
+    return latest.select("url", "c.capture_id", "c.usable", "c.target")
 
 
 def resolve_landing(leagues: DataFrame, captures: DataFrame) -> DataFrame:

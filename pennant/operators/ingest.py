@@ -390,7 +390,7 @@ def hockey_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
                         F.col("team_id").alias("source_team_id"),
                         pages.page_name(F.lit("|")).alias("name"), _s("short_code"),
                         order(src, 2, _ts(), F.col("capture_id")).alias("o")))
-    roster = records.roster_stats(pages.table_rows(tp), tp.select("capture_id", "title"))
+    roster = records.roster_stats(pages.table_rows(tp))
     sched = parsed.filter(F.col("url").isin(HOCKEY_STAGES["games"]) & live(2))
     games, fallback_issues = game_records(sched, "hmhshl", league, 4, fallback=True)
     issues.append(fallback_issues)

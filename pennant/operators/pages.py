@@ -33,26 +33,40 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 def table_rows(parsed: DataFrame) -> DataFrame:
     """Data rows of every table, keyed by cleaned headers.
 
-    Output: capture_id, url, source, fetched_at, table_idx, row_idx, headers,
-    keys, vals. table_idx counts all tables and row_idx all tr elements, so
-    positions survive the row filters.
+    Output: capture_id, url, source, fetched_at, title, table_idx, row_idx,
+    position, headers, keys, vals. table_idx counts all tables and row_idx all
+    tr elements; position is the 1-based rank among the table's data rows.
+    Rows are filtered inside each table's array before it is exploded, so
+    the position needs no window and no shuffle.
     """
-    tables = parsed.select("capture_id", "url", "source", "fetched_at",
+    tables = parsed.select("capture_id", "url", "source", "fetched_at", "title",
                            F.posexplode("tables").alias("table_idx", "t"))
     headers = F.transform(
         "t.headers",
         lambda h, i: F.coalesce(F.nullif(F.btrim(clean_text(h), F.lit("#")), F.lit("")),
                                 F.concat(F.lit("col_"), (i + 1).cast("string"))))
-    rows = tables.select("capture_id", "url", "source", "fetched_at", "table_idx",
-                         headers.alias("headers"),
-                         F.posexplode("t.rows").alias("row_idx", "r"))
-    rows = rows.withColumn("vals", F.transform("r.cells", lambda c: clean_text(c)))
-    n = F.size("vals")
-    keep = (~(F.col("r.has_th") & ~F.col("r.has_td"))
-            & (n > 0)
-            & F.exists("vals", lambda v: v != "")
-            & ~((F.size("headers") > 0) & (F.slice("headers", 1, n) == F.col("vals"))))
-    rows = rows.filter(keep)
+    tables = tables.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                           headers.alias("headers"),
+                           F.transform("t.rows", lambda r, i: F.struct(
+                               i.alias("row_idx"), r["has_th"].alias("has_th"),
+                               r["has_td"].alias("has_td"),
+                               F.transform(r["cells"], lambda c: clean_text(c)).alias("vals")))
+                           .alias("rows"))
+
+    def keep(r: Column) -> Column:
+        n = F.size(r["vals"])
+        return (~(r["has_th"] & ~r["has_td"]) & (n > 0)
+                & F.exists(r["vals"], lambda v: v != "")
+                & ~((F.size("headers") > 0) & (F.slice("headers", 1, n) == r["vals"])))
+
+    data = tables.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                         "headers", F.filter("rows", keep).alias("rows"))
+    rows = data.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                       "headers", F.posexplode("rows").alias("pos", "r"))
+    rows = rows.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                       F.col("r.row_idx").alias("row_idx"),
+                       (F.col("pos") + 1).cast("bigint").alias("position"),
+                       "headers", F.col("r.vals").alias("vals"))
     raw_keys = F.transform(
         "vals", lambda v, i: F.coalesce(F.get(F.col("headers"), i),
                                         F.concat(F.lit("col_"), (i + 1).cast("string"))))
@@ -62,9 +76,9 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     vals = F.transform(keys, lambda k: F.element_at(
         F.col("vals"),
         (F.size("raw_keys") - F.array_position(F.reverse("raw_keys"), k) + 1).cast("int")))
-    return rows.select("capture_id", "url", "source", "fetched_at",
+    return rows.select("capture_id", "url", "source", "fetched_at", "title",
                        F.col("table_idx").cast("int").alias("table_idx"),
-                       F.col("row_idx").cast("int").alias("row_idx"),
+                       F.col("row_idx").cast("int").alias("row_idx"), "position",
                        "headers", keys.alias("keys"), vals.alias("vals"))
 
 

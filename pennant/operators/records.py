@@ -50,9 +50,8 @@ def with_kinds(rows: DataFrame) -> DataFrame:
 
 
 def data_position() -> Column:
-    """1-based position of a row among its table's data rows."""
-    w = Window.partitionBy("capture_id", "table_idx").orderBy("row_idx")
-    return F.row_number().over(w).cast("bigint")
+    """1-based position of a row among its table's data rows (computed by table_rows)."""
+    return F.col("position")
 
 
 def coalesce_aliases(rows: DataFrame) -> DataFrame:
@@ -188,16 +187,12 @@ def html_player_stats(rows: DataFrame, url_filter: bool = True) -> DataFrame:
                                                source_sport(F.col("source"))))
 
 
-def roster_stats(rows: DataFrame, titles: DataFrame) -> DataFrame:
-    """Group team_skaters from hockey team pages; team from the page title.
-
-    ``titles`` holds capture_id and title of the parsed pages.
-    """
+def roster_stats(rows: DataFrame) -> DataFrame:
+    """Group team_skaters from hockey team pages; team from the page title."""
     r = with_kinds(rows).filter((F.col("source") == "hmhshl")
                                 & F.col("url").rlike(r"^[A-Za-z]+://[^/]*/teams/")
                                 & F.array_contains("kinds", "skaters"))
-    r = r.withColumn("rank", data_position()).join(
-        titles.select("capture_id", page_name("|").alias("team_name")), "capture_id")
+    r = r.withColumn("rank", data_position()).withColumn("team_name", page_name("|"))
     pts = F.when(F.array_contains("keys", "Pts") & (F.coalesce(cell("Pts"), F.lit("")) != ""),
                  cell("Pts")).otherwise(cell("PTS"))
     has_pts = F.array_contains("keys", "Pts") | F.array_contains("keys", "PTS")
@@ -331,7 +326,7 @@ def ranking_tables(rows: DataFrame, links: DataFrame, titles: DataFrame, year: i
     """
     r = with_kinds(rows).filter(F.array_contains("kinds", "ranking")
                                 & (F.col("source") == "bc_basketball"))
-    r = r.join(links.select("url", "page_id"), "url")
+    r = r.drop("title").join(links.select("url", "page_id"), "url")
     r = r.join(titles, ["capture_id", "table_idx"], "left")
     w = Window.partitionBy("capture_id").orderBy("table_idx")
     n = F.dense_rank().over(w)

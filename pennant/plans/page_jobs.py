@@ -231,7 +231,7 @@ def html_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed(spark, data_dir, F.col("source") == "hmhshl")
-    out = records.roster_stats(pages.table_rows(p), p.select("capture_id", "title"))
+    out = records.roster_stats(pages.table_rows(p))
     return out.select("capture_id", "table_idx", "row_idx", "team_name", "player_name",
                       "stat_group", "rank", "metric_1", "metric_2", "metric_3", "metric_4",
                       "metric_5")
