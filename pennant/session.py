@@ -60,4 +60,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_output_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # the schema is known, so no footer needs to be read to infer it
+    return spark.read.schema(df.schema).parquet(path)
