@@ -62,18 +62,19 @@ def entry_url(source: Column, league_id: Column) -> Column:
 def latest_by_url(captures: DataFrame, kind: str = "html") -> DataFrame:
     """Newest capture per URL with its usable flag and redirect target.
 
-    The flag and the target are computed per capture before the grouping, so
-    only narrow columns (never bodies) reach the aggregation, which reduces
-    map-side even for a URL captured very many times.
+    The winner of each URL is picked on narrow columns (a partial aggregate,
+    reduced map-side even for a URL captured very many times); bodies are
+    then read only for the winners, through a semi join on capture_id, and
+    only their markup is searched for a redirect.
     """
     c = captures.filter(F.col("kind") == kind)
+    winners = (c.groupBy("url")
+               .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+               .select("capture_id"))
+    latest = c.join(winners, "capture_id", "left_semi")
     usable = F.coalesce(is_usable(), F.lit(False))
-    narrow = c.select("url", "capture_id", "fetched_at", usable.alias("usable"),
-                      F.when(usable, redirect_target(F.col("body"))).alias("target"))
-    newest = F.max_by(F.struct("capture_id", "usable", "target"),
-                      F.struct("fetched_at", "capture_id"))
-    latest = narrow.groupBy("url").agg(newest.alias("c"))
-    return latest.select("url", "c.capture_id", "c.usable", "c.target")
+    return latest.select("url", "capture_id", usable.alias("usable"),
+                         F.when(usable, redirect_target(F.col("body"))).alias("target"))
 
 
 def resolve_landing(leagues: DataFrame, captures: DataFrame) -> DataFrame:
