@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 LEDGER_COLUMNS = ["run_id", "label", "started_at", "finished_at", "status", "summary_json"]
 
 
-def run_ledger(run_events: DataFrame) -> DataFrame:
+def run_ledger(run_events: DataFrame, with_summary: bool = True) -> DataFrame:
     """One row per run: label, start, and the latest finish (else running).
 
     Several finish events resolve to the one with the latest ``at`` (then the
     greatest event_id), so re-delivered or retried finishes are harmless.
+    Without ``with_summary`` the summary column is NULL and never read, so a
+    scan of the events skips that column.
     """
     is_start = F.col("event") == "start"
     is_finish = F.col("event") == "finish"
-    finish = F.when(is_finish, F.struct("at", "status", "summary_json"))
+    summary = F.col("summary_json") if with_summary else F.lit(None).cast("string")
+    finish = F.when(is_finish, F.struct("at", "status", summary.alias("summary_json")))
     finish_order = F.when(is_finish, F.struct("at", "event_id"))
     folded = run_events.groupBy("run_id").agg(
         F.coalesce(F.max(F.when(is_start, F.col("label"))), F.max("label")).alias("label"),

@@ -9,7 +9,7 @@ hot league's partition if it falls back to a sort-merge join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.operators.runs import latest_successful_run
@@ -120,3 +120,40 @@ def query_views(spark, data_dir: str, sql: str, args: dict | None = None) -> Dat
     """Run parameterised SQL (``:name`` markers bound from ``args``) over a store's views."""
     register_views(spark, data_dir)
     return spark.sql(sql, args=args or None)
+
+
+def standings_history(ledger: DataFrame, standings: DataFrame, league_dim: DataFrame,
+                      team_dim: DataFrame) -> DataFrame:
+    """Every successful run's standings with each team's rank in its previous successful run.
+
+    A team's rank in a run is its best (smallest) rank there, as a page seen
+    twice stores the row twice. The previous run is found with a window over
+    one row per (league, team, run), so the window never sees repeated rows;
+    the window partitions by league and team, which spreads even the largest
+    league over many tasks. Rows without a team id have no history.
+    """
+    ok = (ledger.filter(F.col("status") == "success")
+          .select("run_id", "started_at"))
+    rows = (standings.select("id", "run_id", "league_id", "team_id", "rank", "pts")
+            .join(ok, "run_id")
+            .join(_leagues(league_dim).select("league_id", "league_name"), "league_id"))
+    per_run = (rows.filter(F.col("team_id").isNotNull())
+               .groupBy("league_id", "team_id", "run_id", "started_at")
+               .agg(F.min("rank").alias("run_rank")))
+    w = Window.partitionBy("league_id", "team_id").orderBy("started_at", "run_id")
+    prev = per_run.select("league_id", "team_id", "run_id",
+                          F.lag("run_id").over(w).alias("prev_run_id"),
+                          F.lag("run_rank").over(w).alias("prev_rank"))
+    teams = team_dim.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
+    out = (rows.join(prev, ["league_id", "team_id", "run_id"], "left")
+           .join(teams, "team_id", "left"))
+    return out.select("id", "run_id", "started_at", "league_id", "league_name", "team_id",
+                      "team_name", "rank", "pts", "prev_run_id", "prev_rank",
+                      (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
+
+
+def issue_breakdown(issues: DataFrame) -> DataFrame:
+    """Issues per run, source and severity (case folded), with their first and last time."""
+    return (issues.groupBy("run_id", "source", F.lower("severity").alias("severity"))
+            .agg(F.count(F.lit(1)).alias("issues"), F.min("created_at").alias("first_at"),
+                 F.max("created_at").alias("last_at")))

@@ -24,7 +24,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.run_ledger(_t(spark, data_dir, "run_events"))
+    """The run ledger without run summaries, which the views never show."""
+    return runs.run_ledger(_t(spark, data_dir, "run_events"), with_summary=False)
 
 
 # --- ledger and health -------------------------------------------------------
@@ -82,6 +83,18 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
                           _t(spark, data_dir, "issue_log"))
 
 
+def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful run's standings with the team's rank change since its previous run."""
+    return views.standings_history(ledger(spark, data_dir), _t(spark, data_dir, "standing_snaps"),
+                                   _t(spark, data_dir, "league_dim"),
+                                   _t(spark, data_dir, "team_dim"))
+
+
+def issue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue counts per run, source and severity for the issues page."""
+    return views.issue_breakdown(_t(spark, data_dir, "issue_log"))
+
+
 # --- reports -------------------------------------------------------------------
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,3 +462,28 @@ SELECT kind,
        count(*) FILTER (WHERE fetched_at < TIMESTAMPTZ '2026-11-20 00:00:00+00') AS expired
 FROM captures GROUP BY kind
 """
+
+STANDINGS_HISTORY_SQL = "WITH " + RUN_LEDGER_CTE + """,
+ok AS (SELECT run_id, started_at FROM ledger WHERE status = 'success'),
+rows_ AS (
+    SELECT s.id, s.run_id, o.started_at, s.league_id, g.display_name AS league_name, s.team_id,
+           s.rank, s.pts
+    FROM standing_snaps s JOIN ok o USING (run_id) JOIN league_dim g ON g.id = s.league_id),
+per_run AS (
+    SELECT league_id, team_id, run_id, started_at, min(rank) AS run_rank
+    FROM rows_ WHERE team_id IS NOT NULL GROUP BY league_id, team_id, run_id, started_at),
+prev AS (
+    SELECT league_id, team_id, run_id,
+           lag(run_id) OVER w AS prev_run_id, lag(run_rank) OVER w AS prev_rank
+    FROM per_run WINDOW w AS (PARTITION BY league_id, team_id ORDER BY started_at, run_id))
+SELECT r.id, r.run_id, r.started_at, r.league_id, r.league_name, r.team_id, t.name AS team_name,
+       r.rank, r.pts, p.prev_run_id, p.prev_rank, p.prev_rank - r.rank AS rank_change
+FROM rows_ r LEFT JOIN prev p USING (league_id, team_id, run_id)
+LEFT JOIN team_dim t ON t.id = r.team_id
+"""
+
+ISSUE_BREAKDOWN_SQL = """
+SELECT run_id, source, lower(severity) AS severity, count(*) AS issues,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM issue_log GROUP BY run_id, source, lower(severity)
+"""
