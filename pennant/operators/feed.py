@@ -97,6 +97,11 @@ def first_truthy(v: Column, *names: str) -> Column:
     return out
 
 
+def truthy_or(v: Column, name: str, fallback: str) -> Column:
+    """Text of ``name`` when truthy, else of ``fallback`` as it is (even 0 or empty)."""
+    return F.when(truthy(v, name), json_text(v, name)).otherwise(json_text(v, fallback))
+
+
 def _element_list(doc: Column, key: str) -> Column:
     """Elements of the top-level list ``key`` as JSON texts (empty if absent or null)."""
     return F.coalesce(F.from_json(F.try_element_at(doc, F.lit(key)), "array<string>"),
@@ -163,7 +168,7 @@ def feed_standings(docs: DataFrame) -> DataFrame:
         to_long(json_text(e, "GamesPlayed")).alias("gp"),
         to_long(json_text(e, "Wins")).alias("w"),
         to_long(json_text(e, "Losses")).alias("l"),
-        to_double(first_truthy(e, "TotalPoints", "LeaguePoints")).alias("pts"),
+        to_double(truthy_or(e, "TotalPoints", "LeaguePoints")).alias("pts"),
         canonical_json("e", exclude=["TeamNameDiffusionHtml"]).alias("custom_json"))
     return out.filter(F.col("team_name") != "")
 
