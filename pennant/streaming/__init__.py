@@ -1,0 +1,8 @@
+"""No streaming jobs.
+
+Ingest is a scheduled batch over the capture archive: each run reads the
+newest capture of every page it needs and publishes a complete snapshot, so
+there are no watermarks, time windows or per-key state to keep between runs.
+A continuous feed of captures would append to the archive, and a run would
+read it as it does now.
+"""
