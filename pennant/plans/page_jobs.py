@@ -15,7 +15,7 @@ from pennant.operators import discovery, pages, records, textgames
 from pennant.session import materialize, new_output_dir
 from pennant.sources import captures as cap
 from pennant.sources.robots import robots_filter as robots_join
-from pennant.sources.tables import read_table
+from pennant.sources.tables import check_schema, read_table
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,15 @@ def rows(spark: SparkSession, data_dir: str, condition: Column | None = None) ->
 def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture with url_key, usable flag and body length.
 
-    The declared schema is enforced on read; unusable captures are the
-    quarantine side of the same scan (:func:`pennant.sources.captures.quarantined`).
+    The stored schema is checked against the declared one before reading, and
+    the unusable captures (failed fetches) are written apart as a quarantine
+    table; nothing is dropped from the returned scan.
     """
-    return cap.scan_captures(_captures(spark, data_dir))
+    check_schema(spark, data_dir, "captures")
+    scanned = materialize(cap.scan_captures(_captures(spark, data_dir)), "captures_scan")
+    scanned.filter(~F.col("usable")).write.mode("overwrite").parquet(
+        new_output_dir(spark, "quarantine"))
+    return scanned
 
 
 def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise ValueError when a stored table's columns or types differ from its declaration.
+
+    Only the file footers are read. A table that does not exist yet passes.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    if not _exists(spark, path):
+        return
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wanted = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    wrong = sorted(n for n, t in wanted.items() if n in found and found[n] != t)
+    missing = sorted(set(wanted) - set(found))
+    if wrong or missing:
+        raise ValueError(f"{name}: columns with other types {wrong}, missing columns {missing}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

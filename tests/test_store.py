@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pennant.operators import merge, runs, views
 from pennant.sources import exports
-from pennant.sources.tables import SCHEMAS, read_table
+from pennant.sources.tables import SCHEMAS, check_schema, read_table
 
 T = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -143,3 +144,16 @@ def test_rewriting_a_run_replaces_its_rows(spark):
     counts = {r["run_id"]: r["count"] for r in
               exports.read_snapshots(spark, path, "standing_snaps").groupBy("run_id").count().collect()}
     assert counts == {"r1": 2, "r2": 1}
+
+
+def test_schema_check_rejects_other_types(spark):
+    folder = tempfile.mkdtemp(prefix="schema-")
+    # a made-up issue log whose ord column was stored as text
+    spark.createDataFrame([("i", "1", "r", "s", None, "info", "m", None, T)],
+                          "id string, ord string, run_id string, source string, "
+                          "source_league_id string, severity string, message string, "
+                          "raw_pointer string, created_at timestamp").write.parquet(
+        os.path.join(folder, "issue_log.parquet"))
+    with pytest.raises(ValueError):
+        check_schema(spark, folder, "issue_log")
+    check_schema(spark, folder, "team_dim")
