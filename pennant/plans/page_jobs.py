@@ -346,14 +346,16 @@ usable AS (SELECT * FROM captures
 """
 
 SCANNED_CAPTURES_SQL = """
-SELECT capture_id, url, sha1(url) AS url_key, kind, source, status, fetched_at,
+SELECT capture_id, url, sha1(url) AS url_key, kind, source, status,
+       timezone('UTC', fetched_at) AS fetched_at,
        coalesce(status = 200 AND body IS NOT NULL AND length(body) > 0, false) AS usable,
        length(body) AS body_chars
 FROM captures
 """
 
 LATEST_CAPTURES_SQL = """
-SELECT url, kind, sha1(url) AS url_key, capture_id, status, fetched_at, source FROM (
+SELECT url, kind, sha1(url) AS url_key, capture_id, status,
+       timezone('UTC', fetched_at) AS fetched_at, source FROM (
     SELECT *, row_number() OVER (PARTITION BY url, kind
                                  ORDER BY fetched_at DESC, capture_id DESC) AS rn
     FROM captures) WHERE rn = 1

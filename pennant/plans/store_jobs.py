@@ -285,12 +285,18 @@ current_leaders AS (
     WHERE s.run_id IN (SELECT run_id FROM current_runs))
 """
 
-RUN_LEDGER_SQL = "WITH " + RUN_LEDGER_CTE + "SELECT * FROM ledger"
+RUN_LEDGER_SQL = "WITH " + RUN_LEDGER_CTE + """
+SELECT run_id, label, timezone('UTC', started_at) AS started_at,
+       timezone('UTC', finished_at) AS finished_at, status, summary_json
+FROM ledger
+"""
 
-LATEST_SUCCESSFUL_RUN_SQL = "WITH " + CURRENT_RUNS_CTE + "SELECT * FROM current_runs"
+LATEST_SUCCESSFUL_RUN_SQL = "WITH " + CURRENT_RUNS_CTE + """
+SELECT run_id, label, timezone('UTC', started_at) AS started_at, status FROM current_runs
+"""
 
 SOURCE_HEALTH_SQL = "WITH " + RUN_LEDGER_CTE + """
-SELECT source, last_started_at, latest_status FROM (
+SELECT source, timezone('UTC', last_started_at) AS last_started_at, latest_status FROM (
     SELECT label AS source, max(started_at) OVER (PARTITION BY label) AS last_started_at,
            status AS latest_status,
            row_number() OVER (PARTITION BY label ORDER BY started_at DESC NULLS LAST,
@@ -321,13 +327,15 @@ FROM current_games ORDER BY sport NULLS LAST, league_name NULLS LAST, date_time
 
 RECENT_RUNS_SQL = "WITH " + RUN_LEDGER_CTE + """
 SELECT row_number() OVER (ORDER BY started_at DESC NULLS LAST, run_id DESC) AS pos,
-       run_id, label, started_at, finished_at, status
+       run_id, label, timezone('UTC', started_at) AS started_at,
+       timezone('UTC', finished_at) AS finished_at, status
 FROM ledger ORDER BY pos LIMIT 50
 """
 
 RECENT_ISSUES_SQL = """
 SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, ord DESC NULLS LAST, id DESC) AS pos,
-       id, run_id, source, source_league_id, severity, message, raw_pointer, created_at
+       id, run_id, source, source_league_id, severity, message, raw_pointer,
+       timezone('UTC', created_at) AS created_at
 FROM issue_log ORDER BY pos LIMIT 300
 """
 
@@ -395,7 +403,7 @@ FROM runs r LEFT JOIN per_run p USING (run_id) LEFT JOIN ledger l USING (run_id)
 OVERVIEW_SQL = "WITH " + CURRENT_VIEWS_CTE + """,
 newest AS (SELECT started_at, status FROM ledger
            ORDER BY started_at DESC NULLS LAST, run_id DESC LIMIT 1)
-SELECT (SELECT started_at FROM newest) AS last_run_at,
+SELECT (SELECT timezone('UTC', started_at) FROM newest) AS last_run_at,
        (SELECT status FROM newest) AS last_status,
        (SELECT count(*) FROM current_standings) AS standings,
        (SELECT count(*) FROM current_games) AS games,
@@ -476,7 +484,7 @@ prev AS (
     SELECT league_id, team_id, run_id,
            lag(run_id) OVER w AS prev_run_id, lag(run_rank) OVER w AS prev_rank
     FROM per_run WINDOW w AS (PARTITION BY league_id, team_id ORDER BY started_at, run_id))
-SELECT r.id, r.run_id, r.started_at, r.league_id, r.league_name, r.team_id, t.name AS team_name,
+SELECT r.id, r.run_id, timezone('UTC', r.started_at) AS started_at, r.league_id, r.league_name, r.team_id, t.name AS team_name,
        r.rank, r.pts, p.prev_run_id, p.prev_rank, p.prev_rank - r.rank AS rank_change
 FROM rows_ r LEFT JOIN prev p USING (league_id, team_id, run_id)
 LEFT JOIN team_dim t ON t.id = r.team_id
@@ -484,6 +492,6 @@ LEFT JOIN team_dim t ON t.id = r.team_id
 
 ISSUE_BREAKDOWN_SQL = """
 SELECT run_id, source, lower(severity) AS severity, count(*) AS issues,
-       min(created_at) AS first_at, max(created_at) AS last_at
+       timezone('UTC', min(created_at)) AS first_at, timezone('UTC', max(created_at)) AS last_at
 FROM issue_log GROUP BY run_id, source, lower(severity)
 """
