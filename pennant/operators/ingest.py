@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.columns import canonical_json_of_map, stable_key
+from pennant.functions.columns import canonical_json_of_map
 from pennant.operators import discovery, feed, pages, records, textgames
 from pennant.operators.htmlparse import parse_pages
 from pennant.session import materialize
@@ -612,7 +612,3 @@ def run_payload(spark, captures: DataFrame, robots: DataFrame, scope: Scope,
     for p in parts:
         fatal = fatal.unionByName(p.fatal)
     return Payload(fatal=fatal, **merged)
-
-
-def record_key(*parts: Column) -> Column:
-    return stable_key(*parts)

@@ -182,6 +182,16 @@ def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFr
             _table(store_dir, name))
 
 
+def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
+                year: int = SEASON_YEAR) -> ingest.Payload:
+    """The records of one run, each kind computed once and written to the shared folder."""
+    spark = captures.sparkSession
+    fetched = materialize(ingest.fetch_table(captures, robots), "fetched")
+    payload = ingest.run_payload(spark, fetched, None, scope, year, fetched=fetched)
+    return ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
+                             for k in KINDS + ["fatal"]})
+
+
 def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
         dims: dict[str, DataFrame], store_dir: str, scope: ingest.Scope,
         run_id: str | None = None, now: dt.datetime | None = None, year: int = SEASON_YEAR,
@@ -195,11 +205,7 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
     now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     _append_event(_event(spark, run_id, scope.label, "start", "running", now, None), store_dir)
 
-    fetched = materialize(ingest.fetch_table(captures, robots), "fetched")
-    payload = ingest.run_payload(spark, fetched, None, scope, year, fetched=fetched)
-    # each record table is computed once; merging and writing then read it back
-    payload = ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
-                                for k in KINDS + ["fatal"]})
+    payload = run_records(captures, robots, scope, year)
     # the fatal check reads at most one row
     fatal = payload.fatal.limit(1).collect()
     if fatal:
@@ -291,10 +297,7 @@ def basketball_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payload(spark: SparkSession, data_dir: str, scope: ingest.Scope) -> tuple[ingest.Payload, dict]:
     caps, robots, dims = _inputs(spark, data_dir)
-    fetched = materialize(ingest.fetch_table(caps, robots), "fetched")
-    payload = ingest.run_payload(spark, fetched, None, scope, SEASON_YEAR, fetched=fetched)
-    return ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
-                             for k in KINDS + ["fatal"]}), dims
+    return run_records(caps, robots, scope, SEASON_YEAR), dims
 
 
 def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
