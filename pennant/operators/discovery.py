@@ -77,9 +77,13 @@ def latest_by_url(captures: DataFrame, kind: str = "html") -> DataFrame:
                          F.when(usable, redirect_target(F.col("body"))).alias("target"))
 
 
-def resolve_landing(leagues: DataFrame, captures: DataFrame) -> DataFrame:
-    """Follow at most two script redirects from each league's entry URL."""
-    latest = latest_by_url(captures)
+def resolve_landing(leagues: DataFrame, captures: DataFrame,
+                    latest: DataFrame | None = None) -> DataFrame:
+    """Follow at most two script redirects from each league's entry URL.
+
+    ``latest`` is :func:`latest_by_url` of ``captures`` when the caller has it.
+    """
+    latest = latest_by_url(captures) if latest is None else latest
     start = leagues.select("source", "league_id",
                            entry_url(F.col("source"), F.col("league_id")).alias("url0"))
     base = source_base(F.col("source"))
@@ -191,7 +195,8 @@ def current_season_filter(landing: DataFrame, year: int) -> DataFrame:
 
 
 def quarantine_failures(leagues: DataFrame, landing: DataFrame, endpoints: DataFrame,
-                        captures: DataFrame, robots: DataFrame) -> DataFrame:
+                        captures: DataFrame, robots: DataFrame,
+                        latest: DataFrame | None = None) -> DataFrame:
     """Per BC league: whether any needed page failed, and how many.
 
     A needed page (landing page or one of four endpoints) fails when its
@@ -199,7 +204,7 @@ def quarantine_failures(leagues: DataFrame, landing: DataFrame, endpoints: DataF
     """
     needed = (landing.select("source", "league_id", F.col("landing_url").alias("url"))
               .unionByName(endpoints.select("source", "league_id", "url")))
-    latest = latest_by_url(captures).select("url", "usable")
+    latest = (latest_by_url(captures) if latest is None else latest).select("url", "usable")
     allowed = robots_filter(needed, robots).select("url", "allowed")
     checked = (needed.join(latest, "url", "left").join(allowed, "url", "left")
                .withColumn("bad", ~(F.coalesce("usable", F.lit(False)) & F.coalesce("allowed", F.lit(True)))))

@@ -185,10 +185,12 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     caps = _captures(spark, data_dir)
     leagues = discover_leagues(spark, data_dir)
-    landing = discovery.resolve_landing(leagues, caps)
+    latest = materialize(discovery.latest_by_url(caps), "latest_by_url")
+    landing = discovery.resolve_landing(leagues, caps, latest)
     endpoints = league_endpoints_for(spark, data_dir, leagues)
     out = materialize(discovery.quarantine_failures(leagues, landing, endpoints, caps,
-                                                    read_table(spark, data_dir, "robots_files")),
+                                                    read_table(spark, data_dir, "robots_files"),
+                                                    latest),
                       "quarantine")
     issues = out.filter(F.col("failed")).select(
         "source", F.col("league_id").alias("source_league_id"), "severity",
