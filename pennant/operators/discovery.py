@@ -23,6 +23,7 @@ ENDPOINT_FILES = {"standings": "standings.cfm", "schedules": "schedules.cfm",
 
 
 def client_id(source: Column) -> Column:
+    """Client id of a BC site, part of every league URL there."""
     return (F.when(source == "bc_football", F.lit(CLIENT_IDS["bc_football"]))
             .when(source == "bc_basketball", F.lit(CLIENT_IDS["bc_basketball"])))
 
@@ -55,6 +56,7 @@ def discover_leagues(pages: DataFrame) -> DataFrame:
 
 
 def entry_url(source: Column, league_id: Column) -> Column:
+    """A league's entry URL on its BC site, the start of its redirect chain."""
     return F.concat(source_base(source), F.lit("clear.cfm?leagueID="), league_id,
                     F.lit("&clientID="), client_id(source))
 

@@ -111,6 +111,7 @@ ISSUE_COLS = ["source", "source_league_id", "severity", "message", "raw_pointer"
 
 def issue(df: DataFrame, source: Column, league: Column, severity: str, message: Column | str,
           pointer: Column, o: Column) -> DataFrame:
+    """Issue records (source, league, severity, message, pointer, order) for the rows of ``df``."""
     msg = F.lit(message) if isinstance(message, str) else message
     return df.select(source.alias("source"), league.cast("string").alias("source_league_id"),
                      F.lit(severity).alias("severity"), msg.alias("message"),
@@ -130,6 +131,7 @@ NUM_TYPES = {"rank": "bigint", "gp": "bigint", "w": "bigint", "l": "bigint", "pt
 
 
 def union_all(spark, frames: list[DataFrame], cols: list[str]) -> DataFrame:
+    """Union of record frames projected to ``cols``; an empty list gives an empty frame with the schema."""
     out = _empty(spark, cols, NUM_TYPES)
     for f in frames:
         out = out.unionByName(f.select(*cols))
@@ -167,6 +169,7 @@ def _lookup(fetched: DataFrame, needed: DataFrame, url_col: str = "url") -> Data
 # --- league feed -----------------------------------------------------------------------
 
 def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
+    """Feed records: league pages, their embedded ids, the JSON documents, then the five record kinds."""
     src = F.lit("rseq")
     league_pages = fetched.filter((F.col("source") == "rseq") & (F.col("kind") == "html"))
     if scope.league_id is not None:
@@ -282,11 +285,13 @@ def standings_records(rows: DataFrame, titles: DataFrame | None, stage: int) ->
 
 
 def standing_teams(st: DataFrame) -> DataFrame:
+    """A team record for each standing, keyed by the standing's hashed team id."""
     return st.select("source", "source_league_id", "source_team_id",
                      F.col("team_name").alias("name"), _s("short_code"), "o")
 
 
 def stat_records(st: DataFrame, stage: int) -> DataFrame:
+    """Player-statistic records with their metrics as compact JSON and the crawl order."""
     return st.select("source", F.col("league_id").alias("source_league_id"),
                      _s("source_player_id"), "player_name", "team_name", "stat_group", "rank",
                      "metric_1", "metric_2", "metric_3", "metric_4", "metric_5",
@@ -329,6 +334,10 @@ def game_records(parsed: DataFrame, source: str, league: Column, stage: int,
 # --- hockey site --------------------------------------------------------------------------
 
 def hockey_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
+    """Hockey records in three stages: standings, team pages, games.
+
+    A stage with a failed page drops itself and every later stage.
+    """
     src = F.lit("hmhshl")
     league = F.lit(HOCKEY_LEAGUE_ID)
     empty = Payload(*[union_all(spark, [], c) for c in (LEAGUE_COLS, TEAM_COLS, STANDING_COLS,

@@ -78,6 +78,7 @@ def team_key(league_id: Column, source_team_id: Column, name: Column) -> Column:
 
 
 def new_team_id() -> Column:
+    """Id of a team created by a merge: SHA-1 of its league and site key."""
     return stable_key(F.lit("team"), F.col("league_id"), F.col("source_team_id"))
 
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.columns import LINE_BREAKS, clean_sql, clean_text
+from pennant.functions.columns import LINE_BREAKS, clean_text
 from pennant.operators.htmlparse import TITLE_TAGS, parse_pages
-from pennant.sources.captures import usable_pages
 
 # Base URL that relative links of each source resolve against; other
 # sources resolve against the page's own URL.
@@ -181,6 +180,7 @@ def season_label(body: Column) -> Column:
 
 
 def season_labels(pages: DataFrame) -> DataFrame:
+    """(capture_id, season_label) for each page: the largest 20dd in its markup."""
     return pages.select("capture_id", season_label(F.col("body")).alias("season_label"))
 
 
@@ -282,11 +282,3 @@ def _remove_dots(path: Column) -> Column:
     trailing = (last == ".") | (last == "..")
     joined = F.concat(F.lit("/"), F.array_join(folded, "/"))
     return F.when(trailing & (F.size(folded) > 0), F.concat(joined, F.lit("/"))).otherwise(joined)
-
-
-def usable_html(captures: DataFrame) -> DataFrame:
-    return usable_pages(captures, "html")
-
-
-def clean_in_sql(expr: str) -> str:
-    return clean_sql(expr)

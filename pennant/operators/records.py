@@ -46,6 +46,7 @@ def source_sport(source: Column) -> Column:
 
 
 def with_kinds(rows: DataFrame) -> DataFrame:
+    """Adds the table's kinds (standings, players, skaters, games, ranking) to each row."""
     return rows.withColumn("kinds", table_kinds(rows))
 
 
@@ -110,6 +111,7 @@ def primary_metric_slots(keys: Column, vals: Column, sport: Column) -> list[Colu
 
 
 def primary_metrics(entries: DataFrame, sport: Column) -> DataFrame:
+    """The five metric slots of each row's metric entries for the given sport."""
     return entries.select("capture_id", "table_idx", "row_idx",
                           *primary_metric_slots(F.col("keys"), F.col("vals"), sport))
 
@@ -228,6 +230,7 @@ STATUS_ALIASES = {"bc_football": ["Type", "Result"], "bc_basketball": ["Result",
 
 
 def schedule_page() -> Column:
+    """Schedule pages of the three HTML sites."""
     return _url_has("schedules.cfm", "/schedule/", "/results/")
 
 

@@ -32,6 +32,7 @@ def schedule_text_pages() -> Column:
 
 
 def window_width(source: Column) -> Column:
+    """Lines in a text card's window, the date line included, for the page's site."""
     return F.when(source == "bc_football", F.lit(WINDOW["bc_football"])).otherwise(
         F.lit(WINDOW["hmhshl"]))
 

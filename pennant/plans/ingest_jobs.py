@@ -265,6 +265,7 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_source(spark: SparkSession, data_dir: str, source: str = "bc_basketball") -> DataFrame:
+    """One run over one named source (basketball by default)."""
     return _run_query(spark, data_dir, ingest.Scope(source))
 
 
@@ -280,18 +281,22 @@ def ingest_league(spark: SparkSession, data_dir: str, source: str = "bc_football
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run over the league feed: pages, embedded ids, documents, records."""
     return _run_query(spark, data_dir, ingest.Scope("rseq"))
 
 
 def hockey_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run over the hockey site's standings, team pages and schedules."""
     return _run_query(spark, data_dir, ingest.Scope("hmhshl"))
 
 
 def football_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run over the football site: seed, discovery, redirects, league pages, text fallback."""
     return _run_query(spark, data_dir, ingest.Scope("bc_football"))
 
 
 def basketball_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run over the basketball site: seed and pickers, season filter, league pages, rankings."""
     return _run_query(spark, data_dir, ingest.Scope("bc_basketball"))
 
 

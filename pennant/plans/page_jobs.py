@@ -29,10 +29,12 @@ def usable_html(spark: SparkSession, data_dir: str, condition: Column | None = N
 
 
 def parsed(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
+    """Parsed usable HTML pages of a data folder, optionally narrowed before the parse."""
     return pages.parse_pages(usable_html(spark, data_dir, condition))
 
 
 def rows(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
+    """Data rows of every table of the parsed pages."""
     return pages.table_rows(parsed(spark, data_dir, condition))
 
 
@@ -53,10 +55,12 @@ def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest capture per URL and kind, as an archive that overwrites by URL keeps."""
     return cap.latest_captures(_captures(spark, data_dir))
 
 
 def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured URL marked allowed or refused by its host's robots rules."""
     return robots_join(_captures(spark, data_dir).select("url"),
                        read_table(spark, data_dir, "robots_files"))
 
@@ -64,63 +68,76 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- page structure --------------------------------------------------------------
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of every table of usable pages, keyed by cleaned headers."""
     return rows(spark, data_dir).select("capture_id", "table_idx", "row_idx", "headers",
                                         "keys", "vals")
 
 
 def table_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title of each table with data rows: the nearest heading among the 8 elements before it."""
     p = parsed(spark, data_dir)
     with_rows = pages.table_rows(p).select("capture_id", "table_idx").distinct()
     return pages.table_titles(p).join(with_rows, ["capture_id", "table_idx"], "left_semi")
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors of usable pages in order, with cleaned text and absolute target."""
     return pages.page_links(parsed(spark, data_dir)).select("capture_id", "pos", "href",
                                                             "text", "target")
 
 
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of usable pages as cleaned, non-empty, numbered lines."""
     return pages.page_lines(parsed(spark, data_dir)).select("capture_id", "line_no", "line")
 
 
 def page_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League or team name from each page title, up to the site's separator."""
     p = parsed(spark, data_dir)
     return p.select("capture_id",
                     pages.page_name(pages.title_separator(F.col("source"))).alias("name"))
 
 
 def redirect_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Script redirect target of each usable page that has one."""
     return pages.redirect_edges(usable_html(spark, data_dir))
 
 
 def embedded_league_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed league id embedded in each feed league page, with its document URL."""
     return pages.embedded_league_ids(usable_html(spark, data_dir, F.col("source") == "rseq"))
 
 
 def season_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season year of each BC page: the largest 20dd in its markup."""
     return pages.season_labels(usable_html(spark, data_dir,
                                            F.col("source").isin(records.BC_SOURCES)))
 
 
 def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of each table by its headers; a table may have several."""
     return pages.classify_tables(rows(spark, data_dir))
 
 
 # --- cell helpers over table rows -----------------------------------------------
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table cell as an integer and a double."""
     return records.coerce_numbers(rows(spark, data_dir))
 
 
 def coalesce_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team by alias and games played as the first alias that parses, per row."""
     return records.coalesce_aliases(rows(spark, data_dir))
 
 
 def metric_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's entries without identity keys and empty values, in order."""
     return records.metric_entries(rows(spark, data_dir))
 
 
 def primary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five metric slots per players-table row, in the page sport's priority."""
     r = records.with_kinds(rows(spark, data_dir)).filter(F.array_contains("kinds", "players"))
     entries = r.select("capture_id", "table_idx", "row_idx", "source",
                        *records.entry_columns(records.METRIC_SKIP))
@@ -128,17 +145,20 @@ def primary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positional_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each BC standings row: stated unless missing or zero, else its position."""
     return records.positional_rank(rows(spark, data_dir))
 
 
 # --- discovery -------------------------------------------------------------------
 
 def discover_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League ids linked from BC seed pages, with the first capture that links each."""
     seeds = usable_html(spark, data_dir, discovery.seed_page())
     return discovery.discover_leagues(seeds).select("source", "league_id", "first_capture_id")
 
 
 def resolve_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing page of each discovered league after at most two redirects."""
     leagues = discover_leagues(spark, data_dir)
     return discovery.resolve_landing(leagues, _captures(spark, data_dir))
 
@@ -149,15 +169,18 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings, schedules, stats and teams URL of each league with a landing page."""
     return discovery.league_endpoints(_landing(spark, data_dir))
 
 
 def team_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hockey team pages linked from the newest home page."""
     home = usable_html(spark, data_dir, F.col("url") == pages.HOCKEY_HOME)
     return discovery.team_page_links(home)
 
 
 def ranking_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basketball ranking pages linked from basketball pages, with label and page id."""
     links = pages.page_links(parsed(spark, data_dir, F.col("source") == "bc_basketball"))
     return discovery.ranking_links(links)
 
@@ -222,6 +245,7 @@ GAME_OUT = ["capture_id", "table_idx", "row_idx", "source", "source_game_id", "d
 
 
 def html_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing records of the standings tables of the three HTML sites."""
     cond = F.col("url").contains("standings.cfm") | F.col("url").contains("/standings/")
     return records.html_standings(rows(spark, data_dir, cond)).select(*STANDING_OUT)
 
@@ -233,10 +257,12 @@ def html_player_stat_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player statistics of the BC stats tables, group scoring_leaders."""
     return html_player_stat_records(spark, data_dir).select(*STAT_OUT)
 
 
 def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skater rows of hockey team pages, group team_skaters."""
     p = parsed(spark, data_dir, F.col("source") == "hmhshl")
     out = records.roster_stats(pages.table_rows(p))
     return out.select("capture_id", "table_idx", "row_idx", "team_name", "player_name",
@@ -245,10 +271,12 @@ def roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game records of the schedule tables of the three HTML sites."""
     return records.html_games(rows(spark, data_dir, records.schedule_page())).select(*GAME_OUT)
 
 
 def link_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams from the anchors of BC teams pages."""
     cond = F.col("source").isin(records.BC_SOURCES) & F.col("url").contains("teams.cfm")
     links = pages.page_links(parsed(spark, data_dir, cond))
     return records.link_teams(links).select("source", "league_id", "team_id", "name")
@@ -263,6 +291,7 @@ def html_league_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League records of the BC landing pages plus the constant hockey league."""
     return html_league_records(spark, data_dir).select(
         "source", "league_id", "sport", "province", "season_label", "display_name")
 
@@ -275,12 +304,14 @@ def _schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games from the text cards of football and hockey schedule pages."""
     return textgames.text_games(parsed(spark, data_dir, textgames.schedule_text_pages())).select(
         "capture_id", "line_no", "date_time", "away_team", "home_team", "away_score",
         "home_score", "status")
 
 
 def nearest_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text card's first two score lines, the nearest line that can be a team."""
     windows = textgames.card_windows(parsed(spark, data_dir, textgames.schedule_text_pages()))
     return textgames.nearest_team(windows)
 

@@ -39,22 +39,27 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run or runs whose snapshots the current views show."""
     return runs.latest_successful_run(ledger(spark, data_dir))
 
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest start and its status per run label."""
     return runs.source_health(ledger(spark, data_dir))
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest runs of the ledger."""
     return runs.recent_runs(ledger(spark, data_dir), 50)
 
 
 def recent_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 300 newest issues."""
     return runs.recent_issues(_t(spark, data_dir, "issue_log"), 300)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot and issue rows written per run, repeats counted."""
     return runs.run_summary(ledger(spark, data_dir), _t(spark, data_dir, "standing_snaps"),
                             _t(spark, data_dir, "game_snaps"), _t(spark, data_dir, "stat_snaps"),
                             _t(spark, data_dir, "issue_log"))
@@ -63,21 +68,25 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- current views -----------------------------------------------------------
 
 def current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings of the current run(s) with league attributes and team name."""
     return views.current_standings(ledger(spark, data_dir), _t(spark, data_dir, "standing_snaps"),
                                    _t(spark, data_dir, "league_dim"), _t(spark, data_dir, "team_dim"))
 
 
 def current_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games of the current run(s) with league attributes."""
     return views.current_games(ledger(spark, data_dir), _t(spark, data_dir, "game_snaps"),
                                _t(spark, data_dir, "league_dim"))
 
 
 def current_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player statistics of the current run(s) with league attributes."""
     return views.current_leaders(ledger(spark, data_dir), _t(spark, data_dir, "stat_snaps"),
                                  _t(spark, data_dir, "league_dim"))
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's status row: newest run, view sizes and capped issue count."""
     return views.overview(ledger(spark, data_dir), current_standings(spark, data_dir),
                           current_games(spark, data_dir), current_leaders(spark, data_dir),
                           _t(spark, data_dir, "issue_log"))
@@ -98,14 +107,17 @@ def issue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current player statistics by sport, then first metric descending."""
     return reports.leaderboard(current_leaders(spark, data_dir))
 
 
 def standings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current standings by sport, league name and rank."""
     return reports.standings_report(current_standings(spark, data_dir))
 
 
 def games_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current games by sport, league name and date text."""
     return reports.games_report(current_games(spark, data_dir))
 
 
@@ -128,6 +140,7 @@ def facet_values(spark: SparkSession, data_dir: str,
 
 
 def player_search(spark: SparkSession, data_dir: str, text: str = "Ren") -> DataFrame:
+    """Current player statistics whose name contains the search text, ignoring case."""
     return reports.player_search(current_leaders(spark, data_dir), text).select(
         "id", "player_name", "team_name", "league_name", "metric_1")
 
@@ -140,14 +153,17 @@ def _export(spark: SparkSession, view: DataFrame, kind: str, sport: str) -> Data
 
 
 def export_standings(spark: SparkSession, data_dir: str, sport: str = "basketball") -> DataFrame:
+    """One sport's current standings written as CSV; returns the written rows."""
     return _export(spark, current_standings(spark, data_dir), "standings", sport)
 
 
 def export_leaders(spark: SparkSession, data_dir: str, sport: str = "basketball") -> DataFrame:
+    """One sport's current player statistics written as CSV; returns the written rows."""
     return _export(spark, current_leaders(spark, data_dir), "leaders", sport)
 
 
 def export_games(spark: SparkSession, data_dir: str, sport: str = "basketball") -> DataFrame:
+    """One sport's current games written as CSV; returns the written rows."""
     return _export(spark, current_games(spark, data_dir), "games", sport)
 
 
@@ -178,37 +194,44 @@ def rerun_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- column helpers as table jobs ----------------------------------------------
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored league names with white space collapsed and trimmed."""
     return _t(spark, data_dir, "league_dim").select(
         "id", C.clean_text("display_name").alias("cleaned"))
 
 
 def slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URL-style slug of each stored team name."""
     return _t(spark, data_dir, "team_dim").select("id", C.slug("name").alias("slug"))
 
 
 def stable_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-1 keys of each stored team's league and name, at three lengths."""
     t = _t(spark, data_dir, "team_dim")
     return t.select("id", *[C.stable_key("league_id", "name", length=n).alias(f"key{n}")
                             for n in (12, 16, 40)])
 
 
 def infer_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source guessed from the shape of each stored league's site id."""
     return _t(spark, data_dir, "league_dim").select(
         "id", C.infer_source("source_league_id").alias("inferred"))
 
 
 def iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run event's time as ISO text in UTC."""
     events = _t(spark, data_dir, "run_events")
     return (events.groupBy("event_id").agg(F.max("at").alias("at"))
             .select("event_id", C.iso_timestamp("at").alias("text")))
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored metrics JSON rewritten with sorted keys and compact separators."""
     return _t(spark, data_dir, "stat_snaps").select(
         "id", C.canonical_json("metrics_json").alias("canonical"))
 
 
 def classify_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sport of each captured URL by the words it contains."""
     urls = _t(spark, data_dir, "captures").select("url").distinct()
     return urls.select("url", C.classify_sport("url").alias("sport"))
 
