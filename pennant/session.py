@@ -21,6 +21,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+             # pages reach the parse in Arrow batches; bodies can be hundreds of KB, so a
+             # batch of 256 pages keeps a Python worker's memory bounded
+             .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
              .config("spark.ui.enabled", "false")
              .config("spark.ui.showConsoleProgress", "false")
              .config("spark.driver.memory", "8g")
@@ -32,13 +35,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when a session has none (a local
-    test run) is a fresh local folder created and registered.
+    Read from ``spark.checkpoint.dir``. Only a local session without one gets
+    a fresh local folder; a cluster session without one is an error, as
+    executors could not read each other's local folders.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="pennant-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
