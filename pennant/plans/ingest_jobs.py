@@ -31,7 +31,7 @@ from pennant.session import materialize, new_output_dir
 from pennant.sources.tables import SCHEMAS, read_table
 
 # Settings of the ingest queries: the run time and the season year they assume.
-RUN_TIME = dt.datetime(2026, 12, 20, 6, 0, 0)
+RUN_TIME = dt.datetime(2026, 12, 20, 6, 0, 0, tzinfo=dt.timezone.utc)
 SEASON_YEAR = 2026
 
 KINDS = ["leagues", "teams", "standings", "games", "player_stats", "issues"]
@@ -202,7 +202,7 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
     a run is started. ``dims`` are the stored dimensions to merge into.
     """
     run_id = run_id or str(uuid.uuid4())
-    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _append_event(_event(spark, run_id, scope.label, "start", "running", now, None), store_dir)
 
     payload = run_records(captures, robots, scope, year)

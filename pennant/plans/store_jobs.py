@@ -237,7 +237,7 @@ def classify_sport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_captures(spark: SparkSession, data_dir: str,
-                    as_of: dt.datetime = dt.datetime(2026, 12, 20)) -> DataFrame:
+                    as_of: dt.datetime = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Apply the 30-day retention, write the retained archive, return counts per kind."""
     from pennant.sources.captures import expire_captures as expire
     kept, counts = expire(_t(spark, data_dir, "captures"), as_of, 30)
