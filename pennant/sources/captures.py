@@ -87,3 +87,44 @@ def expire_captures(captures: DataFrame, as_of: dt.datetime, days: int = 30) ->
         F.count_if(~old).cast("bigint").alias("kept"),
         F.count_if(old).cast("bigint").alias("expired"))
     return captures.filter(~old), counts
+
+
+# Hosts of the four sites, for naming the source of a cached response.
+SOURCE_HOSTS = {
+    "www.gridiron-bc.test": "bc_football",
+    "www.hoops-bc.test": "bc_basketball",
+    "www.rinkhs-ns.test": "hmhshl",
+    "www.ligue-stats-qc.test": "rseq",
+    "api.ligue-stats-qc.test": "rseq",
+}
+
+
+def read_response_cache(spark, path: str, hosts: dict[str, str] | None = None) -> DataFrame:
+    """A folder of cached responses as a captures table.
+
+    The folder holds one file per URL named by the SHA-1 of the URL, with the
+    extension ``html`` or ``json``, and beside it ``<sha1>.meta.json`` holding
+    ``{"url": ...}``. Only successful responses are cached, so status is 200;
+    the file's modification time is the fetch time. ``hosts`` maps a URL's host
+    to its source name (the known sites by default; others get NULL).
+    """
+    hosts = SOURCE_HOSTS if hosts is None else hosts
+    name = F.col("_metadata.file_name")
+    bodies = (spark.read.text(path, wholetext=True)
+              .select(F.col("value").alias("body"), name.alias("file"),
+                      F.col("_metadata.file_modification_time").alias("fetched_at"))
+              .filter(F.col("file").rlike(r"\.(html|json)$") & ~F.col("file").endswith(".meta.json"))
+              .select("body", "fetched_at",
+                      F.regexp_extract("file", r"^(.*)\.(html|json)$", 1).alias("key"),
+                      F.regexp_extract("file", r"\.(html|json)$", 1).alias("kind")))
+    sidecars = (spark.read.text(path, wholetext=True, pathGlobFilter="*.meta.json")
+                .select(F.col("value"), name.alias("file"))
+                .select(F.regexp_extract("file", r"^(.*)\.meta\.json$", 1).alias("key"),
+                        F.from_json("value", "struct<url:string>")["url"].alias("url")))
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
+    source = F.lit(None).cast("string")
+    for h, s in hosts.items():
+        source = F.when(host == h, F.lit(s)).otherwise(source)
+    return (bodies.join(sidecars, "key", "left")
+            .select(F.xxhash64("key", "kind").alias("capture_id"), "url", "kind",
+                    source.alias("source"), F.lit(200).alias("status"), "fetched_at", "body"))

@@ -96,3 +96,33 @@ def test_markup_patterns(spark):
     assert ids == {1: None, 2: "969a2f20-08c5-4be6-ba54-13b60f2a8300", 3: "20871"}
     seasons = {r["capture_id"]: r["season_label"] for r in pages.season_labels(df).collect()}
     assert seasons == {1: None, 2: None, 3: "2087"}
+
+
+def test_response_cache_folder_reads_as_captures(spark):
+    import hashlib
+    import json
+    import os
+    import tempfile
+
+    from pennant.sources.captures import read_response_cache
+
+    folder = tempfile.mkdtemp(prefix="cache-")
+    # made-up cached responses: one page and one feed document with their sidecars
+    for url, ext, body in [("https://www.rinkhs-ns.test/standings/", "html", STANDINGS_PAGE),
+                           ("https://api.ligue-stats-qc.test/x?leagueId=L1", "json", '{"a": 1}')]:
+        key = hashlib.sha1(url.encode()).hexdigest()
+        with open(os.path.join(folder, f"{key}.{ext}"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+        with open(os.path.join(folder, f"{key}.meta.json"), "w", encoding="utf-8") as fh:
+            json.dump({"url": url}, fh)
+    caps = read_response_cache(spark, folder)
+    rows = {r["url"]: r for r in caps.collect()}
+    assert set(rows) == {"https://www.rinkhs-ns.test/standings/",
+                         "https://api.ligue-stats-qc.test/x?leagueId=L1"}
+    page = rows["https://www.rinkhs-ns.test/standings/"]
+    assert (page["kind"], page["source"], page["status"], page["body"]) == (
+        "html", "hmhshl", 200, STANDINGS_PAGE)
+    assert rows["https://api.ligue-stats-qc.test/x?leagueId=L1"]["source"] == "rseq"
+    assert caps.columns == ["capture_id", "url", "kind", "source", "status", "fetched_at", "body"]
+    # the cache feeds the same jobs as the captures table
+    assert pages.table_rows(parse_pages(caps.filter("kind = 'html'"))).count() == 1
