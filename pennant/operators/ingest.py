@@ -601,13 +601,21 @@ def ranking_payload(spark, fetched: DataFrame, seeds: DataFrame, year: int) -> P
 # --- a whole run ------------------------------------------------------------------------------
 
 def run_payload(spark, captures: DataFrame, robots: DataFrame, scope: Scope,
-                year: int, fetched: DataFrame | None = None) -> Payload:
-    """Records, issues and fatal reasons of one run over the sources in scope."""
+                year: int, fetched: DataFrame | None = None,
+                enabled: dict[str, bool] | None = None) -> Payload:
+    """Records, issues and fatal reasons of one run over the sources in scope.
+
+    ``enabled`` switches sources off for a run over all of them; a run over
+    one source or one league ignores it, so a disabled source can still be
+    run on its own.
+    """
     fetched = fetch_table(captures, robots) if fetched is None else fetched
     parts = []
     for source in SOURCES:
         if not scope.covers(source):
             continue
+        if scope.source is None and enabled is not None and not enabled.get(source, True):
+            continue
         if source == "rseq":
             parts.append(feed_payload(spark, fetched, scope))
         elif source == "hmhshl":

@@ -183,11 +183,12 @@ def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFr
 
 
 def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
-                year: int = SEASON_YEAR) -> ingest.Payload:
+                year: int = SEASON_YEAR, enabled: dict[str, bool] | None = None) -> ingest.Payload:
     """The records of one run, each kind computed once and written to the shared folder."""
     spark = captures.sparkSession
     fetched = materialize(ingest.fetch_table(captures, robots), "fetched")
-    payload = ingest.run_payload(spark, fetched, None, scope, year, fetched=fetched)
+    payload = ingest.run_payload(spark, fetched, None, scope, year, fetched=fetched,
+                                 enabled=enabled)
     return ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
                              for k in KINDS + ["fatal"]})
 
@@ -195,17 +196,19 @@ def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
 def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
         dims: dict[str, DataFrame], store_dir: str, scope: ingest.Scope,
         run_id: str | None = None, now: dt.datetime | None = None, year: int = SEASON_YEAR,
-        raise_on_failure: bool = False) -> DataFrame:
+        raise_on_failure: bool = False, enabled: dict[str, bool] | None = None) -> DataFrame:
     """One ingest run; returns its summary: records per source and kind, and the status.
 
     ``scope`` is checked when it is built, so an unknown source fails before
     a run is started. ``dims`` are the stored dimensions to merge into.
+    ``enabled`` maps source names to False to leave them out of a run over
+    all sources.
     """
     run_id = run_id or str(uuid.uuid4())
     now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _append_event(_event(spark, run_id, scope.label, "start", "running", now, None), store_dir)
 
-    payload = run_records(captures, robots, scope, year)
+    payload = run_records(captures, robots, scope, year, enabled)
     # the fatal check reads at most one row
     fatal = payload.fatal.limit(1).collect()
     if fatal:

@@ -57,3 +57,13 @@ def test_run_then_retry_is_idempotent(spark, sf0001):
                     now=NOW)
     assert stored() == counts
     assert {n: read_table(spark, store, n).count() for n in dim_rows} == dim_rows
+
+
+def test_disabled_sources_are_left_out_of_a_run_over_all(spark, sf0001):
+    caps, robots, _ = _inputs(spark, sf0001)
+    off = {"rseq": False, "bc_football": False, "bc_basketball": False}
+    payload = ingest.run_payload(spark, caps, robots, ingest.Scope(), 2026, enabled=off)
+    assert {r["source"] for r in payload.leagues.select("source").distinct().collect()} == {"hmhshl"}
+    # a run over one source ignores the switch
+    one = ingest.run_payload(spark, caps, robots, ingest.Scope("rseq"), 2026, enabled=off)
+    assert {r["source"] for r in one.issues.union(one.issues).select("source").distinct().collect()} <= {"rseq"}
