@@ -66,4 +66,4 @@ def test_disabled_sources_are_left_out_of_a_run_over_all(spark, sf0001):
     assert {r["source"] for r in payload.leagues.select("source").distinct().collect()} == {"hmhshl"}
     # a run over one source ignores the switch
     one = ingest.run_payload(spark, caps, robots, ingest.Scope("rseq"), 2026, enabled=off)
-    assert {r["source"] for r in one.issues.union(one.issues).select("source").distinct().collect()} <= {"rseq"}
+    assert {r["source"] for r in one.leagues.select("source").distinct().collect()} == {"rseq"}
