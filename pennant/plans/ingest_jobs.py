@@ -189,8 +189,9 @@ def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
     fetched = materialize(ingest.fetch_table(captures, robots), "fetched")
     payload = ingest.run_payload(spark, fetched, None, scope, year, fetched=fetched,
                                  enabled=enabled)
-    return ingest.Payload(**{k: materialize(getattr(payload, k), f"run_{k}")
-                             for k in KINDS + ["fatal"]})
+    written = {k: materialize(getattr(payload, k), f"run_{k}") for k in KINDS}
+    # the fatal reasons are read once, to decide the run's status
+    return ingest.Payload(fatal=payload.fatal, **written)
 
 
 def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,

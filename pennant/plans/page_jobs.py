@@ -207,7 +207,7 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     :mod:`pennant.operators.ingest`); this job reports the decision itself.
     """
     caps = _captures(spark, data_dir)
-    leagues = discover_leagues(spark, data_dir)
+    leagues = materialize(discover_leagues(spark, data_dir), "leagues")
     latest = materialize(discovery.latest_by_url(caps), "latest_by_url")
     landing = discovery.resolve_landing(leagues, caps, latest)
     endpoints = league_endpoints_for(spark, data_dir, leagues)
