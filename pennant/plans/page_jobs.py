@@ -75,7 +75,8 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title of each table with data rows: the nearest heading among the 8 elements before it."""
-    p = parsed(spark, data_dir)
+    # the parse feeds two branches, so it is written once and read by both
+    p = materialize(parsed(spark, data_dir), "parsed_pages")
     with_rows = pages.table_rows(p).select("capture_id", "table_idx").distinct()
     return pages.table_titles(p).join(with_rows, ["capture_id", "table_idx"], "left_semi")
 
@@ -342,7 +343,8 @@ RANKING_YEAR = 2026
 
 def _ranking_rows(spark: SparkSession, data_dir: str, year: int = RANKING_YEAR) -> DataFrame:
     """Ranking-table rows of the ranking pages that basketball pages link to."""
-    p = parsed(spark, data_dir, F.col("source") == "bc_basketball")
+    p = materialize(parsed(spark, data_dir, F.col("source") == "bc_basketball"),
+                    "basketball_pages")
     links = discovery.ranking_links(pages.page_links(p))
     ranked = p.join(links.select("url"), "url", "left_semi")
     return records.ranking_tables(pages.table_rows(ranked), links, pages.table_titles(ranked), year)
