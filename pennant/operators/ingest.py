@@ -485,8 +485,13 @@ def bc_payload(spark, fetched: DataFrame, scope: Scope, source: str, year: int)
     def lo(stage: int, *p: Column) -> Column:
         return order(src, stage, F.col("lo.a"), F.col("lo.b"), F.col("lo.c"), *p)
 
+    # the fetch table already holds the newest capture of each URL
+    newest = fetched.filter((F.col("kind") == "html") & (F.col("source") == source))
+    usable = F.coalesce(is_usable(), F.lit(False))
+    newest = newest.select("url", "capture_id", usable.alias("usable"),
+                           F.when(usable, pages.redirect_target(F.col("body"))).alias("target"))
     landing = discovery.resolve_landing(leagues.select(src.alias("source"), "league_id"),
-                                        fetched.filter(F.col("source") == source))
+                                        fetched, latest=newest)
     land = _lookup(fetched, landing.select("league_id", F.col("landing_url").alias("url")))
     if source == "bc_basketball":
         current = F.col("body").contains(str(year)) | F.col("body").contains(str(year - 1))
