@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pennant.functions.columns import slug, stable_key
 from pennant.operators.pages import HOCKEY_HOME, SOURCE_BASES, redirect_target, resolve_url, source_base
 from pennant.operators.records import BC_SOURCES, league_param
+from pennant.session import keep_keys, materialize
 from pennant.sources.captures import is_usable
 from pennant.sources.robots import robots_filter
 
@@ -66,14 +67,16 @@ def latest_by_url(captures: DataFrame, kind: str = "html") -> DataFrame:
 
     The winner of each URL is picked on narrow columns (a partial aggregate,
     reduced map-side even for a URL captured very many times); bodies are
-    then read only for the winners, through a semi join on capture_id, and
-    only their markup is searched for a redirect.
+    then read only for the winners, through a semi join on capture_id with
+    the winning ids broadcast after a check of their count, and only their
+    markup is searched for a redirect.
     """
     c = captures.filter(F.col("kind") == kind)
-    winners = (c.groupBy("url")
-               .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-               .select("capture_id"))
-    latest = c.join(winners, "capture_id", "left_semi")
+    winners = materialize(
+        c.groupBy("url")
+        .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+        .select("capture_id"), "newest_capture_ids")
+    latest = keep_keys(c, winners, "capture_id")
     usable = F.coalesce(is_usable(), F.lit(False))
     return latest.select("url", "capture_id", usable.alias("usable"),
                          F.when(usable, redirect_target(F.col("body"))).alias("target"))

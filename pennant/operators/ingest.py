@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pennant.functions.columns import canonical_json_of_map
 from pennant.operators import discovery, feed, pages, records, textgames
 from pennant.operators.htmlparse import parse_pages
-from pennant.session import materialize
+from pennant.session import keep_keys, materialize
 from pennant.sources.captures import is_usable
 from pennant.sources.robots import robots_filter
 
@@ -144,13 +144,15 @@ def fetch_table(captures: DataFrame, robots: DataFrame) -> DataFrame:
     """Newest capture per (url, kind) with an ``ok`` flag: usable and allowed by robots.
 
     The newest capture is chosen on narrow columns with a partial aggregate,
-    then bodies are fetched with a semi join on capture_id, so large bodies
-    never pass through the aggregation even for a URL captured very often.
+    then bodies are fetched with a semi join on capture_id against the
+    winning ids, broadcast after a check of their count, so bodies pass
+    through neither the aggregation nor a shuffle.
     """
-    winners = (captures.groupBy("url", "kind")
-               .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-               .select("capture_id"))
-    latest = captures.join(winners, "capture_id", "left_semi")
+    winners = materialize(
+        captures.groupBy("url", "kind")
+        .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+        .select("capture_id"), "newest_capture_ids")
+    latest = keep_keys(captures, winners, "capture_id")
     allowed = robots_filter(latest.select("url"), robots).select("url", "allowed")
     return (latest.join(allowed, "url", "left")
             .withColumn("ok", F.coalesce(is_usable(), F.lit(False))

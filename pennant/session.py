@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -68,3 +69,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     # the schema is known, so no footer needs to be read to infer it
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Largest key set broadcast by keep_keys: ids of 8 bytes, about 40 MB.
+BROADCAST_KEY_ROWS = 5_000_000
+
+
+def keep_keys(big: DataFrame, keys: DataFrame, key: str,
+              max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is in ``keys``, without shuffling ``big`` when possible.
+
+    ``keys`` is counted first; up to ``max_rows`` keys it is broadcast, so the
+    large side (such as capture bodies) never moves. Beyond that the semi join
+    is left to the planner, which shuffles both sides.
+    """
+    bounded = keys.select(key)
+    if bounded.count() <= max_rows:
+        bounded = F.broadcast(bounded)
+    return big.join(bounded, key, "left_semi")
