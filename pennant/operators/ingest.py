@@ -161,9 +161,15 @@ def fetch_table(captures: DataFrame, robots: DataFrame) -> DataFrame:
 
 
 def _lookup(fetched: DataFrame, needed: DataFrame, url_col: str = "url") -> DataFrame:
-    """``needed`` rows joined to the fetch of their URL (ok False when never captured)."""
+    """``needed`` rows joined to the fetch of their URL (ok False when never captured).
+
+    The fetch table is first cut to the needed URLs with a semi join whose
+    small side is broadcast after a count check, so pages with bodies are
+    never shuffled; the outer join then runs on that small result.
+    """
     f = fetched.filter(F.col("kind") == "html").select(
         F.col("url").alias("_u"), "capture_id", "fetched_at", "ok", "body")
+    f = keep_keys(f, needed.select(F.col(url_col).alias("_u")).distinct(), "_u")
     return (needed.join(f, needed[url_col] == f["_u"], "left").drop("_u")
             .withColumn("ok", F.coalesce(F.col("ok"), F.lit(False))))
 
@@ -198,6 +204,7 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     found = found.withColumn("feed_url", F.concat(F.lit(pages.FEED_ENDPOINT), F.col("league_id")))
     docs_f = fetched.filter(F.col("kind") == "json").select(
         F.col("url").alias("feed_url"), "capture_id", "fetched_at", "status", "body", "ok")
+    docs_f = keep_keys(docs_f, found.select("feed_url").distinct(), "feed_url")
     joined = materialize(found.join(docs_f, "feed_url", "left").withColumn(
         "ok", F.coalesce(F.col("ok"), F.lit(False))), "feed_documents")
     doc_o = order(src, 0, F.unix_micros(F.col("page_fetched_at")), F.col("page_capture_id"))
@@ -262,7 +269,7 @@ def parsed_needed(fetched: DataFrame, urls: DataFrame) -> DataFrame:
     """Parse the usable fetched HTML pages whose URL is in ``urls`` (column url)."""
     needed = urls.select("url").distinct()
     ok_html = fetched.filter((F.col("kind") == "html") & F.col("ok"))
-    return parse_pages(ok_html.join(needed, "url", "left_semi"))
+    return parse_pages(keep_keys(ok_html, needed, "url"))
 
 
 def standings_records(rows: DataFrame, titles: DataFrame | None, stage: int) -> DataFrame:
