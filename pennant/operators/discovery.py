@@ -158,13 +158,17 @@ def league_endpoint_templates(leagues: DataFrame) -> DataFrame:
 
 
 def landing_bodies(pages: DataFrame) -> DataFrame:
-    """Newest usable landing.cfm capture per BC league, with its body."""
+    """Newest usable landing.cfm capture per BC league, with its body.
+
+    The winner per league is picked on narrow columns; bodies are then kept
+    only for the winners through the checked-broadcast semi join.
+    """
     landing = pages.filter(F.col("source").isin(BC_SOURCES) & F.col("url").contains("landing.cfm"))
     landing = landing.withColumn("league_id", league_param(F.col("url")))
     winners = (landing.groupBy("source", "league_id")
                .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
                .select("capture_id"))
-    return landing.join(winners, "capture_id", "left_semi")
+    return keep_keys(landing, winners, "capture_id")
 
 
 def team_page_links(pages: DataFrame) -> DataFrame:

@@ -283,16 +283,6 @@ def link_teams(links: DataFrame, url_filter: bool = True) -> DataFrame:
         first.alias("name"), F.min(F.struct("fetched_at", "capture_id", "pos")).alias("o"))
 
 
-def landing_pages(pages: DataFrame) -> DataFrame:
-    """Latest usable landing page per BC league, body included."""
-    landing = pages.filter(F.col("source").isin(BC_SOURCES) & F.col("url").contains("landing.cfm"))
-    landing = landing.withColumn("league_id", league_param(F.col("url")))
-    winners = (landing.groupBy("source", "league_id")
-               .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-               .select("capture_id"))
-    return landing.join(winners, "capture_id", "left_semi")
-
-
 def html_leagues(landing_parsed: DataFrame, landing_raw: DataFrame, any_hockey: DataFrame) -> DataFrame:
     """League records of the BC landing pages plus the constant hockey league.
 

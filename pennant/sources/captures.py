@@ -37,11 +37,6 @@ def scan_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def quarantined(captures: DataFrame) -> DataFrame:
-    """Captures that cannot be parsed: error status, missing or empty body."""
-    return scan_captures(captures).filter(~F.col("usable"))
-
-
 def usable_pages(captures: DataFrame, kind: str = "html") -> DataFrame:
     """Usable captures of one kind, body included."""
     return captures.filter((F.col("kind") == kind) & is_usable())
@@ -61,20 +56,6 @@ def latest_captures(captures: DataFrame) -> DataFrame:
                     "c.capture_id", "c.status", "c.fetched_at", "c.source"))
 
 
-def latest_bodies(captures: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Newest capture per (url, kind) with its body, optionally pre-filtered.
-
-    Two-step: pick the winning capture_id with a partial aggregate on narrow
-    columns, then fetch bodies with a semi join on capture_id, so large bodies
-    never travel through the aggregation.
-    """
-    base = captures if condition is None else captures.filter(condition)
-    winners = (base.groupBy("url", "kind")
-               .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-               .select("capture_id"))
-    return base.join(winners, "capture_id", "left_semi")
-
-
 def expire_captures(captures: DataFrame, as_of: dt.datetime, days: int = 30) -> tuple[DataFrame, DataFrame]:
     """Split the archive at ``as_of - days``: (retained captures, counts per kind).
 
