@@ -67,3 +67,19 @@ def test_disabled_sources_are_left_out_of_a_run_over_all(spark, sf0001):
     # a run over one source ignores the switch
     one = ingest.run_payload(spark, caps, robots, ingest.Scope("rseq"), 2026, enabled=off)
     assert {r["source"] for r in one.leagues.select("source").distinct().collect()} == {"rseq"}
+
+
+def test_run_labels():
+    assert ingest.Scope().label == "all"
+    assert ingest.Scope("hmhshl").label == "hmhshl"
+    assert ingest.Scope("bc_football", "100000").label == "bc_football:100000"
+    with pytest.raises(ValueError):
+        ingest.Scope(None, "100000")
+
+
+def test_hockey_run_for_another_league_warns_and_adds_nothing(spark, sf0001):
+    caps, robots, _ = _inputs(spark, sf0001)
+    payload = ingest.run_payload(spark, caps, robots, ingest.Scope("hmhshl", "other-league"), 2026)
+    issues = payload.issues.collect()
+    assert [(r["severity"], r["source_league_id"]) for r in issues] == [("warning", "other-league")]
+    assert payload.standings.count() == 0 and payload.leagues.count() == 0
