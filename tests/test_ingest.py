@@ -83,3 +83,23 @@ def test_hockey_run_for_another_league_warns_and_adds_nothing(spark, sf0001):
     issues = payload.issues.collect()
     assert [(r["severity"], r["source_league_id"]) for r in issues] == [("warning", "other-league")]
     assert payload.standings.count() == 0 and payload.leagues.count() == 0
+
+
+def test_failed_league_run_publishes_only_its_error(spark, sf0001):
+    caps, robots, dims = _inputs(spark, sf0001)
+    store = tempfile.mkdtemp(prefix="failed-store-")
+    # a league id no page of the archive belongs to, so its entry page cannot be fetched
+    out = ingest_jobs.run(spark, caps, robots, dims, store, ingest.Scope("bc_football", "999999"),
+                          run_id="run-f", now=NOW)
+    assert [r["status"] for r in out.collect()] == ["failed"]
+    ledger = runs.run_ledger(read_table(spark, store, "run_events")).collect()
+    assert [(r["run_id"], r["label"], r["status"]) for r in ledger] == [
+        ("run-f", "bc_football:999999", "failed")]
+    issues = read_table(spark, store, "issue_log").collect()
+    assert [(r["severity"], r["source_league_id"]) for r in issues] == [("error", "999999")]
+    assert read_table(spark, store, "standing_snaps").count() == 0
+    views.register_views(spark, store)
+    assert spark.table("current_standings").count() == 0
+    with pytest.raises(ingest_jobs.RunFailed):
+        ingest_jobs.run(spark, caps, robots, dims, store, ingest.Scope("bc_football", "999999"),
+                        run_id="run-g", now=NOW, raise_on_failure=True)
