@@ -126,7 +126,7 @@ class Words:
         """
         n = len(self)
         total = self.hashes.copy()
-        for k in range(1, size):
+        for k in range(1, min(size, n)):
             same = self.texts[k:] == self.texts[:n - k]
             total[:n - k] = total[:n - k] * _C + np.where(same, self.hashes[k:], np.uint64(0))
         place = self.places()
