@@ -126,9 +126,11 @@ class Words:
         """
         n = len(self)
         total = self.hashes.copy()
-        for k in range(1, min(size, n)):
-            same = self.texts[k:] == self.texts[:n - k]
-            total[:n - k] = total[:n - k] * _C + np.where(same, self.hashes[k:], np.uint64(0))
+        for k in range(1, size):
+            total *= _C
+            if k < n:
+                same = self.texts[k:] == self.texts[:n - k]
+                total[:n - k] += np.where(same, self.hashes[k:], np.uint64(0))
         place = self.places()
         keep = np.flatnonzero((place == 0) | (place + size <= self.counts[self.texts]))
         return mix(total[keep]), keep
