@@ -28,7 +28,7 @@ from pennant.session import materialize
 
 WORDS = 50          # least length of a passage
 SHINGLE = 5
-HASHES, ENOUGH = 3, 1   # at the least similarity, 99 % of the passages share a window in one
+HASHES, ENOUGH = 3, 2
 DRIFT = 64          # places by which edits may shift matching windows against each other
 MISS = 4            # a differing word weighs as much as this many equal ones
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * _C)
@@ -104,7 +104,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                      part.column("id").take(pa.array(owners[found])), pa.array(places[found].astype(np.int32)),
                      pa.array(np.full(len(found), number, np.int8))], names=["shingle", "id", "at", "hash"])
 
-    every = materialize(known.mapInArrow(windows, f"shingle long, id {kind}, at int, hash byte"), "windows")
+    # finding the windows again for the join costs less than keeping them all on disk
+    every = known.mapInArrow(windows, f"shingle long, id {kind}, at int, hash byte")
     firsts = every.groupBy("shingle").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")) \
         .where("first.id < last").select("shingle", "first")
     met = every.join(firsts, "shingle").where(F.col("id") != F.col("first.id"))
