@@ -36,34 +36,18 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WHITESPACE_RUN, " "))
 
 
-def clean_sql(expr: str) -> str:
-    """SQL text of :func:`clean_text`, for use inside higher-order lambdas."""
-    return f"trim(regexp_replace(coalesce({expr}, ''), '{WHITESPACE_RUN}', ' '))"
-
-
 def to_long(c: Column | str) -> Column:
     """First signed integer after removing commas; NULL if none or too large."""
     digits = F.regexp_extract(F.replace(_col(c), F.lit(","), F.lit("")), r"-?[0-9]+", 0)
     return digits.try_cast("bigint")
 
 
-def long_sql(expr: str) -> str:
-    """SQL text of :func:`to_long`."""
-    return f"try_cast(regexp_extract(replace({expr}, ',', ''), '-?[0-9]+', 0) as bigint)"
-
-
 def to_double(c: Column | str) -> Column:
     """First signed decimal number after removing commas ('.915' reads 915)."""
     text = F.regexp_extract(F.replace(_col(c), F.lit(","), F.lit("")), r"-?[0-9]+(\.[0-9]+)?", 0)
     return text.try_cast("double")
 
 
-def double_sql(expr: str) -> str:
-    """SQL text of :func:`to_double`."""
-    return (f"try_cast(regexp_extract(replace({expr}, ',', ''), "
-            f"'-?[0-9]+(\\\\.[0-9]+)?', 0) as double)")
-
-
 def slug(c: Column | str) -> Column:
     """Lower-case, runs outside a-z0-9 to '-', trimmed; empty gives 'unknown'."""
     s = F.regexp_replace(F.lower(_col(c)), r"[^a-z0-9]+", "-")

@@ -19,6 +19,7 @@ Spark.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -87,6 +88,7 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
         self.elements: list[_Node] = []
         self.strings: list[str] = []
+        self.joins = False
 
     def _pop_to(self, idx: int) -> None:
         del self.stack[idx:]
@@ -102,6 +104,10 @@ class _TreeBuilder(HTMLParser):
         return -1
 
     def handle_starttag(self, tag, attrs):
+        if tag == "table":      # a table that is open outside any cell ends here
+            i = self._open_index({"table"}, CELL_TAGS | {"caption"})
+            if i > 0:
+                self._pop_to(i)
         if tag in CELL_TAGS:
             i = self._open_index(CELL_TAGS, {"table", "tr"})
             if i > 0:
@@ -134,7 +140,12 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
-        stop = {"table"} if tag in CELL_TAGS | {"tr"} | SECTION_TAGS else set()
+        if tag == "table":
+            stop = set()
+        elif tag in CELL_TAGS | {"tr"} | SECTION_TAGS:
+            stop = {"table"}
+        else:                   # a stray end tag closes nothing outside its cell
+            stop = CELL_TAGS | {"table"}
         i = self._open_index({tag}, stop)
         if i > 0:
             self._pop_to(i)
@@ -143,8 +154,16 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1]
         if parent.tag in HIDDEN_TEXT:
             return
-        parent.children.append(data)
-        self.strings.append(data)
+        if self.joins and parent.children and isinstance(parent.children[-1], str):
+            parent.children[-1] += data     # a text with a plain "<" arrives in pieces
+            self.strings[-1] += data
+        else:
+            parent.children.append(data)
+            self.strings.append(data)
+        self.joins = True
+
+    def handle_comment(self, data):
+        self.joins = False
 
 
 def _strings(node: _Node) -> Iterator[str]:
@@ -176,10 +195,21 @@ def _descendants(node: _Node, names: set[str]) -> Iterator[_Node]:
             todo.append(iter(child.children))
 
 
+def without_open_end(body: str) -> str:
+    """The page without a tag or comment that its end cuts off."""
+    start = body.rfind("<!--")
+    if start >= 0 and "-->" not in body[start:] and "</script" not in body[start:].lower():
+        body = body[:start]
+    start = body.rfind("<")
+    if start >= 0 and ">" not in body[start:] and re.match(r"<(/?$|[/!?a-zA-Z])", body[start:]):
+        body = body[:start]
+    return body
+
+
 def parse_page(body: str) -> dict:
     """Parse one page into the PARSED_SCHEMA fields other than capture_id."""
     builder = _TreeBuilder()
-    builder.feed(body)
+    builder.feed(without_open_end(body))
     builder.close()
     elements = builder.elements
     title = next((_text(e) for e in elements if e.tag == "title"), None)

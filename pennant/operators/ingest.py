@@ -138,6 +138,9 @@ def union_all(spark, frames: list[DataFrame], cols: list[str]) -> DataFrame:
     return out
 
 
+SKIPPED_MESSAGE = "Skipped league outside current season"
+
+
 # --- the fetch view of the archive --------------------------------------------------
 
 def fetch_table(captures: DataFrame, robots: DataFrame) -> DataFrame:
@@ -191,7 +194,7 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
         issue(failed_pages, src, F.lit(None), "error", "League page could not be fetched",
               F.col("url"), page_o),
         issue(ids.filter(F.col("league_id").isNull()), src, F.lit(None), "warning",
-              "Could not locate embedded LeagueId; page may not expose stats feed",
+              "The page embeds no league id",
               F.col("url"), page_o),
     ]
     found = ids.filter(F.col("league_id").isNotNull()).select(
@@ -222,6 +225,8 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     docs = docs.withColumn("doc_o", F.struct(F.unix_micros("page_fetched_at").alias("a"),
                                              F.col("page_capture_id").alias("b"),
                                              F.col("capture_id").alias("c")))
+    # a document that several pages embed counts once for each of them
+    docs = docs.withColumn("capture_id", F.xxhash64("capture_id", "page_capture_id"))
 
     def o_of(df: DataFrame, stage: int, pos: str | None) -> Column:
         parts = [F.col("doc_o.a"), F.col("doc_o.b"), F.col("doc_o.c")]
@@ -256,7 +261,22 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
                       order(src, 4, F.col("doc_o.a"), F.col("doc_o.b"), F.col("doc_o.c"),
                             F.xxhash64("stat_group"), F.col("pos")).alias("o"))
     return Payload(leagues, teams, standings, games, stats,
-                   union_all(spark, issues, ISSUE_COLS), _no_fatal(spark))
+                   union_all(spark, issues, ISSUE_COLS),
+                   _feed_fatal(spark, scope, league_pages, joined))
+
+
+def _feed_fatal(spark, scope: Scope, league_pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """A run for one feed league fails when its page or document can't be had."""
+    if scope.league_id is None:
+        return _no_fatal(spark)
+    failed = documents.filter(~F.col("ok")).select(
+        F.lit("rseq"), F.lit("Feed document could not be fetched"), "feed_url")
+    if scope.league_id.startswith("http"):
+        wanted = spark.createDataFrame([(scope.league_id,)], "url string")
+        failed = failed.union(
+            wanted.join(league_pages.filter(F.col("ok")), "url", "left_anti").select(
+                F.lit("rseq"), F.lit("League page could not be fetched"), "url"))
+    return failed.toDF("source", "message", "raw_pointer")
 
 
 def _no_fatal(spark) -> DataFrame:
@@ -385,7 +405,7 @@ def hockey_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     no_links = home.withColumn("k", F.lit(1)).join(
         links.select(F.lit(1).alias("k")).distinct(), "k", "left_anti")
     issues.append(issue(no_links, src, league, "warning",
-                        "No team links found on hockey site home page",
+                        "The home page links to no team page",
                         F.col("url"), order(src, 1)))
     issues.append(issue(team_pages.filter(~F.col("ok")), src, league, "warning",
                         F.concat(F.lit("Failed to parse team page "), F.col("url")), F.col("url"),
@@ -525,10 +545,10 @@ def bc_payload(spark, fetched: DataFrame, scope: Scope, source: str, year: int)
 
     if source == "bc_basketball":
         issues.append(issue(plan.filter(F.col("kind") == "stale"), src, F.col("league_id"), "info",
-                            "League skipped because it does not appear to be current season",
+                            SKIPPED_MESSAGE,
                             F.col("url"), lo(1)))
     failed = plan.filter(F.col("bad_url").isNotNull() & (F.col("kind") == "landing"))
-    failed_msg = F.concat(F.lit("League sync failed: page could not be fetched "),
+    failed_msg = F.concat(F.lit("A page of the league could not be fetched: "),
                           F.col("bad_url"))
     issues.append(issue(failed, src, F.col("league_id"), "error", failed_msg,
                         F.col("league_id"), lo(1)))

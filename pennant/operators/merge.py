@@ -27,10 +27,12 @@ def ascii_lower(c: Column) -> Column:
 
 
 def type1_merge(dim: DataFrame, batch: DataFrame, key: list[str], values: list[str],
-                order: list[str], now: dt.datetime, new_id: Column) -> DataFrame:
+                order: list[str], now: dt.datetime, new_id: Column,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Merge ``batch`` into ``dim`` on ``key``; the last batch record per key wins.
 
-    ``values`` are replaced (NULLs included) for keys in the batch;
+    ``values`` are replaced (NULLs included, but for those in ``keep``, where
+    the stored value outlives a NULL) for keys in the batch;
     ``updated_at`` becomes ``now``. Stored rows keep id and created_at; new
     keys get ``new_id`` (an expression over the key columns) and ``now``.
     Columns of ``dim`` outside key and values pass through for stored keys.
@@ -45,7 +47,8 @@ def type1_merge(dim: DataFrame, batch: DataFrame, key: list[str], values: list[s
     return merged.select(
         F.coalesce(F.col("d.id"), new_id).alias("id"),
         *key,
-        *[F.when(in_batch, F.col(f"_b.{v}")).otherwise(F.col(f"d.{v}")).alias(v) for v in values],
+        *[F.when(in_batch & (F.lit(v not in keep) | F.col(f"_b.{v}").isNotNull()), F.col(f"_b.{v}"))
+          .otherwise(F.col(f"d.{v}")).alias(v) for v in values],
         *[F.col(f"d.{c}").alias(c) for c in kept],
         F.coalesce(F.col("d.created_at"), stamp).alias("created_at"),
         F.when(in_batch, stamp).otherwise(F.col("d.updated_at")).alias("updated_at"))
@@ -67,7 +70,8 @@ def upsert_leagues(dim: DataFrame, batch: DataFrame, now: dt.datetime,
         b = b.withColumn("metadata_json", F.lit(None).cast("string"))
     out = type1_merge(dim, b, ["source", "source_league_id"], LEAGUE_VALUES,
                       order or ["fetched_at", "capture_id"], now,
-                      league_key(F.col("source"), F.col("source_league_id")))
+                      league_key(F.col("source"), F.col("source_league_id")),
+                      keep=("metadata_json",))
     return out.select("id", "source", "source_league_id", "sport", "province", "season_label",
                       "display_name", "metadata_json", "created_at", "updated_at")
 
@@ -101,7 +105,8 @@ def upsert_players(dim: DataFrame, batch: DataFrame, now: dt.datetime,
     """``batch``: source, source_player_key, source_player_id, name, team_id, order columns."""
     new_id = stable_key(F.lit("player"), F.col("source"), F.col("source_player_key"))
     out = type1_merge(dim, batch, ["source", "source_player_key"],
-                      ["source_player_id", "name", "team_id"], order, now, new_id)
+                      ["source_player_id", "name", "team_id"], order, now, new_id,
+                      keep=("team_id",))
     return out.select("id", "source", "source_player_key", "source_player_id", "name",
                       "team_id", "created_at", "updated_at")
 

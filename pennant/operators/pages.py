@@ -24,11 +24,6 @@ HOCKEY_HOME = "https://www.rinkhs-ns.test/"
 FEED_ENDPOINT = "https://api.ligue-stats-qc.test/api/LeagueApi/GetLeagueDiffusion/?leagueId="
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Parse pages; capture_id, url, source and fetched_at pass through."""
-    return parse_pages(pages)
-
-
 def table_rows(parsed: DataFrame) -> DataFrame:
     """Data rows of every table, keyed by cleaned headers.
 
