@@ -63,7 +63,7 @@ def test_one_successful_run_fills_each_view(spark):
     folder = _one_run_store(spark)
     assert _view_counts(spark, folder) == [1, 1, 1]
     row = spark.table("current_standings").collect()[0]
-    assert (row["team_name"], row["league_name"], row["sport"]) == ("Test Team", "Test League",
+    assert (row["team_name"], row["league_name"], row["sport"]) == ("Herons", "Lake Cup",
                                                                     "basketball")
 
 
