@@ -31,6 +31,9 @@ FEED_PROVINCE = "QC"
 GAME_LISTS = ["PreSeasonGames", "RegularSeasonGames", "PostSeasonGames", "ChampionshipGames",
               "ConferenceChampionshipGames", "AllStarGames"]
 
+# Fields of the document itself that are read with their JSON type.
+TYPED_FIELDS = ["LeagueName", "SportName", "SchoolYearYears"]
+
 # Keys of a player statistics row that identify the player or team; never metrics.
 STAT_IDENTITY_KEYS = ["LeagueId", "TeamId", "TeamName", "TeamCode", "AthleteId",
                       "AthleteLastName", "AthleteFirstName", "FullName", "LastName", "FirstName"]
@@ -47,15 +50,25 @@ def feed_documents(captures: DataFrame) -> DataFrame:
     """Usable JSON captures whose body is a JSON object.
 
     Output: capture_id, url, source, fetched_at, league_id, doc (ordered map of
-    top-level keys to JSON text), typed (the same document as a Variant).
+    top-level keys to JSON text), typed (its league fields as a Variant).
     """
     docs = captures.filter((F.col("kind") == "json") & (F.col("status") == 200)
                            & F.col("body").isNotNull() & (F.length("body") > 0))
-    doc = F.from_json("body", "map<string,string>")
     return (docs.select("capture_id", "url", "source", "fetched_at",
                         feed_league_param(F.col("url")).alias("league_id"),
-                        doc.alias("doc"), F.try_parse_json("body").alias("typed"))
-            .filter(F.col("doc").isNotNull() & F.col("typed").isNotNull()))
+                        *document_columns("body"))
+            .filter(F.col("doc").isNotNull()))
+
+
+def document_columns(body: str) -> tuple[Column, Column]:
+    """``doc`` and ``typed`` of a document's text; ``doc`` is NULL unless it is a JSON object.
+
+    A Variant holds 128 MiB at most, so only the named fields become one and
+    documents of any length keep their records.
+    """
+    fields = F.from_json(body, ", ".join(f"{name} variant" for name in TYPED_FIELDS))
+    return (F.from_json(body, "map<string,string>").alias("doc"),
+            F.to_variant_object(fields).alias("typed"))
 
 
 # --- JSON value helpers ------------------------------------------------------------

@@ -216,10 +216,9 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     good = joined.filter(F.col("ok")).select(
         "capture_id", F.col("feed_url").alias("url"), F.lit("rseq").alias("source"),
         "fetched_at", "league_id", "hint_url", "page_fetched_at", "page_capture_id",
-        F.from_json("body", "map<string,string>").alias("doc"),
-        F.try_parse_json("body").alias("typed"))
-    docs = good.filter(F.col("doc").isNotNull() & F.col("typed").isNotNull())
-    issues.append(issue(good.filter(F.col("doc").isNull() | F.col("typed").isNull()), src,
+        *feed.document_columns("body"))
+    docs = good.filter(F.col("doc").isNotNull())
+    issues.append(issue(good.filter(F.col("doc").isNull()), src,
                         F.col("league_id"), "error", "Feed document is not a JSON object",
                         F.col("url"), doc_o))
     docs = docs.withColumn("doc_o", F.struct(F.unix_micros("page_fetched_at").alias("a"),

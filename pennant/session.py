@@ -71,19 +71,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Largest key set broadcast by keep_keys: ids of 8 bytes, about 40 MB.
-BROADCAST_KEY_ROWS = 5_000_000
+# Most bytes that keep_keys broadcasts, with KEY_OVERHEAD for each key's place in the hash table.
+BROADCAST_KEY_BYTES = 128 << 20
+KEY_OVERHEAD = 32
 
 
 def keep_keys(big: DataFrame, keys: DataFrame, key: str,
-              max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+              max_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
     """Rows of ``big`` whose ``key`` is in ``keys``, without shuffling ``big`` when possible.
 
-    ``keys`` is counted first; up to ``max_rows`` keys it is broadcast, so the
-    large side (such as capture bodies) never moves. Beyond that the semi join
-    is left to the planner, which shuffles both sides.
+    The size of ``keys`` is added up first; up to ``max_bytes`` it is broadcast,
+    so the large side (such as capture bodies) never moves. Beyond that the semi
+    join is left to the planner, which shuffles both sides.
     """
     bounded = keys.select(key)
-    if bounded.count() <= max_rows:
+    length = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0))
+    if (bounded.agg(F.sum(length + KEY_OVERHEAD)).first()[0] or 0) <= max_bytes:
         bounded = F.broadcast(bounded)
     return big.join(bounded, key, "left_semi")

@@ -20,6 +20,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
                .getOrCreate())

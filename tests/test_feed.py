@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from pennant.operators import feed
 from tests.conftest import captures_frame
 
@@ -50,6 +52,17 @@ def test_documents_keep_only_objects(spark):
     assert [r["capture_id"] for r in docs.collect()] == [1]
 
 
+def test_document_longer_than_a_variant_keeps_its_league_and_team(spark):
+    filler = F.repeat(F.concat(F.lit('"'), F.repeat(F.lit("x"), 1 << 20), F.lit('",')), 130)
+    body = F.concat(F.lit('{"LeagueName":"Long","Filler":['), filler,
+                    F.lit('0],"Teams":[{"TeamId":1,"TeamName":"Owls"}]}'))
+    docs = feed.feed_documents(captures_frame(
+        spark, [(1, URL, "json", "rseq", 200, T0, "")]).withColumn("body", body))
+    hints = spark.createDataFrame([], "league_id string, url string")
+    assert [r["display_name"] for r in feed.feed_leagues(docs, hints).collect()] == ["Long"]
+    assert [r["name"] for r in feed.feed_teams(docs).collect()] == ["Owls"]
+
+
 def test_leagues_teams_and_truthiness(spark):
     docs = _docs(spark, [json.dumps(DOC)])
     hints = spark.createDataFrame([], "league_id string, url string")
