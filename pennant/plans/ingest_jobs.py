@@ -194,8 +194,22 @@ def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
     return ingest.Payload(fatal=payload.fatal, **written)
 
 
+def _close_failed(reasons: DataFrame, scope: ingest.Scope, store_dir: str, run_id: str,
+                  now: dt.datetime) -> str:
+    """Store an error issue for each reason and a failed finish event; returns the first message."""
+    issues = reasons.select(
+        "source", F.lit(scope.league_id).cast("string").alias("source_league_id"),
+        F.lit("error").alias("severity"), "message", "raw_pointer",
+        F.struct("source", "message", "raw_pointer").alias("o"))
+    write_run_tables({"issue_log": stamp_issues(issues, run_id, now)}, store_dir)
+    message = reasons.agg(F.min_by("message", F.struct("source", "message"))).first()[0]
+    _append_event(_event(reasons.sparkSession, run_id, scope.label, "finish", "failed", now,
+                         json.dumps({"error": message}, ensure_ascii=False)), store_dir)
+    return message
+
+
 def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
-        dims: dict[str, DataFrame], store_dir: str, scope: ingest.Scope,
+        dims:dict[str, DataFrame], store_dir: str, scope: ingest.Scope,
         run_id: str | None = None, now: dt.datetime | None = None, year: int = SEASON_YEAR,
         raise_on_failure: bool = False, enabled: dict[str, bool] | None = None) -> DataFrame:
     """One ingest run; returns its summary: records per source and kind, and the status.
@@ -209,30 +223,27 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
     now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _append_event(_event(spark, run_id, scope.label, "start", "running", now, None), store_dir)
 
-    payload = run_records(captures, robots, scope, year, enabled)
-    # the fatal check reads at most one row
-    fatal = payload.fatal.limit(1).collect()
-    if fatal:
-        reason = fatal[0]
-        err = spark.createDataFrame(
-            [(run_id, scope.source or "all", scope.league_id, "error", reason["message"],
-              reason["raw_pointer"], now)],
-            "run_id string, source string, source_league_id string, severity string, "
-            "message string, raw_pointer string, created_at timestamp")
-        err = err.select(stable_key(F.lit(run_id), F.lit("issues"), F.lit("0")).alias("id"),
-                         F.lit(0).cast("bigint").alias("ord"), "*")
-        _write_run_partition(err.select(*SCHEMAS["issue_log"].fieldNames()), store_dir,
-                             "issue_log")
-        summary = json.dumps({"error": reason["message"]}, ensure_ascii=False)
-        _append_event(_event(spark, run_id, scope.label, "finish", "failed", now, summary),
-                      store_dir)
+    try:
+        payload = run_records(captures, robots, scope, year, enabled)
+        fatal = materialize(payload.fatal.distinct(), "fatal")
+        failed = not fatal.isEmpty()
+        if not failed:
+            persist(spark, payload, dims, store_dir, run_id, now)
+            # one row per source: small and bounded by the number of sources
+            counts = [r.asDict() for r in _counts(payload).collect()]
+    except Exception as error:
+        # a run that breaks must not stay in the ledger as running
+        reason = spark.createDataFrame(
+            [(scope.source or "all", f"{type(error).__name__}: {error}".splitlines()[0], None)],
+            "source string, message string, raw_pointer string")
+        _close_failed(reason, scope, store_dir, run_id, now)
+        raise
+    if failed:
+        message = _close_failed(fatal, scope, store_dir, run_id, now)
         if raise_on_failure:
-            raise RunFailed(reason["message"])
+            raise RunFailed(message)
         return _summary_frame(spark, run_id, scope.label, "failed", [])
 
-    persist(spark, payload, dims, store_dir, run_id, now)
-    # one row per source: small and bounded by the number of sources
-    counts = [r.asDict() for r in _counts(payload).collect()]
     totals = {k: sum(int(r[k]) for r in counts) for k in KINDS}
     _append_event(_event(spark, run_id, scope.label, "finish", "success", now,
                          json.dumps(totals, ensure_ascii=False)), store_dir)

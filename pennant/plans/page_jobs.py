@@ -202,10 +202,10 @@ def current_season_filter(spark: SparkSession, data_dir: str, year: int = 2026)
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed BC leagues; an error issue per failed league is written alongside.
+    """Failed BC leagues, with an error issue for each written alongside.
 
-    An ingest run drops the records of these leagues (see
-    :mod:`pennant.operators.ingest`); this job reports the decision itself.
+    The records of all other leagues are written too, so that what follows
+    reads nothing of a league that failed.
     """
     caps = _captures(spark, data_dir)
     leagues = materialize(discover_leagues(spark, data_dir), "leagues")
@@ -221,9 +221,24 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.format_string("League dropped: %d needed pages failed", "failed_pages").alias("message"),
         F.col("league_id").alias("raw_pointer"))
     issues.write.mode("overwrite").parquet(new_output_dir(spark, "quarantine_issues"))
+    for name, found in surviving_records(spark, data_dir, out).items():
+        found.write.mode("overwrite").parquet(new_output_dir(spark, f"quarantine_{name}"))
     return out
 
 
+def surviving_records(spark: SparkSession, data_dir: str, leagues: DataFrame) -> dict[str, DataFrame]:
+    """Standings, player statistics and games of the BC sites without those of failed leagues.
+
+    ``leagues`` has source, league_id and ``failed``. Pages are parsed once for all three.
+    """
+    found = materialize(rows(spark, data_dir, F.col("source").isin(records.BC_SOURCES)), "bc_rows")
+    failed = leagues.filter("failed").select("source", "league_id")
+    kinds = {"standings": records.html_standings(found).select(*STANDING_OUT),
+             "player_stats": records.html_player_stats(found).select(*STAT_OUT),
+             "games": records.html_games(found).select(*GAME_OUT, "league_id")}
+    return {name: df.join(failed, ["source", "league_id"], "left_anti") for name, df in kinds.items()}
+
+
 def league_endpoints_for(spark: SparkSession, data_dir: str, leagues: DataFrame) -> DataFrame:
     """Endpoints of the given leagues: from their landing page, else templated."""
     found = league_endpoints(spark, data_dir)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from pennant.operators import ingest, runs, views
-from pennant.plans import ingest_jobs
+from pennant.plans import ingest_jobs, page_jobs
 from pennant.sources.tables import read_table
 
 NOW = dt.datetime(2026, 12, 20, 6, 0, 0)
@@ -103,3 +103,31 @@ def test_failed_league_run_publishes_only_its_error(spark, sf0001):
     with pytest.raises(ingest_jobs.RunFailed):
         ingest_jobs.run(spark, caps, robots, dims, store, ingest.Scope("bc_football", "999999"),
                         run_id="run-g", now=NOW, raise_on_failure=True)
+
+
+def test_run_that_breaks_is_closed_as_failed(spark, sf0001, monkeypatch):
+    caps, robots, dims = _inputs(spark, sf0001)
+    store = tempfile.mkdtemp(prefix="broken-store-")
+
+    def no_space(*args):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(ingest_jobs, "persist", no_space)
+    with pytest.raises(OSError):
+        ingest_jobs.run(spark, caps, robots, dims, store, ingest.Scope("rseq"), run_id="run-b", now=NOW)
+    ledger = runs.run_ledger(read_table(spark, store, "run_events")).collect()
+    assert [(r["run_id"], r["status"]) for r in ledger] == [("run-b", "failed")]
+    issues = read_table(spark, store, "issue_log").collect()
+    assert [(r["source"], r["severity"], r["message"]) for r in issues] == [
+        ("rseq", "error", "OSError: no space left")]
+
+
+def test_records_of_failed_leagues_are_dropped(spark, sf001):
+    standings = page_jobs.html_standings(spark, sf001)
+    bad = standings.filter("source = 'bc_football'").agg({"league_id": "min"}).first()[0]
+    leagues = spark.createDataFrame([("bc_football", bad, True), ("bc_basketball", bad, False)],
+                                    "source string, league_id string, failed boolean")
+    kept = page_jobs.surviving_records(spark, sf001, leagues)
+    left = standings.filter(f"source <> 'hmhshl' and not (source = 'bc_football' and league_id = '{bad}')")
+    assert 0 < kept["standings"].count() == left.count()
+    assert all(df.filter(f"source = 'bc_football' and league_id = '{bad}'").isEmpty() for df in kept.values())
