@@ -9,9 +9,11 @@ three values bring likely pairs together, and these are verified by their exact
 weighted similarity.
 
 Exact copies are merged first. In a bucket, documents are compared with one
-leader and not with each other, so that a group of thousands costs thousands of
-comparisons and not millions. Documents that are still apart then meet in
-finer buckets, of two bands, under other leaders.
+leader, then with several others, and last with all that are still in another
+class. A group of thousands is thus one class after thousands of comparisons and
+not millions, and yet no pair that could join two classes is left out. That last
+comparison takes a large bucket in blocks, so that a task holds two blocks at most
+and gives out nothing but links.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.graph import connected_components, settle
@@ -33,7 +35,9 @@ SIMILARITY = 0.8
 SHINGLE = 5
 BANDS, ROWS = 8, 3      # finds 99.7 % of the pairs at the threshold, more above it
 WORD_BUCKETS = 1 << 20  # counters of document frequencies; rare words share them
-ROUNDS = (1, 2, 2)      # bands that make up a bucket's key, round by round
+AGREEING = 12           # of the BANDS * ROWS draws; 1 in 4,600 pairs at the threshold has fewer
+LEADERS = (1, 16)       # about as many lead each bucket, round by round
+BLOCK = 256             # documents of a bucket that are compared at a time with as many others
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:
@@ -101,8 +105,8 @@ def weighted_shingles(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.nda
             (key[first] >> np.uint64(44)).astype(np.int64))
 
 
-def draw(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
-    """Band keys (texts x BANDS) from the smallest values drawn for each text."""
+def draw(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys (texts x BANDS) from the smallest values drawn for each text, and a byte of each value."""
     values = np.zeros((n, BANDS * ROWS), np.uint32)
     if len(shingles):
         first = np.flatnonzero(np.diff(owners, prepend=-1))
@@ -121,7 +125,19 @@ def draw(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, n: int)
     keys = np.zeros((n, BANDS), np.uint64)
     for row in range(ROWS):
         keys = mix(keys * _C + values[:, row::ROWS].astype(np.uint64) + np.uint64(1))
-    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    marks = (mix(values.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64), marks.view(np.int64)
+
+
+def differing(x: Column, y: Column) -> Column:
+    """In how many draws two texts differ, from the bytes that ``draw`` packs into longs."""
+    total = F.lit(0)
+    for k in range(BANDS * ROWS // 8):
+        bits = x[k].bitwiseXOR(y[k])
+        for shift in (4, 2, 1):     # the lowest bit of a byte becomes 1 if any of them is
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -150,6 +166,56 @@ def verified(pairs: DataFrame, features: DataFrame, least: float = SIMILARITY) -
     return both.select("a", "b", "xs", "xw", "ys", "yw").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _links(cell: pa.Table) -> pa.Table:
+    """The links (a, b) between documents of one or two blocks of a bucket."""
+    n = cell.num_rows
+    part, block = (cell[c].to_numpy() for c in ("part", "block"))
+    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(n, BANDS)
+    marks = cell["marks"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(n, BANDS * ROWS)
+    sets = [(x.values.to_numpy(), w.values.to_numpy()) for x, w in zip(cell["shingles"], cell["weights"], strict=True)]
+    total = np.array([w.sum(dtype=np.float64) for _, w in sets])
+    bucket, within = cell["bucket"][0].as_py(), cell["within"][0].as_py()
+    pairs: list[tuple[int, int]] = []
+    for x in range(n - 1):
+        rest = slice(x + 1, n)
+        able = (part[rest] != part[x]) & (within | (block[rest] != block[x]))
+        able &= np.minimum(total[rest], total[x]) >= SIMILARITY * 0.999 * np.maximum(total[rest], total[x])
+        able &= (marks[rest] == marks[x]).sum(axis=1) >= AGREEING
+        # a pair that shares several buckets is compared in the first
+        able &= bands[x][(bands[rest] == bands[x]).argmax(axis=1)] == bucket
+        pairs += [(x, y) for y in np.flatnonzero(able) + x + 1 if similarity(sets[x], sets[y]) >= SIMILARITY]
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"a": cell["id"].take(pa.array(a)), "b": cell["id"].take(pa.array(b))})
+
+
+def links_between(members: DataFrame, features: DataFrame) -> DataFrame:
+    """All links (a, b) between the members of each bucket that are in different classes.
+
+    ``members`` has a row for each document and bucket, with the bucket's ``size``.
+    """
+    kind, blocks = members.schema["id"].dataType.simpleString(), F.ceil(F.col("size") / BLOCK)
+    cells = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
+        .select("id", "part", "bands", "marks", "bucket", "block", (F.col("block") == F.col("other")).alias("within"),
+                F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            starts = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1))
+            for start, end in zip(starts, np.append(starts[1:], len(cell)), strict=True):
+                if held and held[0].column("cell")[0].as_py() != cell[start]:
+                    yield from _links(pa.Table.from_batches(held)).to_batches()
+                    held = []
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield from _links(pa.Table.from_batches(held)).to_batches()
+
+    return cells.join(features, "id").repartition("cell").sortWithinPartitions("cell") \
+        .mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among its near duplicates.
 
@@ -165,23 +231,26 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in parts(batches):
             shingles, weights, owners = weighted_shingles(texts, idf.value)
-            keys = draw(shingles, weights, owners, len(texts))
+            keys, marks = draw(shingles, weights, owners, len(texts))
             full = np.bincount(owners, minlength=len(texts)) > 0
             ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
             data = texts.data.tobytes()
             copies = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(texts.bounds, texts.bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(copies, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel()))],
-                names=["id", "copy", "bands"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel())),
+                 pa.array(list(marks), pa.list_(pa.int64()))],
+                names=["id", "copy", "bands", "marks"])
 
-    signed = settle(known.mapInArrow(sign, f"id {kind}, copy binary, bands array<long>"))
-    texts = signed.groupBy("copy").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
+    signed = settle(known.mapInArrow(sign, f"id {kind}, copy binary, bands array<long>, marks array<long>"))
+    texts = signed.groupBy("copy").agg(F.min("id").alias("first"), F.min("bands").alias("bands"),
+                                       F.min("marks").alias("marks"))
     texts = settle(texts)
     members = texts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     near = settle(members.join(shared, "bucket").select("id").distinct())
-    bands = settle(texts.join(near, texts["first"] == near["id"], "left_semi").select(F.col("first").alias("id"), "bands"))
+    bands = settle(texts.join(near, texts["first"] == near["id"], "left_semi")
+                   .select(F.col("first").alias("id"), "bands", "marks"))
 
     def features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own in parts(batches):
@@ -198,18 +267,23 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     links = [signed.join(texts, "copy").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")]
     found: list[DataFrame] = []
     parts_now = bands.select("id", F.col("id").alias("part"))
-    for number, width in enumerate(ROUNDS):
-        keys = F.col("bands") if width == 1 else F.flatten(F.transform(
-            F.slice("bands", 1, BANDS - 1), lambda x, i: F.transform(
-                F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
-        placed = bands.select("id", F.explode(keys).alias("bucket")).join(parts_now, "id")
-        leaders = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64(F.lit(number), "id"), "id", "part")).alias("lead"),
-            (F.min("part") < F.max("part")).alias("open")).where("open").select("bucket", "lead")
-        pairs = placed.join(leaders, "bucket").where(F.col("part") != F.col("lead.part")).select(
-            F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
-        for earlier in found:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+    for number, leaders in enumerate((*LEADERS, None)):
+        placed = bands.join(parts_now, "id").select(
+            "*", F.explode("bands").alias("bucket"),
+            F.shiftrightunsigned(F.xxhash64(F.lit(number), "id"), 1).alias("rank"))
+        shared = placed.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.min("rank").alias("least"),
+            (F.min("part") < F.max("part")).alias("open")).where("open").drop("open")
+        members = placed.join(shared, "bucket")
+        if leaders is None:
+            found.append(settle(links_between(members, features)))
+            break
+        share = F.col("rank") / F.lit(2.0 ** 63) * F.col("size")
+        first = members.where((F.col("rank") == F.col("least")) | (share < leaders - 1))
+        pairs = first.select("bucket", F.struct("id", "part", "marks", "rank").alias("lead")).join(placed, "bucket") \
+            .where((F.col("lead.part") != F.col("part")) & (F.col("lead.rank") < F.col("rank"))
+                   & (differing(F.col("lead.marks"), F.col("marks")) <= BANDS * ROWS - AGREEING)) \
+            .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
         found.append(settle(verified(pairs, features)))
         joined = connected_components(reduce(DataFrame.union, found))
         parts_now = settle(bands.select("id").join(joined, "id", "left")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pennant.llm import graph, lines, mixing, near_duplicates, passages, vectors
+from pennant.llm.words import parts
 
 SCHEMA = "doc_id long, text string, source string, id string"
 
@@ -41,6 +43,31 @@ def test_near_duplicate_classes(spark):
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 3, 5, 6, 8, 10]
 
 
+def test_no_link_is_lost_between_edited_versions_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    random, words = np.random.default_rng(8), prose(7, 200)
+    texts = [" ".join(prose(seed, 50)) for seed in range(100, 300)]
+    for spots in random.integers(1, 6, 60):
+        own = np.array(words, dtype=object)
+        own[random.choice(200, spots, replace=False)] = [f"edit{k}" for k in random.integers(0, 1 << 30, spots)]
+        texts.append(" ".join(own))
+    docs = make(spark, list(enumerate(texts)))
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+
+    idf, sets = near_duplicates.word_frequencies(docs), []
+    for text in texts:
+        (_, part), = parts([pa.record_batch({"text": [text]})])
+        sets.append(near_duplicates.weighted_shingles(part, idf)[:2])
+    links = [(a, b) for a in range(len(texts)) for b in range(a)
+             if near_duplicates.similarity(sets[a], sets[b]) >= 0.8]
+    want = list(range(len(texts)))      # the smallest id that links reach
+    for _ in want:
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    assert found == dict(enumerate(want))
+    assert 200 < len(set(want)) < len(texts)
+
+
 def test_samples_collide_as_often_as_sets_are_similar():
     random = np.random.default_rng(5)
     shingles = np.unique(random.integers(1, 1 << 43, 60, dtype=np.uint64))
@@ -49,7 +76,7 @@ def test_samples_collide_as_often_as_sets_are_similar():
     same = 0
     for k in range(60):
         own = shingles + np.uint64(k << 20)
-        keys = [near_duplicates.draw(own, w, np.zeros(len(own), np.int64), 1)[0] for w in (weights, other)]
+        keys = [near_duplicates.draw(own, w, np.zeros(len(own), np.int64), 1)[0][0] for w in (weights, other)]
         same += (keys[0] == keys[1]).mean() / 60
     similar = near_duplicates.similarity((shingles, weights), (shingles, other))
     assert same == pytest.approx(similar ** near_duplicates.ROWS, abs=0.1)
