@@ -19,12 +19,13 @@ and gives out nothing but links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm.graph import connected_components, settle
@@ -37,6 +38,7 @@ BANDS, ROWS = 8, 3      # finds 99.7 % of the pairs at the threshold, more above
 WORD_BUCKETS = 1 << 20  # counters of document frequencies; rare words share them
 AGREEING = 12           # of the BANDS * ROWS draws; 1 in 4,600 pairs at the threshold has fewer
 LEADERS = (1, 16)       # about as many lead each bucket, round by round
+BATCH = 256             # documents' shingles that go to a Python worker at a time
 BLOCK = 256             # documents of a bucket that are compared at a time with as many others
 
 
@@ -147,6 +149,18 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return both / max(float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64)) - both, 1e-9)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand over at most ``BATCH`` rows at a time, as rows with all shingles are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _ends(owners: np.ndarray, n: int) -> pa.Array:
     return pa.array(np.searchsorted(owners, np.arange(n + 1)).astype(np.int32))
 
@@ -276,7 +290,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
             (F.min("part") < F.max("part")).alias("open")).where("open").drop("open")
         members = placed.join(shared, "bucket")
         if leaders is None:
-            found.append(settle(links_between(members, features)))
+            with small_batches(spark):
+                found.append(settle(links_between(members, features)))
             break
         share = F.col("rank") / F.lit(2.0 ** 63) * F.col("size")
         first = members.where((F.col("rank") == F.col("least")) | (share < leaders - 1))
@@ -284,7 +299,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
             .where((F.col("lead.part") != F.col("part")) & (F.col("lead.rank") < F.col("rank"))
                    & (differing(F.col("lead.marks"), F.col("marks")) <= BANDS * ROWS - AGREEING)) \
             .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
-        found.append(settle(verified(pairs, features)))
+        with small_batches(spark):
+            found.append(settle(verified(pairs, features)))
         joined = connected_components(reduce(DataFrame.union, found))
         parts_now = settle(bands.select("id").join(joined, "id", "left")
                            .select("id", F.coalesce("component", "id").alias("part")))
