@@ -55,11 +55,12 @@ def source_targets(sizes: dict[str | None, int], share: float = SHARE,
 
 
 def route(groups: dict[tuple, int], targets: dict[str | None, float],
-          repeats: int = REPEATS) -> dict[tuple, float]:
+          repeats: int = REPEATS) -> dict[tuple, int]:
     """Words that each group of documents gives in all, at the least cost of repeats.
 
     The k-th use of a group's words costs k - 1 a word. Flow is added along the
-    cheapest path that is left until no source can get more.
+    cheapest path that is left until no source can get more. It is counted in
+    whole words, so that the smallest source is served in a corpus of any size.
     """
     start, end = ("start",), ("end",)
     room: dict[tuple, dict[tuple, float]] = {}
@@ -67,7 +68,7 @@ def route(groups: dict[tuple, int], targets: dict[str | None, float],
 
     def arc(a: tuple, b: tuple, size: float, price: int) -> None:
         room.setdefault(a, {})[b] = size
-        room.setdefault(b, {}).setdefault(a, 0.0)
+        room.setdefault(b, {}).setdefault(a, 0)
         cost[a, b], cost[b, a] = price, -price
 
     for group, size in groups.items():
@@ -77,14 +78,13 @@ def route(groups: dict[tuple, int], targets: dict[str | None, float],
         for source in set(group):
             arc(("group", group), ("source", source), float("inf"), 0)
     for source, target in targets.items():
-        arc(("source", source), end, target, 0)
-    least = 1e-6 * max(1.0, sum(targets.values()))
+        arc(("source", source), end, round(target), 0)
     while start in room:
         best, back, queue = {start: 0}, {}, deque([start])
         while queue:
             a = queue.popleft()
             for b, size in room[a].items():
-                if size > least and best[a] + cost[a, b] < best.get(b, float("inf")):
+                if size > 0 and best[a] + cost[a, b] < best.get(b, float("inf")):
                     best[b], back[b] = best[a] + cost[a, b], a
                     queue.append(b)
         if end not in back:
@@ -97,7 +97,7 @@ def route(groups: dict[tuple, int], targets: dict[str | None, float],
         for a, b in steps:
             room[a][b] -= size
             room[b][a] += size
-    return {g: sum(room[("use", use, g)].get(start, 0.0) for use in range(repeats)) for g in groups}
+    return {g: sum(room[("use", use, g)].get(start, 0) for use in range(repeats)) for g in groups}
 
 
 def place_in_order(key: str) -> Column:
@@ -105,7 +105,7 @@ def place_in_order(key: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), key), 1)
 
 
-def plan_copies(sized: DataFrame, give: dict[tuple, float], sizes: dict[tuple, int]) -> DataFrame:
+def plan_copies(sized: DataFrame, give: dict[tuple, int], sizes: dict[tuple, int]) -> DataFrame:
     """(grp, copies, last): every document of a group is taken ``copies`` times, and once
     more if its place in the random order is ``last`` or before.
 
@@ -113,8 +113,8 @@ def plan_copies(sized: DataFrame, give: dict[tuple, float], sizes: dict[tuple, i
     the cut in which a group's share ends is looked at document by document.
     """
     spark, width = sized.sparkSession, (1 << 63) // BUCKETS
-    rows = [(list(g), int(give[g] // sizes[g]) if sizes[g] else 0,
-             give[g] % sizes[g] if sizes[g] else 0.0) for g in give]
+    rows = [(list(g), give[g] // sizes[g] if sizes[g] else 0,
+             float(give[g] % sizes[g]) if sizes[g] else 0.0) for g in give]
     wanted = F.broadcast(spark.createDataFrame(rows, "grp array<string>, copies int, rest double"))
     same = F.to_json(F.struct("grp"))       # null-safe and short
     wanted = wanted.withColumn("k", same).drop("grp")

@@ -133,6 +133,11 @@ def test_flow_repeats_only_where_fresh_words_run_out():
     assert given == pytest.approx({("a",): 150, ("b",): 50})
 
 
+def test_flow_serves_small_sources_of_large_corpora():
+    given = mixing.route({("a",): 5, ("b",): 10**10}, {"a": 10.0, "b": 1.5e10})
+    assert given == {("a",): 10, ("b",): 15 * 10**9}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 9 + 1), [None, "a", "b", "c"][i % 4]) for i in range(4000)]
                                  + [(9000, None, "a"), (None, "x y", "b")], "doc_id long, text string, source string")
