@@ -5,8 +5,10 @@ line is turned into the variants that are left when one word is deleted: two
 lines within one edit share such a variant. A line of n words has n of them, so
 they are only made for lines that can have a partner. Such lines agree, left or
 right of the edit, in at least half of their words, and both halves of every
-line are compared first. Lines with an equal variant are verified by their edit
-distance, and the earliest line stays.
+line are compared first. Lines that lost a word at the same place to reach a
+variant are all within one edit of each other, and a line that equals the variant
+is within one of all its holders; so each line meets the earliest of those. They
+are verified by their edit distance, and the earliest line stays.
 """
 
 from __future__ import annotations
@@ -144,9 +146,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     edited = settle(known.join(likely, "id").mapInArrow(
         variants, f"id {kind}, line int, variants array<long>, words array<long>"))
-    keyed = edited.select(place.alias("at"), F.explode("variants").alias("variant"))
-    earliest = keyed.groupBy("variant").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(earliest, "variant").where("at > first").select("at", "first").distinct()
+    # gap 0 is the line itself, and gap n the line without its n-th word
+    keyed = edited.select(place.alias("at"), F.posexplode("variants").alias("gap", "variant"))
+    holders = keyed.groupBy("variant").agg(
+        F.min("at").alias("any"), F.max("at").alias("last"), F.min(F.when(F.col("gap") == 0, F.col("at"))).alias("itself")) \
+        .where("any < last").drop("last")
+    shared = settle(keyed.join(holders, "variant"))
+    alike = shared.where("gap > 0").groupBy("variant", "gap").agg(F.min("at").alias("first"))
+    pairs = shared.where("gap = 0").select("at", F.col("any").alias("first")) \
+        .union(shared.where("gap > 0").select("at", F.col("itself").alias("first"))) \
+        .union(shared.join(alike, ["variant", "gap"]).select("at", "first")).where("at > first").distinct()
     texts = edited.select(place.alias("at"), "words").dropDuplicates(["at"])
     both = pairs.join(texts, "at").join(texts.toDF("first", "other"), "first")
     close = F.udf(within_one_edit, "boolean", useArrow=True)

@@ -95,6 +95,17 @@ def test_repeated_lines_go_and_the_earliest_stay(spark):
                      5: (None, 0), 6: ("", 0), 7: ("", 2), None: (line, 0)}
 
 
+def test_lines_meet_every_earlier_line_within_one_edit(spark):
+    core = " ".join(prose(4, 10))
+    texts = [f"x {core}", f"q {core}", f"{core} y", f"{core} z"]
+    found = {tuple(r) for r in lines.repeated_lines(make(spark, enumerate(texts))).collect()}
+    assert found == {(1, 0), (3, 0)}
+    found = {tuple(r) for r in lines.repeated_lines(make(spark, enumerate([*texts, core]))).collect()}
+    assert found == {(1, 0), (3, 0), (4, 0)}
+    found = {tuple(r) for r in lines.repeated_lines(make(spark, enumerate([texts[0], core, texts[2]]))).collect()}
+    assert found == {(1, 0), (2, 0)}
+
+
 def test_one_edit():
     assert lines.within_one_edit([1, 2, 3], [1, 9, 3]) and lines.within_one_edit([1, 2], [1, 2, 3])
     assert lines.within_one_edit([], []) and not lines.within_one_edit([1, 2, 3], [3, 2, 1])
