@@ -28,7 +28,7 @@ from pennant.session import materialize
 
 WORDS = 50          # least length of a passage
 SHINGLE = 5
-HASHES, ENOUGH = 3, 2
+HASHES, ENOUGH = 3, 1
 DRIFT = 64          # places by which edits may shift matching windows against each other
 MISS = 4            # a differing word weighs as much as this many equal ones
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * _C)

@@ -122,6 +122,16 @@ def test_passages_shared_with_earlier_documents(spark):
     assert found == {(2, 0, 60, 1, 90), (3, 20, 60, 1, 90)}
 
 
+def test_passages_with_changed_words_are_found(spark):
+    texts = []
+    for n in range(0, 200, 2):
+        passage = prose(1000 + n, 60)
+        changed = [f"new{i}" if i % 10 == 5 else w for i, w in enumerate(passage)]
+        texts += [(n, [*prose(2000 + n, 60), *passage]), (n + 1, [*changed, *prose(3000 + n, 60)])]
+    found = passages.repeated_passages(make(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert len({r.doc_id for r in found}) >= 90
+
+
 def test_smallest_shingles_stand_for_all_runs():
     random = np.random.default_rng(12)
     shingles, texts = random.integers(0, 1 << 60, 300, dtype=np.uint64), np.repeat([0, 1], [180, 120])
