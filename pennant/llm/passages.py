@@ -5,17 +5,19 @@ for every run of fifty words in which it is the smallest: one node of the
 Cartesian tree over the hashes, or compact window, covers them all. Only nodes
 that span fifty words are needed, and sliding minima find just those. Passages
 that are much alike share most of these shingles. So windows with equal
-shingles are joined, document pairs with matching windows in enough hash
-functions are aligned word by word, and runs with four equal words in five are
-reported.
+shingles are joined, document pairs with a matching window are aligned word by
+word, and runs with four equal words in five are reported.
 
-Each window is joined with the earliest one of its shingle only. A passage in
-thousands of documents gives thousands of pairs and not millions.
+Each window is first joined with the earliest one of its shingle, so a passage in
+thousands of documents gives thousands of pairs and not millions. The earliest
+may hold a short quote only. So windows outside the passages found are compared
+with each other by the words around them, and aligned with the earliest alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,11 @@ from pennant.session import materialize
 
 WORDS = 50          # least length of a passage
 SHINGLE = 5
-HASHES, ENOUGH = 3, 1
+HASHES = 3
 DRIFT = 64          # places by which edits may shift matching windows against each other
 MISS = 4            # a differing word weighs as much as this many equal ones
+AROUND = 64         # words on either side by which windows of one shingle are compared
+BLOCK = 500         # windows of one shingle that are compared with as many others in one go
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * _C)
 
 
@@ -49,6 +53,48 @@ def compact_windows(shingles: np.ndarray, texts: np.ndarray, number: int,
     return np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def surroundings(words: Words, at: np.ndarray) -> np.ndarray:
+    """A byte for each word around the shingles at ``at``, 0 beyond the text."""
+    places = at[:, None] + np.arange(-AROUND, SHINGLE + AROUND)
+    inside = np.clip(places, 0, max(len(words) - 1, 0))
+    codes = np.maximum(words.hashes & np.uint64(255), np.uint64(1)).astype(np.uint8)
+    return np.where((places == inside) & (words.texts[inside] == words.texts[at][:, None]), codes[inside], np.uint8(0))
+
+
+def make_passage(same: np.ndarray) -> np.ndarray:
+    """Whether the best run of equal words around each shingle is long enough."""
+    gain = np.where(same, np.int8(1), np.int8(-MISS))
+    right = np.cumsum(gain[:, AROUND:], axis=1, dtype=np.int16)
+    left = np.cumsum(gain[:, AROUND - 1::-1], axis=1, dtype=np.int16)
+    return right.argmax(1) + 1 + np.where(left.max(1) > 0, left.argmax(1) + 1, 0) >= WORDS
+
+
+def earliest_alike(keys: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, earlier row) of equal key whose surroundings are alike.
+
+    Each row comes with the first that is alike word for word, and with the first
+    that is alike if up to five words may be added or missing.
+    """
+    first = np.full((2, len(keys)), -1)
+    for k in range(1, len(keys)):
+        at = np.flatnonzero(keys[k:] == keys[:-k])
+        if not len(at):
+            break
+        a, b = near[at], near[at + k]
+        some = np.flatnonzero(((a == b) & (a > 0)).sum(1) > SHINGLE)     # chance alone gives few
+        at, a, b = at[some], a[some], b[some]
+        step = (a == b) & (a > 0)
+        loose = step.copy()
+        for shift in range(1, SHINGLE + 1):
+            loose[:, shift:] |= (a[:, shift:] == b[:, :-shift]) & (a[:, shift:] > 0)
+            loose[:, :-shift] |= (a[:, :-shift] == b[:, shift:]) & (a[:, :-shift] > 0)
+        for n, same in enumerate((step, loose)):
+            found = at[make_passage(same)]
+            first[n, found + k] = found
+    rows = np.concatenate([np.flatnonzero(f >= 0) for f in first])
+    return rows, np.concatenate([f[f >= 0] for f in first])
+
+
 def best_run(same: np.ndarray, at: int) -> tuple[int, int]:
     """Start and end of the run around ``at`` in which equal words most outweigh others."""
     gain = np.where(same, 1, -MISS)
@@ -101,19 +147,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 found = compact_windows(shingles, owners, number)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(mix(shingles[found] + np.uint64(number)).view(np.int64)),
-                     part.column("id").take(pa.array(owners[found])), pa.array(places[found].astype(np.int32)),
-                     pa.array(np.full(len(found), number, np.int8))], names=["shingle", "id", "at", "hash"])
+                     part.column("id").take(pa.array(owners[found])), pa.array(places[found].astype(np.int32))],
+                    names=["shingle", "id", "at"])
 
     # finding the windows again for the join costs less than keeping them all on disk
-    every = known.mapInArrow(windows, f"shingle long, id {kind}, at int, hash byte")
+    every = known.mapInArrow(windows, f"shingle long, id {kind}, at int")
     firsts = every.groupBy("shingle").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")) \
         .where("first.id < last").select("shingle", "first")
-    met = every.join(firsts, "shingle").where(F.col("id") != F.col("first.id"))
-    pairs = met.groupBy("id", F.col("first.id").alias("other")).agg(
-        F.collect_set(F.struct("at", F.col("first.at").alias("to"))).alias("matches"),
-        F.countDistinct("hash").alias("hashes")).where(F.col("hashes") >= ENOUGH).drop("hashes")
-    pairs = settle(pairs)
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
+    met = settle(every.join(firsts, "shingle").where(F.col("id") != F.col("first.id"))
+                 .select("shingle", "id", "at", F.col("first.id").alias("other"), F.col("first.at").alias("to")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in parts(batches):
@@ -123,9 +165,6 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                     pa.array(words.bounds.astype(np.int32)), pa.array((words.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 names=["id", "words"])
 
-    texts = materialize(known.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(
-        hashed, f"id {kind}, words array<int>"), "words")
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -138,6 +177,66 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              names=[key, "first_word", "n_words", "earlier_id", "earlier_word", "similarity"])
 
-    both = pairs.join(texts, "id").join(texts.toDF("other", "earlier"), "other")
-    return both.mapInArrow(align, f"`{key}` {kind}, first_word long, n_words long, earlier_id {kind}, "
-                                  "earlier_word long, similarity double").where("similarity >= 0.8")
+    def passages(matches: DataFrame) -> DataFrame:
+        pairs = settle(matches.groupBy("id", "other").agg(F.collect_set(F.struct("at", "to")).alias("matches")))
+        wanted = pairs.select("id").union(pairs.select("other")).distinct()
+        texts = materialize(known.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(
+            hashed, f"id {kind}, words array<int>"), "words")
+        both = pairs.join(texts, "id").join(texts.toDF("other", "earlier"), "other")
+        return settle(both.mapInArrow(align, f"`{key}` {kind}, first_word long, n_words long, earlier_id {kind}, "
+                                             "earlier_word long, similarity double").where("similarity >= 0.8"))
+
+    found = passages(met)
+    inside = found.select(F.col(key).alias("id"), F.col("earlier_id").alias("other"), "first_word", "n_words")
+    rest = met.join(inside, ["id", "other"], "left").groupBy("shingle", "id", "at").agg(
+        F.max(F.coalesce(F.expr("at between first_word and first_word + n_words - 1"), F.lit(False))).alias("done")) \
+        .where("not done")
+    rest = settle(rest.select("shingle", "id", "at"))
+    groups = rest.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")) \
+        .where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    rest = rest.join(groups, "shingle")
+    marks = rest.groupBy("id").agg(F.collect_list(F.struct("at", "shingle", "blocks")).alias("marks"))
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in parts(batches):
+            words, lists = Words(texts, FOLDED), part.column("marks")
+            owners, marks = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+            at, shingles, blocks = (marks.field(n).to_numpy() for n in range(3))
+            held = at < words.counts[owners]        # rows that repeat an id may differ in length
+            owners, at, shingles, blocks = owners[held], at[held], shingles[held], blocks[held]
+            near = surroundings(words, words.bounds[owners] + at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles), part.column("id").take(pa.array(owners)), pa.array(at), pa.array(blocks),
+                 pa.array([n.tobytes() for n in near], pa.binary())], names=["shingle", "id", "at", "blocks", "near"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                held.append(batch)
+            if not held:
+                continue
+            last = held[-1].column("cell")
+            if batch is not None and held[0].column("cell")[0] == last[len(last) - 1]:
+                continue
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            cells = rows.column("cell").to_numpy()
+            # the last cell may go on in the next batch
+            end = len(cells) if batch is None else int(np.flatnonzero(cells != cells[-1])[-1]) + 1
+            held = [rows.slice(end)] if end < len(cells) else []
+            rows = rows.slice(0, end)
+            near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8).reshape(end, -1)
+            own, other = (pa.array(x) for x in earliest_alike(cells[:end], near))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id").take(own), rows.column("at").take(own), rows.column("id").take(other),
+                 rows.column("at").take(other)], names=["id", "at", "other", "to"])
+
+    around = settle(known.join(marks, "id").mapInArrow(
+        look_around, f"shingle long, id {kind}, at int, blocks int, near binary"))
+    # a row meets all blocks of its shingle, each in a cell of its own
+    block = F.pmod(F.xxhash64("id", "at"), F.col("blocks")).cast("int")
+    cells = around.withColumn("own", block).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select(F.xxhash64("shingle", F.least("own", "met"), F.greatest("own", "met")).alias("cell"), "id", "at", "near")
+    more = cells.repartition("cell").sortWithinPartitions("cell", "id", "at").mapInArrow(
+        compare, f"id {kind}, at int, other {kind}, to int").where("id <> other")
+    return found.union(passages(more)).distinct()

@@ -122,6 +122,17 @@ def test_passages_shared_with_earlier_documents(spark):
     assert found == {(2, 0, 60, 1, 90), (3, 20, 60, 1, 90)}
 
 
+def test_short_quotes_hide_no_passage_of_later_documents(spark):
+    texts = []
+    for n in range(0, 120, 3):      # a quote of forty words, then two documents with all sixty
+        passage = prose(100 + n, 60)
+        texts += [(n, [*prose(300 + n, 60), *passage[10:50], *prose(500 + n, 60)]),
+                  (n + 1, [*prose(700 + n, 60), *passage]), (n + 2, [*passage, *prose(900 + n, 60)])]
+    found = passages.repeated_passages(make(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.earlier_id, r.earlier_word) for r in found} == \
+        {(n + 2, 0, 60, n + 1, 60) for n in range(0, 120, 3)}
+
+
 def test_passages_with_changed_words_are_found(spark):
     texts = []
     for n in range(0, 200, 2):
