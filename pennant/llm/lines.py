@@ -91,8 +91,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """(id, line) of every line that repeats an earlier one; lines count from 0.
 
     Earlier means a smaller document id, then a smaller line number. Empty
-    lines and lines of fewer than three words are never repeats. Null texts have
-    no lines; rows without an id take no part.
+    lines and lines of fewer than three words are never repeats, and lines of
+    fewer than ten words only if they are equal. Null texts have no lines; rows without an id take no part.
     """
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = known.schema["id"].dataType.simpleString()
