@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.llm import (
+    benchmarks,
     bpe,
     language,
     licences,
@@ -17,6 +18,7 @@ from pennant.llm import (
     quality,
     toxicity,
     vectors,
+    whitening,
 )
 
 
@@ -80,3 +82,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long passages of documents that repeat an earlier document."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items."""
+    return benchmarks.overlap_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components, at unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
