@@ -7,14 +7,18 @@ URL, so nothing is walked on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.columns import slug, stable_key
-from pennant.operators.pages import HOCKEY_HOME, SOURCE_BASES, redirect_target, resolve_url, source_base
+from pennant.operators.htmlparse import parse_pages
+from pennant.operators.pages import (FEED_ENDPOINT, HOCKEY_HOME, SOURCE_BASES, embedded_league_id, page_links,
+                                     redirect_target, resolve_url, source_base)
 from pennant.operators.records import BC_SOURCES, league_param
 from pennant.session import keep_keys, materialize
-from pennant.sources.captures import is_usable
+from pennant.sources.captures import is_usable, usable_pages
 from pennant.sources.robots import robots_filter
 
 # Client ids of the two BC sites, part of their league URLs.
@@ -88,7 +92,22 @@ def resolve_landing(leagues: DataFrame, captures: DataFrame,
 
     ``latest`` is :func:`latest_by_url` of ``captures`` when the caller has it.
     """
-    latest = latest_by_url(captures) if latest is None else latest
+    df = redirect_chain(leagues, latest_by_url(captures) if latest is None else latest)
+    hops = (F.when(F.col("url2").isNotNull(), 2).when(F.col("url1").isNotNull(), 1).otherwise(0))
+    landing_url = F.coalesce("url2", "url1", "url0")
+    cap = (F.when(F.col("url2").isNotNull(), F.when(F.col("ok2"), F.col("cap2")))
+           .when(F.col("url1").isNotNull(), F.when(F.col("ok1"), F.col("cap1")))
+           .otherwise(F.when(F.col("ok0"), F.col("cap0"))))
+    return df.select("source", "league_id", landing_url.alias("landing_url"),
+                     cap.alias("landing_capture_id"), hops.cast("int").alias("hops"))
+
+
+def redirect_chain(leagues: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each league's entry URL ``url0`` and the pages ``url1`` and ``url2`` it leads to, NULL beyond the last.
+
+    ``cap``, ``ok`` and ``tgt`` with the same number are the page's newest
+    capture, whether it is usable, and its redirect.
+    """
     start = leagues.select("source", "league_id",
                            entry_url(F.col("source"), F.col("league_id")).alias("url0"))
     base = source_base(F.col("source"))
@@ -103,14 +122,7 @@ def resolve_landing(leagues: DataFrame, captures: DataFrame,
     df = hop(df, 1)
     df = df.withColumn("url2", F.when(F.col("cap1").isNotNull() & F.col("tgt1").isNotNull(),
                                       resolve_url(base, F.col("tgt1"))))
-    df = hop(df, 2)
-    hops = (F.when(F.col("url2").isNotNull(), 2).when(F.col("url1").isNotNull(), 1).otherwise(0))
-    landing_url = F.coalesce("url2", "url1", "url0")
-    cap = (F.when(F.col("url2").isNotNull(), F.when(F.col("ok2"), F.col("cap2")))
-           .when(F.col("url1").isNotNull(), F.when(F.col("ok1"), F.col("cap1")))
-           .otherwise(F.when(F.col("ok0"), F.col("cap0"))))
-    return df.select("source", "league_id", landing_url.alias("landing_url"),
-                     cap.alias("landing_capture_id"), hops.cast("int").alias("hops"))
+    return hop(df, 2)
 
 
 def league_endpoints(landing: DataFrame) -> DataFrame:
@@ -226,5 +238,46 @@ def quarantine_failures(leagues: DataFrame, landing: DataFrame, endpoints: DataF
                       F.when(failed_pages > 0, F.lit("error")).alias("severity"))
 
 
-__all__ = ["SOURCE_BASES", "discover_leagues", "resolve_landing", "league_endpoints",
+HOCKEY_PATHS = ["", "standings/", "stats/", "schedule/", "results/"]
+
+
+def fetch_plan(captures: DataFrame, robots: DataFrame, year: int) -> DataFrame:
+    """Every address that a full run must fetch: url, allowed, last_good.
+
+    The frontier follows all links that a run follows: seed and picker pages,
+    each league's redirects and endpoints (basketball leagues outside the season
+    have none), ranking pages, feed pages and their documents, and the hockey
+    pages. ``last_good`` is the time of the newest usable capture; addresses that
+    were never captured and refused ones are listed too.
+    """
+    url = F.col("url")
+    html = usable_pages(captures, "html")
+    seeds = url.contains("front_pagePro.cfm") | url.contains("slider.cfm")
+    pickers = page_links(parse_pages(html.where(seeds))).where(F.col("target").contains("pick_league.cfm"))
+    leagues = materialize(discover_leagues(html), "leagues")
+    chain = redirect_chain(leagues, materialize(latest_by_url(captures), "latest_by_url"))
+    landing = materialize(landing_bodies(html), "landing")
+    skipped = current_season_filter(landing, year).where("NOT keep") \
+        .select(F.lit("bc_basketball").alias("source"), "league_id")
+    known = leagues.select("source", "league_id").join(skipped, ["source", "league_id"], "left_anti")
+    endpoints = league_endpoints(landing).join(known, ["source", "league_id"], "left_semi")
+    # only pages that name a ranking page are parsed for links to it
+    ranked = html.where((F.col("source") == "bc_basketball") & F.col("body").contains("custom_page"))
+    feed_pages = captures.where((F.col("kind") == "html") & (F.col("source") == "rseq"))
+    embedded = html.where(F.col("source") == "rseq").groupBy("url").agg(
+        F.max_by(F.struct(embedded_league_id(F.col("body")).alias("id")), F.struct("fetched_at", "capture_id")).alias("p"))
+    hockey = html.sparkSession.createDataFrame([(HOCKEY_HOME + path,) for path in HOCKEY_PATHS], "url string")
+    frontier = [
+        captures.where(seeds).select("url"), pickers.select(F.col("target").alias("url")),
+        chain.select(F.explode(F.array_compact(F.array("url0", "url1", "url2"))).alias("url")),
+        endpoints.select("url"), ranking_links(page_links(parse_pages(ranked))).select("url"),
+        feed_pages.select("url"), embedded.where("p.id IS NOT NULL").select(
+            F.concat(F.lit(FEED_ENDPOINT), "p.id").alias("url")),
+        hockey, team_page_links(html).select("url")]
+    wanted = materialize(reduce(DataFrame.union, frontier).distinct(), "frontier")
+    good = captures.where(is_usable()).groupBy("url").agg(F.max("fetched_at").alias("last_good"))
+    return robots_filter(wanted, robots).select("url", "allowed").join(good, "url", "left")
+
+
+__all__ = ["fetch_plan", "SOURCE_BASES", "discover_leagues", "resolve_landing", "league_endpoints",
            "team_page_links", "ranking_links", "current_season_filter", "quarantine_failures"]

@@ -166,14 +166,17 @@ def infer_teams(unmatched: DataFrame) -> DataFrame:
                                 "t.name", F.lit(None).cast("string").alias("short_code"), "o")
 
 
-def merge_payloads(html_standings: DataFrame, feed_standings: DataFrame) -> DataFrame:
-    """UNION ALL of HTML and feed standing records with a record id that keeps their order."""
+def merge_payloads(html_standings: DataFrame, feed_standings: DataFrame, *carried: str) -> DataFrame:
+    """UNION ALL of HTML and feed standing records with a record id that keeps their order.
+
+    ``carried`` names further columns of both that stay.
+    """
     html = html_standings.select(
         F.concat_ws(":", F.lit("h"), F.col("capture_id").cast("string"),
                     F.col("table_idx").cast("string"), F.col("row_idx").cast("string")).alias("rec"),
-        "source", F.col("league_id").cast("string").alias("league_id"), "team_name", "rank", "pts")
+        "source", F.col("league_id").cast("string").alias("league_id"), "team_name", "rank", "pts", *carried)
     fed = feed_standings.select(
         F.concat_ws(":", F.lit("f"), F.col("capture_id").cast("string"),
                     F.col("pos").cast("string")).alias("rec"),
-        F.lit("rseq").alias("source"), "league_id", "team_name", "rank", "pts")
+        F.lit("rseq").alias("source"), "league_id", "team_name", "rank", "pts", *carried)
     return html.unionByName(fed)

@@ -22,6 +22,11 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "captures")
 
 
+def all_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture archive together with the pages that basketball seed pages link to."""
+    return _captures(spark, data_dir).unionByName(read_table(spark, data_dir, "linked_captures"))
+
+
 def usable_html(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
     """Usable HTML captures, optionally narrowed before the body is read."""
     df = cap.usable_pages(_captures(spark, data_dir), "html")
@@ -186,6 +191,11 @@ def ranking_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.ranking_links(links)
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
+    """Every address that the next full run must fetch, with its robots verdict and last good capture."""
+    return discovery.fetch_plan(all_captures(spark, data_dir), read_table(spark, data_dir, "robots_files"), year)
+
+
 SKIPPED_MESSAGE = "Skipped league outside current season"
 
 
@@ -260,10 +270,14 @@ GAME_OUT = ["capture_id", "table_idx", "row_idx", "source", "source_game_id", "d
             "home_team", "away_team", "home_score", "away_score", "status", "venue"]
 
 
+def standings_page() -> Column:
+    """Pages that hold the standings of the three HTML sites."""
+    return F.col("url").contains("standings.cfm") | F.col("url").contains("/standings/")
+
+
 def html_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing records of the standings tables of the three HTML sites."""
-    cond = F.col("url").contains("standings.cfm") | F.col("url").contains("/standings/")
-    return records.html_standings(rows(spark, data_dir, cond)).select(*STANDING_OUT)
+    return records.html_standings(rows(spark, data_dir, standings_page())).select(*STANDING_OUT)
 
 
 def html_player_stat_records(spark: SparkSession, data_dir: str) -> DataFrame:

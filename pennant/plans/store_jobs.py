@@ -445,10 +445,12 @@ SELECT league_name, team_name, rank, gp, w, l, pts FROM current_standings
 WHERE sport = 'basketball'
 """
 
-CLEANED_LEAGUE_NAMES_SQL = r"""
-SELECT id, trim(regexp_replace(coalesce(display_name, ''),
-    '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+',
-    ' ', 'g')) AS cleaned
+# a run of Unicode white space, as a quoted pattern
+BLANKS_SQL = (r"'[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+              r"\x{202f}\x{205f}\x{3000}]+'")
+
+CLEANED_LEAGUE_NAMES_SQL = f"""
+SELECT id, trim(regexp_replace(coalesce(display_name, ''), {BLANKS_SQL}, ' ', 'g')) AS cleaned
 FROM league_dim
 """
 

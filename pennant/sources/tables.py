@@ -22,6 +22,9 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "captures": _schema(("capture_id", L), ("url", S), ("kind", S), ("source", S),
                         ("status", I), ("fetched_at", TS), ("body", S)),
+    # pages that the basketball seed pages link to, stored apart
+    "linked_captures": _schema(("capture_id", L), ("url", S), ("kind", S), ("source", S),
+                               ("status", I), ("fetched_at", TS), ("body", S)),
     "robots_files": _schema(("host", S), ("status", I), ("body", S), ("fetched_at", TS)),
     "run_events": _schema(("event_id", L), ("run_id", S), ("label", S), ("event", S),
                           ("status", S), ("at", TS), ("summary_json", S)),
