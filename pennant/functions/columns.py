@@ -6,6 +6,8 @@ whole-stage code generation on the executors; none of them is a UDF.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,34 +98,34 @@ def iso_timestamp(c: Column | str) -> Column:
                            (sod % 60).cast("int"))
 
 
+# A JSON text's strings, numbers and what lies between them.
+JSON_TOKENS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|["-]'
+# Starts the text of a number while it passes through a JSON reader.
+NUMBER_MARK = r"\u0001#"
+
+
 def canonical_json(c: Column | str, exclude: list[str] | None = None) -> Column:
     """Object JSON with keys sorted by code point, compact, non-ASCII unescaped.
 
-    Scalars keep the text the JSON reader gives them; strings are re-quoted;
-    nested values are written compactly with sorted keys. Keys in ``exclude``
-    are left out. Text that is not a JSON object gives NULL.
+    Numbers keep the text they are written with (readers would turn 1.50 into
+    1.5), nested ones too; nested objects have sorted keys as well. Keys in
+    ``exclude`` are left out. Text that is not a JSON object gives NULL.
     """
-    x = _col(c)
-    raw = F.from_json(x, "map<string,string>")
-    typed = F.from_json(x, "map<string,variant>")
+    tokens = F.regexp_extract_all(_col(c), F.lit(JSON_TOKENS), 0)
+    marked = F.array_join(F.transform(tokens, lambda t: F.when(
+        t.rlike("^-?[0-9]"), F.concat(F.lit('"' + NUMBER_MARK), t, F.lit('"'))).otherwise(t)), "")
+    typed = F.from_json(marked, "map<string,variant>")
 
     def entry(k: Column) -> Column:
-        value = F.try_element_at(raw, k)
-        var = F.try_element_at(typed, k)
-        kind = F.schema_of_variant(var)
-        text = (F.when(value.isNull(), F.lit("null"))
-                .when((kind == "STRING") | kind.startswith("OBJECT") | kind.startswith("ARRAY"),
-                      F.to_json(var))
-                .otherwise(value))
         key = F.regexp_extract(F.to_json(F.array(k)), r"^\[(.*)\]$", 1)
-        return F.concat(key, F.lit(":"), text)
+        return F.concat(key, F.lit(":"), F.coalesce(F.to_json(F.try_element_at(typed, k)), F.lit("null")))
 
-    keys = F.array_sort(F.map_keys(raw))
+    keys = F.array_sort(F.map_keys(typed))
     if exclude:
         dropped = F.array(*[F.lit(k) for k in exclude])
         keys = F.filter(keys, lambda k: ~F.array_contains(dropped, k))
-    body = F.array_join(F.transform(keys, entry), ",")
-    return F.when(raw.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+    body = F.regexp_replace(F.array_join(F.transform(keys, entry), ","), '"' + re.escape(NUMBER_MARK) + '([^"]*)"', "$1")
+    return F.when(typed.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
 
 
 def canonical_json_of_map(m: Column | str) -> Column:

@@ -79,7 +79,17 @@ def test_canonical_json_sorts_and_keeps_types(spark):
     values = ['{"b": 1, "a": "É", "c": null, "d": [2, {"z": 1, "y": 0}], "e": true, "f": 1.50}',
               "[1, 2]", "not json"]
     out = _one(spark, values, C.canonical_json)
-    # a float is written as JSON writers print the parsed number: 1.50 gives 1.5
-    assert out[0] == '{"a":"É","b":1,"c":null,"d":[2,{"y":0,"z":1}],"e":true,"f":1.5}'
+    assert out[0] == '{"a":"É","b":1,"c":null,"d":[2,{"y":0,"z":1}],"e":true,"f":1.50}'
     assert out[1] is None and out[2] is None
     assert _one(spark, [out[0]], C.canonical_json) == [out[0]]
+
+
+def test_canonical_json_leaves_numbers_and_texts_as_written(spark):
+    long = "x, 1.50: " * 20_000 + r"\\" * 3_000
+    cases = {
+        '{"b":1e3,"a":-0.10,"c":12345678901234567890.1200}': '{"a":-0.10,"b":1e3,"c":12345678901234567890.1200}',
+        r'{"q":"say \"1.50\", -2: 3","p":"1.50","r":[1.0,{"z":2E+1,"a":"7"}]}':
+            r'{"p":"1.50","q":"say \"1.50\", -2: 3","r":[1.0,{"a":"7","z":2E+1}]}',
+        r'{"1.50":"caf\u00e9","":{}}': '{"":{},"1.50":"café"}',
+        '{"t":"%s"}' % long: '{"t":"%s"}' % long, "{}": "{}", "": None, '{"a":1"}': None, "5": None, '"x"': None}
+    assert _one(spark, list(cases), C.canonical_json) == list(cases.values())
