@@ -222,15 +222,15 @@ def feed_player_stats(docs: DataFrame, leagues: DataFrame) -> DataFrame:
     (capture_id, sport).
     """
     groups = docs.select("capture_id", "fetched_at", "league_id",
-                         F.explode(F.map_entries("doc")).alias("g"))
+                         F.posexplode(F.map_entries("doc")).alias("group_pos", "g"))
     groups = groups.filter(F.col("g.key").startswith("League") & F.col("g.key").endswith("Stats"))
-    groups = groups.select("capture_id", "fetched_at", "league_id",
+    groups = groups.select("capture_id", "fetched_at", "league_id", "group_pos",
                            F.col("g.key").alias("stat_group"),
                            F.from_json("g.value", "array<string>").alias("rows"))
     # a list whose first element is an object
     groups = groups.filter((F.size("rows") > 0)
                            & F.get(F.col("rows"), 0).startswith("{"))
-    rows = (groups.select("capture_id", "fetched_at", "league_id", "stat_group",
+    rows = (groups.select("capture_id", "fetched_at", "league_id", "group_pos", "stat_group",
                           F.posexplode("rows").alias("pos", "e"))
             .withColumn("pos", F.col("pos").cast("int"))
             .withColumn("ev", F.try_parse_json("e"))
@@ -250,7 +250,7 @@ def feed_player_stats(docs: DataFrame, leagues: DataFrame) -> DataFrame:
     rank = F.coalesce(F.nullif(to_long(json_text(e, "Position")), F.lit(0)),
                       (F.col("pos") + 1).cast("bigint"))
     out = rows.select(
-        "capture_id", "fetched_at", "pos", "league_id", "stat_group",
+        "capture_id", "fetched_at", "group_pos", "pos", "league_id", "stat_group",
         first_truthy(e, "AthleteId").alias("source_player_id"),
         clean_text(full).alias("player_name"),
         F.nullif(clean_text(first_truthy(e, "TeamName")), F.lit("")).alias("team_name"),

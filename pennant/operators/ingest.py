@@ -149,18 +149,17 @@ def fetch_table(captures: DataFrame, robots: DataFrame) -> DataFrame:
     The newest capture is chosen on narrow columns with a partial aggregate,
     then bodies are fetched with a semi join on capture_id against the
     winning ids, broadcast after a check of their count, so bodies pass
-    through neither the aggregation nor a shuffle.
+    through neither the aggregation nor a shuffle. Robots rules are applied to
+    the winners' addresses alone.
     """
-    winners = materialize(
-        captures.groupBy("url", "kind")
-        .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-        .select("capture_id"), "newest_capture_ids")
-    latest = keep_keys(captures, winners, "capture_id")
-    allowed = robots_filter(latest.select("url"), robots).select("url", "allowed")
-    return (latest.join(allowed, "url", "left")
-            .withColumn("ok", F.coalesce(is_usable(), F.lit(False))
-                        & F.coalesce(F.col("allowed"), F.lit(True)))
-            .drop("allowed"))
+    newest = captures.groupBy("url", "kind").agg(
+        F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
+    winners = materialize(newest.join(robots_filter(newest, robots).select("url", "allowed"), "url", "left").select(
+        "capture_id", F.coalesce("allowed", F.lit(True)).alias("allowed")), "newest_captures")
+    usable = F.coalesce(is_usable(), F.lit(False))
+    allowed = keep_keys(captures, winners.where("allowed"), "capture_id").withColumn("ok", usable)
+    refused = keep_keys(captures, winners.where("NOT allowed"), "capture_id").withColumn("ok", F.lit(False))
+    return allowed.unionByName(refused)
 
 
 def _lookup(fetched: DataFrame, needed: DataFrame, url_col: str = "url") -> DataFrame:
@@ -258,7 +257,7 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
                       "source_player_id", "player_name", "team_name", "stat_group", "rank",
                       "metric_1", "metric_2", "metric_3", "metric_4", "metric_5", "metrics_json",
                       order(src, 4, F.col("doc_o.a"), F.col("doc_o.b"), F.col("doc_o.c"),
-                            F.xxhash64("stat_group"), F.col("pos")).alias("o"))
+                            F.col("group_pos"), F.col("pos")).alias("o"))
     return Payload(leagues, teams, standings, games, stats,
                    union_all(spark, issues, ISSUE_COLS),
                    _feed_fatal(spark, scope, league_pages, joined))
@@ -395,7 +394,7 @@ def hockey_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     stage_issue = (checked.filter(~F.col("ok")).join(first_bad, checked.stage == first_bad.failed_stage)
                    .groupBy("stage").agg(F.min("url").alias("url")))
     issues = [issue(stage_issue, src, league, "error",
-                    F.concat(F.lit("Hockey site sync failed: page could not be fetched "), F.col("url")),
+                    F.concat(F.lit("Hockey records are incomplete without this page: "), F.col("url")),
                     F.lit(pages.HOCKEY_HOME), order(src, 9, F.col("stage").cast("bigint")))]
 
     home = checked.filter((F.col("stage") == 1) & F.col("ok"))
@@ -407,13 +406,13 @@ def hockey_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
                         "The home page links to no team page",
                         F.col("url"), order(src, 1)))
     issues.append(issue(team_pages.filter(~F.col("ok")), src, league, "warning",
-                        F.concat(F.lit("Failed to parse team page "), F.col("url")), F.col("url"),
+                        F.concat(F.lit("Team left out, its page could not be fetched: "), F.col("url")), F.col("url"),
                         order(src, 1, F.xxhash64("path"))))
 
     urls = (checked.select("url").unionByName(team_pages.filter(F.col("ok")).select("url")))
     parsed = materialize(parsed_needed(fetched, urls), "hockey_parsed")
     parsed = (parsed.withColumn("k", F.lit(1))
-              .join(first_bad.withColumn("k", F.lit(1)), "k").drop("k"))
+              .join(F.broadcast(first_bad.withColumn("k", F.lit(1))), "k").drop("k"))
 
     def live(stage: int) -> Column:
         return F.lit(stage) < F.col("failed_stage")
@@ -451,9 +450,7 @@ def _linked_pages(fetched: DataFrame, links: DataFrame, source: str, what: str,
     the site, lacks it.
     """
     src = F.lit(source)
-    checked = links.join(
-        fetched.filter(F.col("kind") == "html").select("url", "capture_id", "fetched_at", "ok",
-                                                       "body"), "url", "left")
+    checked = _lookup(fetched, links)
     fatal = checked.filter(F.col("capture_id").isNotNull() & ~F.col("ok")).select(
         src.alias("source"), F.concat(F.lit(f"{what} page could not be fetched: "),
                                       F.col("url")).alias("message"),
@@ -499,7 +496,7 @@ def bc_payload(spark, fetched: DataFrame, scope: Scope, source: str, year: int)
         none_found = spark.range(1).select(F.lit(1).alias("k")).join(
             leagues.select(F.lit(1).alias("k")).distinct(), "k", "left_anti")
         issues.append(issue(none_found, src, F.lit(None), "error",
-                            f"No {source} leagues discovered", F.lit(None), order(src, 0)))
+                            f"The seed pages of {source} link to no league", F.lit(None), order(src, 0)))
     else:
         leagues = spark.createDataFrame([(source, scope.league_id)],
                                         "source string, league_id string")
@@ -561,13 +558,14 @@ def bc_payload(spark, fetched: DataFrame, scope: Scope, source: str, year: int)
         k = kept.filter(F.col("kind") == kind).select("url", "lo").dropDuplicates(["url"])
         return parsed.join(k, "url")
 
-    landing_pages = of_kind("landing").join(fetched.select("capture_id", "body"), "capture_id")
+    seasons = keep_keys(fetched, plan.filter(F.col("kind") == "landing"), "capture_id").select(
+        "capture_id", pages.season_label(F.col("body")).alias("season_label"))
+    landing_pages = of_kind("landing").join(seasons, "capture_id")
     lg = (landing_pages.join(kept.filter(F.col("kind") == "landing").select("url", "league_id"),
                              "url")
           .select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                   F.lit(records.SOURCE_SPORT[source]).alias("sport"), F.lit("BC").alias("province"),
-                  pages.season_label(F.col("body")).alias("season_label"),
-                  pages.page_name(F.lit("-")).alias("display_name"),
+                  "season_label", pages.page_name(F.lit("-")).alias("display_name"),
                   F.to_json(F.struct(F.col("url").alias("landing_url"))).alias("metadata_json"),
                   lo(0).alias("o")))
     st = standings_records(pages.table_rows(of_kind("standings")), None, 1)
@@ -611,13 +609,14 @@ def ranking_payload(spark, fetched: DataFrame, seeds: DataFrame, year: int) -> P
     rk = records.ranking_tables(rows, links, titles, year)
     ro = order(src, 5, _ts(), F.col("capture_id"), F.col("table_idx"), F.col("row_idx"))
     leagues = (rk.groupBy("league_id")
-               .agg(F.max_by(F.struct("display_name", "season_label"),
+               .agg(F.max_by(F.struct("display_name", "season_label", F.to_json(F.struct(
+                   F.col("url").alias("ranking_url"), "section")).alias("metadata_json")),
                              F.struct("fetched_at", "capture_id", "table_idx", "row_idx")).alias("x"),
                     F.min(ro).alias("o"))
                .select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                        F.lit("basketball").alias("sport"), F.lit("BC").alias("province"),
                        "x.season_label", "x.display_name",
-                       F.lit("{}").alias("metadata_json"), "o"))
+                       "x.metadata_json", "o"))
     teams = rk.select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                       F.col("team_key").alias("source_team_id"), F.col("team_name").alias("name"),
                       _s("short_code"), ro.alias("o"))

@@ -76,9 +76,9 @@ def upsert_leagues(dim: DataFrame, batch: DataFrame, now: dt.datetime,
                       "display_name", "metadata_json", "created_at", "updated_at")
 
 
-def team_key(league_id: Column, source_team_id: Column, name: Column) -> Column:
-    """Natural team key: the site id, else 16 hex of SHA-1 of league_id|name."""
-    return F.coalesce(source_team_id, stable_key(league_id, name, length=16))
+def team_key(source_league_id: Column, source_team_id: Column, name: Column) -> Column:
+    """Natural team key: the site id, else 16 hex of SHA-1 of the site's league id and the name."""
+    return F.coalesce(source_team_id, stable_key(source_league_id, name, length=16))
 
 
 def new_team_id() -> Column:
@@ -95,9 +95,9 @@ def upsert_teams(dim: DataFrame, batch: DataFrame, now: dt.datetime,
                       "created_at", "updated_at")
 
 
-def player_key(league_id: Column, team_name: Column, player_name: Column) -> Column:
-    """Natural key of a player without a site id: SHA-1 of league|team|name."""
-    return stable_key(league_id, F.coalesce(team_name, F.lit("")), player_name)
+def player_key(source_league_id: Column, team_name: Column, player_name: Column) -> Column:
+    """Natural key of a player without a site id: SHA-1 of the site's league id, team and name."""
+    return stable_key(source_league_id, F.coalesce(team_name, F.lit("")), player_name)
 
 
 def upsert_players(dim: DataFrame, batch: DataFrame, now: dt.datetime,
@@ -149,14 +149,14 @@ def resolve_teams(records: DataFrame, teams: DataFrame) -> DataFrame:
 def infer_teams(unmatched: DataFrame) -> DataFrame:
     """New teams for standings that matched no team.
 
-    ``unmatched``: league_key, site_team_id, team_name and an order column
-    ``o``. The key is the site id, else a hash of the league and name. The
+    ``unmatched``: league_key, source_league_id, site_team_id, team_name and an
+    order column ``o``. The key is the site id, else a hash of the league and name. The
     first standing per key names the team, and a later standing whose folded
     name equals an earlier new team's is not a new team, as a row-by-row
     insert that looks each standing up before inserting would find it.
     """
     keyed = unmatched.withColumn(
-        "source_team_id", team_key(F.col("league_key"), F.col("site_team_id"), F.col("team_name")))
+        "source_team_id", team_key(F.col("source_league_id"), F.col("site_team_id"), F.col("team_name")))
     first_by_key = (keyed.groupBy("league_key", "source_team_id")
                     .agg(F.min_by("team_name", "o").alias("name"), F.min("o").alias("o")))
     first_by_name = (first_by_key.groupBy("league_key", ascii_lower(F.col("name")).alias("folded"))

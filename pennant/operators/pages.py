@@ -33,6 +33,29 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     Rows are filtered inside each table's array before it is exploded, so
     the position needs no window and no shuffle.
     """
+    rows = _data_tables(parsed).select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                                       "headers", F.posexplode("rows").alias("pos", "r"))
+    rows = rows.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
+                       F.col("r.row_idx").alias("row_idx"),
+                       (F.col("pos") + 1).cast("bigint").alias("position"),
+                       "headers", F.col("r.vals").alias("vals"))
+    raw_keys = F.transform(
+        "vals", lambda v, i: F.coalesce(F.get(F.col("headers"), i),
+                                        F.concat(F.lit("col_"), (i + 1).cast("string"))))
+    rows = rows.withColumn("raw_keys", raw_keys)
+    # a repeated key keeps its first position and its last value
+    keys = F.array_distinct("raw_keys")
+    vals = F.transform(keys, lambda k: F.element_at(
+        F.col("vals"),
+        (F.size("raw_keys") - F.array_position(F.reverse("raw_keys"), k) + 1).cast("int")))
+    return rows.select("capture_id", "url", "source", "fetched_at", "title",
+                       F.col("table_idx").cast("int").alias("table_idx"),
+                       F.col("row_idx").cast("int").alias("row_idx"), "position",
+                       "headers", keys.alias("keys"), vals.alias("vals"))
+
+
+def _data_tables(parsed: DataFrame) -> DataFrame:
+    """Every table with its cleaned headers, its data rows and the elements before it."""
     tables = parsed.select("capture_id", "url", "source", "fetched_at", "title",
                            F.posexplode("tables").alias("table_idx", "t"))
     headers = F.transform(
@@ -40,7 +63,7 @@ def table_rows(parsed: DataFrame) -> DataFrame:
         lambda h, i: F.coalesce(F.nullif(F.btrim(clean_text(h), F.lit("#")), F.lit("")),
                                 F.concat(F.lit("col_"), (i + 1).cast("string"))))
     tables = tables.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
-                           headers.alias("headers"),
+                           F.col("t.prev").alias("prev"), headers.alias("headers"),
                            F.transform("t.rows", lambda r, i: F.struct(
                                i.alias("row_idx"), r["has_th"].alias("has_th"),
                                r["has_td"].alias("has_td"),
@@ -53,27 +76,7 @@ def table_rows(parsed: DataFrame) -> DataFrame:
                 & F.exists(r["vals"], lambda v: v != "")
                 & ~((F.size("headers") > 0) & (F.slice("headers", 1, n) == r["vals"])))
 
-    data = tables.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
-                         "headers", F.filter("rows", keep).alias("rows"))
-    rows = data.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
-                       "headers", F.posexplode("rows").alias("pos", "r"))
-    rows = rows.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
-                       F.col("r.row_idx").alias("row_idx"),
-                       (F.col("pos") + 1).cast("bigint").alias("position"),
-                       "headers", F.col("r.vals").alias("vals"))
-    raw_keys = F.transform(
-        "vals", lambda v, i: F.coalesce(F.get(F.col("headers"), i),
-                                        F.concat(F.lit("col_"), (i + 1).cast("string"))))
-    rows = rows.withColumn("raw_keys", raw_keys)
-    # a repeated key keeps its first position and its last value
-    keys = F.array_distinct("raw_keys")
-    vals = F.transform(keys, lambda k: F.element_at(
-        F.col("vals"),
-        (F.size("raw_keys") - F.array_position(F.reverse("raw_keys"), k) + 1).cast("int")))
-    return rows.select("capture_id", "url", "source", "fetched_at", "title",
-                       F.col("table_idx").cast("int").alias("table_idx"),
-                       F.col("row_idx").cast("int").alias("row_idx"), "position",
-                       "headers", keys.alias("keys"), vals.alias("vals"))
+    return tables.withColumn("rows", F.filter("rows", keep))
 
 
 def cell(key: str) -> Column:
@@ -88,10 +91,10 @@ def first_nonempty(*keys: str) -> Column:
 
 
 def table_titles(parsed: DataFrame) -> DataFrame:
-    """Nearest heading-like element among the 8 start tags before each table."""
-    tables = parsed.select("capture_id", F.posexplode("tables").alias("table_idx", "t"))
+    """Nearest heading-like element among the 8 start tags before each table with data rows."""
+    tables = _data_tables(parsed).where(F.size("rows") > 0)
     tags = F.array(*[F.lit(t) for t in sorted(TITLE_TAGS)])
-    candidates = F.filter("t.prev", lambda p: F.array_contains(tags, p["tag"])
+    candidates = F.filter("prev", lambda p: F.array_contains(tags, p["tag"])
                           & (clean_text(p["text"]) != ""))
     return tables.select("capture_id", F.col("table_idx").cast("int").alias("table_idx"),
                          F.coalesce(clean_text(F.get(candidates, 0)["text"]),
@@ -180,29 +183,11 @@ def season_labels(pages: DataFrame) -> DataFrame:
 
 
 def classify_tables(rows: DataFrame) -> DataFrame:
-    """(capture_id, table_idx, kind) for each kind a table's headers satisfy."""
-    tables = rows.select("capture_id", "table_idx", "headers").dropDuplicates(
-        ["capture_id", "table_idx"])
-    h = F.transform("headers", lambda x: F.lower(x))
-
-    def has(name: str) -> Column:
-        return F.array_contains(h, name)
-
-    def any_of(*names: str) -> Column:
-        return F.arrays_overlap(h, F.array(*[F.lit(n) for n in names]))
-
-    kinds = F.array(
-        F.when(has("team") & has("gp"), F.lit("standings")),
-        F.when(has("player"), F.lit("players")),
-        F.when(has("player") & any_of("g", "a", "pts"), F.lit("skaters")),
-        F.when(any_of("home", "away", "home team", "away team"), F.lit("games")),
-        F.when(has("rank") & has("team"), F.lit("ranking")),
-    )
-    return tables.select("capture_id", "table_idx",
-                         F.explode(F.array_compact(kinds)).alias("kind"))
+    """(capture_id, table_idx, kind) for each kind a table's headers satisfy, told from its first data row."""
+    return rows.where("position = 1").select("capture_id", "table_idx", F.explode(table_kinds()).alias("kind"))
 
 
-def table_kinds(rows: DataFrame) -> Column:
+def table_kinds() -> Column:
     """Array of kinds of the row's table, computed from its headers."""
     h = F.transform("headers", lambda x: F.lower(x))
 

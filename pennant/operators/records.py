@@ -47,7 +47,7 @@ def source_sport(source: Column) -> Column:
 
 def with_kinds(rows: DataFrame) -> DataFrame:
     """Adds the table's kinds (standings, players, skaters, games, ranking) to each row."""
-    return rows.withColumn("kinds", table_kinds(rows))
+    return rows.withColumn("kinds", table_kinds())
 
 
 def data_position() -> Column:
@@ -317,6 +317,12 @@ def ranking_tables(rows: DataFrame, links: DataFrame, titles: DataFrame, year: i
     headers becomes league ``ranking-<page id>-<slug of title>``; untitled
     tables are 'Ranking N', N counting the page's ranking tables.
     """
+    def named(name: str, other: str) -> Column:
+        """The cell under a header, whatever its case, else the one under ``other``."""
+        at = F.array_position(F.transform("keys", lambda k: F.lower(k)), name)
+        found = F.when(at > 0, F.element_at("vals", F.greatest(at, F.lit(1)).cast("int")))
+        return F.coalesce(F.nullif(found, F.lit("")), F.nullif(cell(other), F.lit("")))
+
     r = with_kinds(rows).filter(F.array_contains("kinds", "ranking")
                                 & (F.col("source") == "bc_basketball"))
     r = r.drop("title").join(links.select("url", "page_id"), "url")
@@ -326,13 +332,15 @@ def ranking_tables(rows: DataFrame, links: DataFrame, titles: DataFrame, year: i
     section = F.when(F.coalesce(F.col("title"), F.lit("")) == "",
                      F.concat(F.lit("Ranking "), n.cast("string"))).otherwise(F.col("title"))
     r = r.withColumn("section", section)
-    team = F.coalesce(first_nonempty("Team", "col_2"), F.lit(""))
+    team = F.coalesce(named("team", "col_2"), F.lit(""))
     out = r.select(
         "capture_id", "table_idx", "row_idx", "url", "fetched_at", "page_id", "section",
         F.concat(F.lit("ranking-"), F.col("page_id"), F.lit("-"), slug(F.col("section"))).alias("league_id"),
         clean_text(F.concat(F.lit("BC Rankings - "), F.col("section"))).alias("display_name"),
         F.lit(str(year)).alias("season_label"),
         team.alias("team_name"),
-        to_long(first_nonempty("Rank", "col_1")).alias("rank"), "keys", "vals")
-    out = out.filter(F.col("team_name") != "")
+        # the hyphen of a tied rank, T-3, is no minus sign
+        F.abs(to_long(named("rank", "col_1"))).alias("rank"), "keys", "vals")
+    # headers repeated inside a table are no teams
+    out = out.filter((F.col("team_name") != "") & (F.lower("team_name") != "team"))
     return out.withColumn("team_key", stable_key(F.lit("bc_basketball_ranking"), F.col("team_name"), length=16))

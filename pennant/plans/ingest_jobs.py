@@ -6,12 +6,13 @@ A run writes, in this order:
 2. its snapshots and issues, each table partitioned by run_id with dynamic
    partition overwrite, so a retried run replaces its own rows and never
    touches other runs;
-3. new versions of the league, team and player dimensions;
-4. a ``finish`` event with the run status and its summary.
+3. a new version of the league, team and player dimensions in a folder of its own;
+4. a ``finish`` event with the run status and its summary, which names that version.
 
-Readers take snapshots only from successful runs, so nothing of a run is
-visible before its finish event. A run that fails stores only its error
-issue and a failed finish event. Every table lives under ``store_dir`` as
+Readers take snapshots only from successful runs and the dimensions from the
+version that the newest finish event names, so nothing of a run is visible
+before its finish event and a run that breaks leaves them as they were. A run
+that fails or breaks stores only its error issues and a failed finish event. Every table lives under ``store_dir`` as
 ``<name>.parquet`` and is read back with :func:`pennant.sources.tables.read_table`.
 """
 
@@ -20,15 +21,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pennant.functions.columns import stable_key
 from pennant.operators import ingest, merge
+from pennant.plans.page_jobs import all_captures, discover_leagues
 from pennant.session import materialize, new_output_dir
-from pennant.sources.tables import SCHEMAS, read_table
+from pennant.sources.captures import expire_captures
+from pennant.sources.tables import DIMENSIONS, SCHEMAS, VERSIONS, read_table
 
 # Settings of the ingest queries: the run time and the season year they assume.
 RUN_TIME = dt.datetime(2026, 12, 20, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -112,7 +117,7 @@ def merge_dimensions(payload: ingest.Payload, dims: dict[str, DataFrame],
     # teams: batch teams, then teams inferred for standings that match none
     tb = keyed(payload.teams).select(
         F.col("league_key").alias("league_id"),
-        merge.team_key(F.col("league_key"), F.col("source_team_id"), F.col("name"))
+        merge.team_key(F.col("source_league_id"), F.col("source_team_id"), F.col("name"))
         .alias("source_team_id"), "name", "short_code", "o")
     teams = merge.upsert_teams(team_dim, tb, now, ["o"])
     st = keyed(payload.standings).withColumnRenamed("source_team_id", "site_team_id")
@@ -126,7 +131,7 @@ def merge_dimensions(payload: ingest.Payload, dims: dict[str, DataFrame],
     ps = merge.resolve_teams(ps, teams)
     ps = ps.withColumn("source_player_key", F.coalesce(
         F.col("source_player_id"),
-        merge.player_key(F.col("league_key"), F.col("team_name"), F.col("player_name"))))
+        merge.player_key(F.col("source_league_id"), F.col("team_name"), F.col("player_name"))))
     pb = ps.select("source", "source_player_key", "source_player_id",
                    F.col("player_name").alias("name"), "team_id", "o")
     players = materialize(merge.upsert_players(player_dim, pb, now, ["o"]), "player_dim")
@@ -170,16 +175,36 @@ def write_run_tables(tables: dict[str, DataFrame], store_dir: str) -> None:
         _write_run_partition(df.select(*SCHEMAS[name].fieldNames()), store_dir, name)
 
 
+def write_dimensions(merged: dict[str, DataFrame], store_dir: str, run_id: str) -> str:
+    """Store a version of the dimensions that nobody reads yet; returns its name."""
+    version = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    for name in DIMENSIONS:
+        merged[name].select(*SCHEMAS[name].fieldNames()).write.parquet(
+            _table(os.path.join(store_dir, VERSIONS, version), name))
+    return version
+
+
+def clear_run(spark: SparkSession, store_dir: str, run_id: str) -> None:
+    """Replace what a broken run stored of its snapshots by nothing."""
+    for name in ("standing_snaps", "game_snaps", "stat_snaps"):
+        if read_table(spark, store_dir, name).where(F.col("run_id") == run_id).isEmpty():
+            continue
+        schema = T.StructType([f for f in SCHEMAS[name].fields if f.name != "run_id"])
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+            os.path.join(_table(store_dir, name), f"run_id={run_id}"))
+
+
 def persist(spark: SparkSession, payload: ingest.Payload, dims: dict[str, DataFrame],
-            store_dir: str, run_id: str, now: dt.datetime) -> None:
-    """Merge one run's records into the dimensions and store its snapshots and issues."""
+            store_dir: str, run_id: str, now: dt.datetime) -> str:
+    """Merge one run's records into the dimensions and store its snapshots and issues.
+
+    Returns the name of the new version of the dimensions.
+    """
     merged = merge_dimensions(payload, dims, now)
     tables = stamp_snapshots(merged, run_id, now)
     tables["issue_log"] = stamp_issues(payload.issues, run_id, now)
     write_run_tables(tables, store_dir)
-    for name in ("league_dim", "team_dim", "player_dim"):
-        merged[name].select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
-            _table(store_dir, name))
+    return write_dimensions(merged, store_dir, run_id)
 
 
 def run_records(captures: DataFrame, robots: DataFrame, scope: ingest.Scope,
@@ -217,9 +242,13 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
     ``scope`` is checked when it is built, so an unknown source fails before
     a run is started. ``dims`` are the stored dimensions to merge into.
     ``enabled`` maps source names to False to leave them out of a run over
-    all sources.
+    all sources. ``run_id`` may hold letters, digits, dots, hyphens and
+    underscores. The stored summary also counts the captures that are past
+    retention, ready for :func:`pennant.plans.store_jobs.expire_captures`.
     """
     run_id = run_id or str(uuid.uuid4())
+    if not re.fullmatch(r"[\w.-]+", run_id, re.ASCII):
+        raise ValueError(f"Not a run id: {run_id!r}")
     now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _append_event(_event(spark, run_id, scope.label, "start", "running", now, None), store_dir)
 
@@ -228,14 +257,16 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
         fatal = materialize(payload.fatal.distinct(), "fatal")
         failed = not fatal.isEmpty()
         if not failed:
-            persist(spark, payload, dims, store_dir, run_id, now)
+            version = persist(spark, payload, dims, store_dir, run_id, now)
             # one row per source: small and bounded by the number of sources
             counts = [r.asDict() for r in _counts(payload).collect()]
+            expired = expire_captures(captures, now)[1].agg(F.sum("expired")).first()[0] or 0
     except Exception as error:
         # a run that breaks must not stay in the ledger as running
         reason = spark.createDataFrame(
             [(scope.source or "all", f"{type(error).__name__}: {error}".splitlines()[0], None)],
             "source string, message string, raw_pointer string")
+        clear_run(spark, store_dir, run_id)
         _close_failed(reason, scope, store_dir, run_id, now)
         raise
     if failed:
@@ -246,7 +277,7 @@ def run(spark: SparkSession, captures: DataFrame, robots: DataFrame,
 
     totals = {k: sum(int(r[k]) for r in counts) for k in KINDS}
     _append_event(_event(spark, run_id, scope.label, "finish", "success", now,
-                         json.dumps(totals, ensure_ascii=False)), store_dir)
+                         json.dumps(totals | {"expired_captures": expired, "dimensions": version})), store_dir)
     return _summary_frame(spark, run_id, scope.label, "success", counts)
 
 
@@ -264,8 +295,7 @@ def _summary_frame(spark: SparkSession, run_id: str, label: str, status: str,
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict]:
     dims = {n: read_table(spark, data_dir, n) for n in ("league_dim", "team_dim", "player_dim")}
-    return (read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "robots_files"),
-            dims)
+    return all_captures(spark, data_dir), read_table(spark, data_dir, "robots_files"), dims
 
 
 def _run_query(spark: SparkSession, data_dir: str, scope: ingest.Scope) -> DataFrame:
@@ -288,7 +318,6 @@ def ingest_league(spark: SparkSession, data_dir: str, source: str = "bc_football
                   league_id: str | None = None) -> DataFrame:
     """One league run; by default the first league the football seed pages link."""
     if league_id is None:
-        from pennant.plans.page_jobs import discover_leagues
         found = (discover_leagues(spark, data_dir).filter(F.col("source") == source)
                  .agg(F.min("league_id").alias("league_id")).collect())
         league_id = found[0]["league_id"] or "0"

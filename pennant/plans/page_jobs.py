@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pennant.functions import columns as C
 from pennant.operators import discovery, pages, records, textgames
-from pennant.session import materialize, new_output_dir
+from pennant.session import keep_keys, materialize, new_output_dir
 from pennant.sources import captures as cap
 from pennant.sources.robots import robots_filter as robots_join
 from pennant.sources.tables import check_schema, read_table
@@ -80,10 +80,7 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title of each table with data rows: the nearest heading among the 8 elements before it."""
-    # the parse feeds two branches, so it is written once and read by both
-    p = materialize(parsed(spark, data_dir), "parsed_pages")
-    with_rows = pages.table_rows(p).select("capture_id", "table_idx").distinct()
-    return pages.table_titles(p).join(with_rows, ["capture_id", "table_idx"], "left_semi")
+    return pages.table_titles(parsed(spark, data_dir))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,10 +369,11 @@ RANKING_YEAR = 2026
 
 def _ranking_rows(spark: SparkSession, data_dir: str, year: int = RANKING_YEAR) -> DataFrame:
     """Ranking-table rows of the ranking pages that basketball pages link to."""
-    p = materialize(parsed(spark, data_dir, F.col("source") == "bc_basketball"),
-                    "basketball_pages")
-    links = discovery.ranking_links(pages.page_links(p))
-    ranked = p.join(links.select("url"), "url", "left_semi")
+    basketball = cap.usable_pages(all_captures(spark, data_dir), "html").where("source = 'bc_basketball'")
+    # only pages that name a ranking page can link to one
+    linking = pages.parse_pages(basketball.where(F.col("body").contains("custom_page")))
+    links = materialize(discovery.ranking_links(pages.page_links(linking)), "ranking_links")
+    ranked = materialize(pages.parse_pages(keep_keys(basketball, links, "url")), "ranking_pages")
     return records.ranking_tables(pages.table_rows(ranked), links, pages.table_titles(ranked), year)
 
 

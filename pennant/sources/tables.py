@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
@@ -55,13 +56,32 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+DIMENSIONS = ("league_dim", "team_dim", "player_dim")
+VERSIONS = "dimensions"     # folder of a store that holds a subfolder for each version of them
+
+
+def _published(spark: SparkSession, data_dir: str) -> str:
+    """The folder that holds the dimensions: that of the version named by the newest finish event, if any."""
+    versions = os.path.join(data_dir, VERSIONS)
+    if not _exists(spark, versions):
+        return data_dir
+    done = read_table(spark, data_dir, "run_events").where("event = 'finish' AND status = 'success'").select(
+        F.get_json_object("summary_json", f"$.{VERSIONS}").alias("version"), "at", "event_id").where("version IS NOT NULL")
+    newest = done.agg(F.max_by("version", F.struct("at", "event_id"))).first()[0]
+    return os.path.join(versions, newest) if newest else versions
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table from ``<data_dir>/<name>.parquet`` (file or folder).
 
-    A table that does not exist yet reads as an empty DataFrame with its full
-    schema, so views over a fresh store return no rows instead of failing.
+    In a store that ingest runs write, dimensions are read in the version that the
+    newest successful run published. A table that does not exist yet reads as an
+    empty DataFrame with its full schema, so views over a fresh store return no
+    rows instead of failing.
     """
     schema = SCHEMAS[name]
+    if name in DIMENSIONS:
+        data_dir = _published(spark, data_dir)
     path = os.path.join(data_dir, f"{name}.parquet")
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)

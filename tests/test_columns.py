@@ -55,7 +55,7 @@ def test_classify_sport_priority(spark):
 
 
 def test_infer_source_shapes(spark):
-    values = ["hmhshl-main", "ranking-7-top", "969a2f20-08c5-4be6-ba54-13b60f2a8300",
+    values = ["hmhshl-main", "ranking-7-top", "4be1c0de-77aa-4d10-9c3e-5f00a1b2c3d4",
               "969A2F20-08C5-4BE6-BA54-13B60F2A8300", "20871", "12a", ""]
     assert _one(spark, values, C.infer_source) == [
         "hmhshl", "bc_basketball", "rseq", "rseq", "bc", "unknown", "unknown"]

@@ -86,14 +86,14 @@ def test_resolve_url_rfc3986(spark):
 
 def test_markup_patterns(spark):
     bodies = ['<script>window.location = "w.cfm"; this.location="t.cfm";</script>',
-              '<iframe src="x?LEAGUEID=969a2f20-08c5-4be6-ba54-13b60f2a8300&y=1">',
+              '<iframe src="x?LEAGUEID=4be1c0de-77aa-4d10-9c3e-5f00a1b2c3d4&y=1">',
               "<p>leagueID=20871 in 2019</p>"]
     df = _pages(spark, bodies)
     edges = {r["capture_id"]: r["target"] for r in pages.redirect_edges(df).collect()}
     assert edges == {1: "t.cfm"}
     ids = {r["capture_id"]: r["league_id"] for r in pages.embedded_league_ids(df).collect()}
     # the parameter name matches in any case, so leagueID=20871 is an id too
-    assert ids == {1: None, 2: "969a2f20-08c5-4be6-ba54-13b60f2a8300", 3: "20871"}
+    assert ids == {1: None, 2: "4be1c0de-77aa-4d10-9c3e-5f00a1b2c3d4", 3: "20871"}
     seasons = {r["capture_id"]: r["season_label"] for r in pages.season_labels(df).collect()}
     assert seasons == {1: None, 2: None, 3: "2087"}
 
