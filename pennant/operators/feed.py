@@ -123,6 +123,22 @@ def _element_list(doc: Column, key: str) -> Column:
 
 # --- records -----------------------------------------------------------------------
 
+def league_sport() -> Column:
+    """A document's sport: by its sport name, else by the address ``hint_url`` of the page that embeds it."""
+    t = F.col("typed")
+    name = F.when(F.schema_of_variant(field(t, "SportName")) == "STRING", F.nullif(json_text(t, "SportName"), F.lit("")))
+    return classify_sport(F.coalesce(name, F.col("hint_url"), F.lit("")))
+
+
+def with_hints(docs: DataFrame, page_hints: DataFrame) -> DataFrame:
+    """Documents with ``hint_url``, the newest usable league page that embeds each one's id.
+
+    ``page_hints`` (league_id, url) has one short row per league and is to be a
+    stored table, so that its size is known and documents need not move.
+    """
+    return docs.join(page_hints.select("league_id", F.col("url").alias("hint_url")), "league_id", "left")
+
+
 def feed_leagues(docs: DataFrame, page_hints: DataFrame | None = None) -> DataFrame:
     """One league per document.
 
@@ -131,18 +147,12 @@ def feed_leagues(docs: DataFrame, page_hints: DataFrame | None = None) -> DataFr
     Without it, ``docs`` carries that URL as ``hint_url`` (NULL when unknown).
     """
     t = F.col("typed")
-    sport_name = F.when(F.schema_of_variant(field(t, "SportName")) == "STRING",
-                        F.nullif(json_text(t, "SportName"), F.lit("")))
-    if page_hints is not None:
-        hints = page_hints.select("league_id", F.col("url").alias("hint_url"))
-        docs = docs.join(hints, "league_id", "left")
+    docs = docs if page_hints is None else with_hints(docs, page_hints)
     name = first_truthy(t, "LeagueName")
     season = clean_text(first_truthy(t, "SchoolYearYears"))
     return (docs
             .select("capture_id", "fetched_at", "league_id",
-                    F.when(sport_name.isNotNull(), classify_sport(sport_name))
-                    .when(F.col("hint_url").isNotNull(), classify_sport(F.col("hint_url")))
-                    .otherwise(F.lit("unknown")).alias("sport"),
+                    league_sport().alias("sport"),
                     F.lit(FEED_PROVINCE).alias("province"),
                     F.nullif(season, F.lit("")).alias("season_label"),
                     clean_text(F.coalesce(name, F.concat(F.lit("RSEQ "), F.col("league_id"))))
@@ -213,24 +223,24 @@ def feed_games(docs: DataFrame) -> DataFrame:
     return out.filter((F.col("home_team") != "") & (F.col("away_team") != ""))
 
 
-def feed_player_stats(docs: DataFrame, leagues: DataFrame) -> DataFrame:
+def feed_player_stats(docs: DataFrame) -> DataFrame:
     """Player statistics of every top-level ``League...Stats`` list of objects.
 
     The list's key is the stat group. Metrics are the row's other members in
     document order, cleaned, with empty and null values left out; the five
-    slots follow the league's sport. ``leagues`` gives the sport per document
-    (capture_id, sport).
+    slots follow the league's sport, for which ``docs`` carries ``hint_url``
+    (see :func:`with_hints`).
     """
-    groups = docs.select("capture_id", "fetched_at", "league_id",
+    groups = docs.select("capture_id", "fetched_at", "league_id", league_sport().alias("sport"),
                          F.posexplode(F.map_entries("doc")).alias("group_pos", "g"))
     groups = groups.filter(F.col("g.key").startswith("League") & F.col("g.key").endswith("Stats"))
-    groups = groups.select("capture_id", "fetched_at", "league_id", "group_pos",
+    groups = groups.select("capture_id", "fetched_at", "league_id", "sport", "group_pos",
                            F.col("g.key").alias("stat_group"),
                            F.from_json("g.value", "array<string>").alias("rows"))
     # a list whose first element is an object
     groups = groups.filter((F.size("rows") > 0)
                            & F.get(F.col("rows"), 0).startswith("{"))
-    rows = (groups.select("capture_id", "fetched_at", "league_id", "group_pos", "stat_group",
+    rows = (groups.select("capture_id", "fetched_at", "league_id", "sport", "group_pos", "stat_group",
                           F.posexplode("rows").alias("pos", "e"))
             .withColumn("pos", F.col("pos").cast("int"))
             .withColumn("ev", F.try_parse_json("e"))
@@ -250,7 +260,7 @@ def feed_player_stats(docs: DataFrame, leagues: DataFrame) -> DataFrame:
     rank = F.coalesce(F.nullif(to_long(json_text(e, "Position")), F.lit(0)),
                       (F.col("pos") + 1).cast("bigint"))
     out = rows.select(
-        "capture_id", "fetched_at", "group_pos", "pos", "league_id", "stat_group",
+        "capture_id", "fetched_at", "group_pos", "pos", "league_id", "sport", "stat_group",
         first_truthy(e, "AthleteId").alias("source_player_id"),
         clean_text(full).alias("player_name"),
         F.nullif(clean_text(first_truthy(e, "TeamName")), F.lit("")).alias("team_name"),
@@ -258,9 +268,7 @@ def feed_player_stats(docs: DataFrame, leagues: DataFrame) -> DataFrame:
         F.transform(entries, lambda x: x["k"]).alias("metric_keys"),
         F.transform(entries, lambda x: x["v"]).alias("metric_vals"))
     out = out.filter(F.col("player_name") != "")
-    out = out.join(leagues.select("capture_id", "sport"), "capture_id", "left")
-    return out.select("*", *primary_metric_slots(F.col("metric_keys"), F.col("metric_vals"),
-                                           F.coalesce(F.col("sport"), F.lit("unknown"))),
+    return out.select("*", *primary_metric_slots(F.col("metric_keys"), F.col("metric_vals"), F.col("sport")),
                       canonical_json_of_map(F.map_from_arrays("metric_keys", "metric_vals"))
                       .alias("metrics_json"))
 

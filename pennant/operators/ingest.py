@@ -238,7 +238,7 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
                         "province", "season_label", "display_name",
                         F.to_json(F.struct("league_url", "api_url")).alias("metadata_json"),
                         o_of(lg, 0, None).alias("o"))
-    d2 = docs.select("capture_id", "fetched_at", "league_id", "doc", "typed", "doc_o")
+    d2 = docs.select("capture_id", "fetched_at", "league_id", "hint_url", "doc", "typed", "doc_o")
     t = feed.feed_teams(d2).join(d2.select("capture_id", "doc_o"), "capture_id")
     teams = t.select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                      F.col("team_id").alias("source_team_id"), "name", "short_code",
@@ -251,7 +251,7 @@ def feed_payload(spark, fetched: DataFrame, scope: Scope) -> Payload:
     games = g.select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                      "source_game_id", "date_time", "home_team", "away_team", "home_score",
                      "away_score", "status", "venue", "custom_json", o_of(g, 3, "pos").alias("o"))
-    ps = feed.feed_player_stats(d2, lg.select("capture_id", "sport"))
+    ps = feed.feed_player_stats(d2)
     ps = ps.join(d2.select("capture_id", "doc_o"), "capture_id")
     stats = ps.select(src.alias("source"), F.col("league_id").alias("source_league_id"),
                       "source_player_id", "player_name", "team_name", "stat_group", "rank",
@@ -341,7 +341,7 @@ def game_records(parsed: DataFrame, source: str, league: Column, stage: int,
               F.col("row_idx")).alias("o"))
     if not fallback:
         return table_out, None
-    text_pages = parsed.join(table.select("capture_id").distinct(), "capture_id", "left_anti")
+    text_pages = parsed.where(~records.has_table_games())
     text = textgames.text_games(text_pages)
     custom = (F.lit('{"fallback":true}') if source == "bc_football"
               else F.to_json(F.struct(F.col("url").alias("raw_pointer"))))

@@ -54,29 +54,31 @@ def table_rows(parsed: DataFrame) -> DataFrame:
                        "headers", keys.alias("keys"), vals.alias("vals"))
 
 
-def _data_tables(parsed: DataFrame) -> DataFrame:
-    """Every table with its cleaned headers, its data rows and the elements before it."""
-    tables = parsed.select("capture_id", "url", "source", "fetched_at", "title",
-                           F.posexplode("tables").alias("table_idx", "t"))
-    headers = F.transform(
-        "t.headers",
-        lambda h, i: F.coalesce(F.nullif(F.btrim(clean_text(h), F.lit("#")), F.lit("")),
-                                F.concat(F.lit("col_"), (i + 1).cast("string"))))
-    tables = tables.select("capture_id", "url", "source", "fetched_at", "title", "table_idx",
-                           F.col("t.prev").alias("prev"), headers.alias("headers"),
-                           F.transform("t.rows", lambda r, i: F.struct(
-                               i.alias("row_idx"), r["has_th"].alias("has_th"),
-                               r["has_td"].alias("has_td"),
-                               F.transform(r["cells"], lambda c: clean_text(c)).alias("vals")))
-                           .alias("rows"))
-
-    def keep(r: Column) -> Column:
+def data_tables() -> Column:
+    """The parsed page's tables, each with cleaned headers, its data rows and the elements before it."""
+    def cleaned(t: Column) -> Column:
+        headers = F.transform(t["headers"], lambda h, i: F.coalesce(
+            F.nullif(F.btrim(clean_text(h), F.lit("#")), F.lit("")), F.concat(F.lit("col_"), (i + 1).cast("string"))))
+        rows = F.transform(t["rows"], lambda r, i: F.struct(
+            i.alias("row_idx"), r["has_th"].alias("has_th"), r["has_td"].alias("has_td"),
+            F.transform(r["cells"], lambda c: clean_text(c)).alias("vals")))
+        return F.struct(t["prev"].alias("prev"), headers.alias("headers"), rows.alias("rows"))
+
+    def keep(headers: Column, r: Column) -> Column:
         n = F.size(r["vals"])
         return (~(r["has_th"] & ~r["has_td"]) & (n > 0)
                 & F.exists(r["vals"], lambda v: v != "")
-                & ~((F.size("headers") > 0) & (F.slice("headers", 1, n) == r["vals"])))
+                & ~((F.size(headers) > 0) & (F.slice(headers, 1, n) == r["vals"])))
+
+    return F.transform(F.transform("tables", cleaned), lambda t: F.struct(
+        t["prev"].alias("prev"), t["headers"].alias("headers"),
+        F.filter(t["rows"], lambda r: keep(t["headers"], r)).alias("rows")))
 
-    return tables.withColumn("rows", F.filter("rows", keep))
+
+def _data_tables(parsed: DataFrame) -> DataFrame:
+    """One row per table of :func:`data_tables`."""
+    return parsed.select("capture_id", "url", "source", "fetched_at", "title",
+                         F.posexplode(data_tables()).alias("table_idx", "t")).select("*", "t.*").drop("t")
 
 
 def cell(key: str) -> Column:
@@ -187,9 +189,9 @@ def classify_tables(rows: DataFrame) -> DataFrame:
     return rows.where("position = 1").select("capture_id", "table_idx", F.explode(table_kinds()).alias("kind"))
 
 
-def table_kinds() -> Column:
-    """Array of kinds of the row's table, computed from its headers."""
-    h = F.transform("headers", lambda x: F.lower(x))
+def table_kinds(headers: Column | str = "headers") -> Column:
+    """Array of the kinds of a table, computed from its headers."""
+    h = F.transform(headers, lambda x: F.lower(x))
 
     def has(name: str) -> Column:
         return F.array_contains(h, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennant.functions.columns import (METRIC_PRIORITY, clean_text, slug, stable_key,
                                        to_double, to_long)
-from pennant.operators.pages import cell, first_nonempty, page_name, season_label, table_kinds
+from pennant.operators.pages import cell, data_tables, first_nonempty, page_name, season_label, table_kinds
 
 SOURCE_SPORT = {"bc_football": "football", "bc_basketball": "basketball", "hmhshl": "hockey"}
 HOCKEY_LEAGUE = {"league_id": "hmhshl", "display_name": "Metro High School Hockey",
@@ -234,6 +234,30 @@ def schedule_page() -> Column:
     return _url_has("schedules.cfm", "/schedule/", "/results/")
 
 
+def has_table_games() -> Column:
+    """Whether a parsed page has a games table with a row that names both teams.
+
+    Decided inside the page's row, so that pages that need another way of reading
+    are told apart without a join.
+    """
+    def named(vals: Column, headers: Column, aliases: list[str]) -> Column:
+        h = F.slice(headers, 1, F.size(vals))
+        found = F.lit(False)
+        for alias in aliases:
+            back = F.array_position(F.reverse(h), alias)    # a repeated header means its last column
+            value = F.get(vals, (F.size(h) - back).cast("int"))
+            found = found | F.coalesce((back > 0) & (value != ""), F.lit(False))
+        return found
+
+    def holds(t: Column, sites: str) -> Column:
+        names = GAME_ALIASES[sites]
+        return F.array_contains(table_kinds(t["headers"]), "games") & F.exists(t["rows"], lambda r: named(
+            r["vals"], t["headers"], names["home"]) & named(r["vals"], t["headers"], names["away"]))
+
+    # the sites differ only in which of two names comes first
+    return F.exists(data_tables(), lambda t: holds(t, "bc"))
+
+
 def html_games(rows: DataFrame) -> DataFrame:
     """Game records from games tables of schedule pages; both teams required."""
     r = with_kinds(rows).filter(schedule_page() & F.array_contains("kinds", "games")

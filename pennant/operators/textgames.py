@@ -178,18 +178,16 @@ def games_with_fallback(pages: DataFrame, table_games: DataFrame) -> tuple[DataF
     """(games, issues) of schedule pages: table games, else text games plus an info issue.
 
     ``pages`` are parsed schedule pages that may fall back (see
-    :func:`schedule_text_pages`); ``table_games`` are their table game rows.
-    Pages with table games are found with a grouped distinct on capture_id,
-    a small side that the planner can broadcast into the anti join.
+    :func:`schedule_text_pages`) and know whether they have table games as
+    ``has_games``; ``table_games`` are the games of those that do.
     """
-    with_table = table_games.select("capture_id").distinct()
-    table = table_games.join(pages.select("capture_id"), "capture_id", "left_semi").select(
+    table = table_games.select(
         "capture_id",
         F.concat(F.lit("t:"), F.col("table_idx").cast("string"), F.lit(":"),
                  F.col("row_idx").cast("string")).alias("row_id"),
         "home_team", "away_team", "home_score", "away_score", "status",
         F.lit(False).alias("fallback"))
-    fallback_pages = pages.join(with_table, "capture_id", "left_anti")
+    fallback_pages = pages.where("NOT has_games")
     text = text_games(fallback_pages).select(
         "capture_id", F.concat(F.lit("l:"), F.col("line_no").cast("string")).alias("row_id"),
         "home_team", "away_team", "home_score", "away_score", "status",

@@ -236,14 +236,17 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def surviving_records(spark: SparkSession, data_dir: str, leagues: DataFrame) -> dict[str, DataFrame]:
     """Standings, player statistics and games of the BC sites without those of failed leagues.
 
-    ``leagues`` has source, league_id and ``failed``. Pages are parsed once for all three.
+    ``leagues`` has source, league_id and ``failed``. Only pages that hold such
+    records and whose league passed are parsed, once for all three.
     """
-    found = materialize(rows(spark, data_dir, F.col("source").isin(records.BC_SOURCES)), "bc_rows")
-    failed = leagues.filter("failed").select("source", "league_id")
-    kinds = {"standings": records.html_standings(found).select(*STANDING_OUT),
-             "player_stats": records.html_player_stats(found).select(*STAT_OUT),
-             "games": records.html_games(found).select(*GAME_OUT, "league_id")}
-    return {name: df.join(failed, ["source", "league_id"], "left_anti") for name, df in kinds.items()}
+    wanted = standings_page() | records.schedule_page() | F.col("url").contains("stats_")
+    league_pages = usable_html(spark, data_dir, F.col("source").isin(records.BC_SOURCES) & wanted)
+    league_pages = league_pages.withColumn("league_id", records.league_param(F.col("url"))).join(
+        leagues.filter("failed").select("source", "league_id"), ["source", "league_id"], "left_anti")
+    found = materialize(pages.table_rows(pages.parse_pages(league_pages)), "bc_rows")
+    return {"standings": records.html_standings(found).select(*STANDING_OUT),
+            "player_stats": records.html_player_stats(found).select(*STAT_OUT),
+            "games": records.html_games(found).select(*GAME_OUT, "league_id")}
 
 
 def league_endpoints_for(spark: SparkSession, data_dir: str, leagues: DataFrame) -> DataFrame:
@@ -327,7 +330,8 @@ def html_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed schedule pages that may fall back to text cards, written once."""
-    return materialize(parsed(spark, data_dir, textgames.schedule_text_pages()), "schedule_pages")
+    p = parsed(spark, data_dir, textgames.schedule_text_pages())
+    return materialize(p.withColumn("has_games", records.has_table_games()), "schedule_pages")
 
 
 def text_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +360,7 @@ def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def games_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule games with the text fallback; the fallback issues are written alongside."""
     sched = _schedule_pages(spark, data_dir)
-    table = records.html_games(pages.table_rows(sched))
+    table = records.html_games(pages.table_rows(sched.where("has_games")))
     games, issues = textgames.games_with_fallback(sched, table)
     issues.write.mode("overwrite").parquet(new_output_dir(spark, "fallback_issues"))
     return games

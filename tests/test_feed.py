@@ -93,8 +93,8 @@ def test_games_lists_in_order(spark):
 
 def test_player_stats_groups_and_metric_order(spark):
     docs = _docs(spark, [json.dumps(DOC)])
-    leagues = feed.feed_leagues(docs, spark.createDataFrame([], "league_id string, url string"))
-    ps = feed.feed_player_stats(docs, leagues).orderBy("pos").collect()
+    hints = spark.createDataFrame([], "league_id string, url string")
+    ps = feed.feed_player_stats(feed.with_hints(docs, hints)).orderBy("pos").collect()
     assert [r["stat_group"] for r in ps] == ["LeagueScorerStats", "LeagueScorerStats"]
     first, second = ps
     assert first["player_name"] == "Ana Roy" and first["rank"] == 1
