@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.graph import settle
+from pennant.llm.near_duplicates import word_frequencies
 from pennant.llm.words import _C, FOLDED, Words, mix, parts
 from pennant.session import materialize
 
@@ -34,16 +35,35 @@ HASHES = 3
 DRIFT = 64          # places by which edits may shift matching windows against each other
 MISS = 4            # a differing word weighs as much as this many equal ones
 AROUND = 64         # words on either side by which windows of one shingle are compared
+RARE = 256          # documents that may hold a word before its shingles stand back in a window
 BLOCK = 500         # windows of one shingle that are compared with as many others in one go
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * _C)
 
 
-def compact_windows(shingles: np.ndarray, texts: np.ndarray, number: int,
+def common_levels(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """For each bucket of words, how many times the number of its documents doubles beyond ``RARE``."""
+    idf = word_frequencies(docs, text).astype(np.float64)
+    # a bucket without words tells the number of documents
+    return np.clip(np.log2(np.exp(idf.max() - idf) / RARE), 0, 31).astype(np.uint8)
+
+
+def shingle_levels(words: Words, at: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The level of each shingle's rarest word."""
+    own = levels[(words.hashes >> np.uint64(44)).astype(np.int64)]
+    return np.min([own[np.minimum(at + k, len(own) - 1)] for k in range(SHINGLE)], 0) if len(own) else own
+
+
+def compact_windows(shingles: np.ndarray, texts: np.ndarray, number: int, level: np.ndarray | int = 0,
                     width: int = WORDS - SHINGLE + 1) -> np.ndarray:
-    """Places of the shingles that are smallest in some run of ``width`` shingles of one text."""
+    """Places of the shingles that are smallest in some run of ``width`` shingles of one text.
+
+    Shingles of a lower ``level`` are smaller than all others; equal ones are
+    ordered by their hash.
+    """
     if len(shingles) < width:
         return np.empty(0, np.int64)
-    order = mix(shingles ^ _SEEDS[number]) & ~np.uint64(0xFFFFFFFF) | np.arange(len(shingles), dtype=np.uint64)
+    order = mix(shingles ^ _SEEDS[number]) >> np.uint64(5) | np.asarray(level, np.uint64) << np.uint64(59)
+    order = order & ~np.uint64(0xFFFFFFFF) | np.arange(len(shingles), dtype=np.uint64)
     low, span = order, 1
     while span < width:
         step = min(span, width - span)
@@ -138,13 +158,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = known.schema["id"].dataType.simpleString()
 
+    levels = docs.sparkSession.sparkContext.broadcast(common_levels(known))
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in parts(batches):
             words = Words(texts, FOLDED)
             shingles, at = words.shingles(SHINGLE)
             owners, places = words.texts[at], words.places()[at]
+            level = shingle_levels(words, at, levels.value)
             for number in range(HASHES):
-                found = compact_windows(shingles, owners, number)
+                found = compact_windows(shingles, owners, number, level)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(mix(shingles[found] + np.uint64(number)).view(np.int64)),
                      part.column("id").take(pa.array(owners[found])), pa.array(places[found].astype(np.int32))],
@@ -160,10 +183,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in parts(batches):
             words = Words(texts, FOLDED)
+            codes = (words.hashes >> np.uint64(48)).astype(np.uint16)     # 1 in 65,536 pairs of words looks equal by chance
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(
-                    pa.array(words.bounds.astype(np.int32)), pa.array((words.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                names=["id", "words"])
+                [part.column("id"), pa.array([codes[a:b].tobytes() for a, b in zip(words.bounds, words.bounds[1:], strict=False)],
+                                             pa.binary())], names=["id", "words"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +194,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             for own, other, a, b, matches in zip(*(batch.column(c) for c in ("id", "other", "words", "earlier", "matches")), strict=True):
                 places = [(m["at"], m["to"]) for m in matches.as_py()]
                 rows += [(own.as_py(), s, n, other.as_py(), t, equal / n) for s, n, t, equal in
-                         shared_runs(a.values.to_numpy(), b.values.to_numpy(), places)]
+                         shared_runs(*(np.frombuffer(x.as_buffer(), np.uint16) for x in (a, b)), places)]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = [batch.schema.field("id").type, pa.int64(), pa.int64(), batch.schema.field("id").type, pa.int64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -181,7 +204,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         pairs = settle(matches.groupBy("id", "other").agg(F.collect_set(F.struct("at", "to")).alias("matches")))
         wanted = pairs.select("id").union(pairs.select("other")).distinct()
         texts = materialize(known.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(
-            hashed, f"id {kind}, words array<int>"), "words")
+            hashed, f"id {kind}, words binary"), "words")
         both = pairs.join(texts, "id").join(texts.toDF("other", "earlier"), "other")
         return settle(both.mapInArrow(align, f"`{key}` {kind}, first_word long, n_words long, earlier_id {kind}, "
                                              "earlier_word long, similarity double").where("similarity >= 0.8"))
