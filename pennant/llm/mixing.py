@@ -139,7 +139,7 @@ def plan_copies(sized: DataFrame, give: dict[tuple, int], sizes: dict[tuple, int
 
 def mix_sources(docs: DataFrame, sources: Column, share: float = SHARE, key: str = "doc_id",
                 text: str = "text", repeats: int = REPEATS) -> tuple[DataFrame, dict, dict]:
-    """``docs`` with ``size`` in words and ``copies``, how often each document is taken.
+    """How often each document is taken: ``doc`` (all its columns), ``size`` in words and ``copies``.
 
     ``sources`` is the array of sources that a document belongs to; null is a
     source of its own. Also returned are the words and the target of each
@@ -147,9 +147,10 @@ def mix_sources(docs: DataFrame, sources: Column, share: float = SHARE, key: str
     has size 0 and is never short of its target. Texts do not move: only sizes
     are added up, and the plan, a row for each set of sources, is sent out.
     """
-    docs = docs.withColumn("size", word_count(text)).withColumn("grp", F.array_sort(F.array_distinct(sources)))
-    sized = docs.select("grp", place_in_order(key).alias("place"), "size")
-    sized = settle(sized)
+    # the documents' own columns stay in a struct, whatever their names
+    docs = docs.select(F.struct(*docs.columns).alias("doc"), word_count(text).alias("size"),
+                       F.array_sort(F.array_distinct(sources)).alias("grp"), place_in_order(key).alias("place"))
+    sized = settle(docs.select("grp", "place", "size"))
     groups = {tuple(r.grp): r.size for r in sized.groupBy("grp").agg(F.sum("size").alias("size")).collect()}
     sizes: dict[str | None, int] = {}
     for group, size in groups.items():
@@ -157,9 +158,9 @@ def mix_sources(docs: DataFrame, sources: Column, share: float = SHARE, key: str
             sizes[source] = sizes.get(source, 0) + size
     targets = source_targets(sizes, share, repeats=repeats)
     plan = plan_copies(sized, route(groups, targets, repeats), groups)
-    again = (place_in_order(key) <= F.col("last")).cast("int")
+    again = (F.col("place") <= F.col("last")).cast("int")
     taken = docs.withColumn("k", F.to_json(F.struct("grp"))).join(F.broadcast(plan), "k", "left") \
-        .withColumn("copies", F.coalesce(F.col("copies") + again, F.lit(0))).drop("k", "last", "grp")
+        .select("doc", "size", F.coalesce(F.col("copies") + again, F.lit(0)).alias("copies"))
     return taken, sizes, targets
 
 
@@ -169,5 +170,5 @@ def mix_report(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     per_source = F.broadcast(spark.createDataFrame(
         [(s, sizes[s], targets[s]) for s in sizes], "name string, source_size long, target double"))
-    return taken.join(per_source, F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken.join(per_source, F.col("doc.source").eqNullSafe(F.col("name")), "left").select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

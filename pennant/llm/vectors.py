@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,23 +114,33 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, key: str =
 
     Vectors link if their cosine, in double precision, is ``similarity`` or
     more. Vectors that are null, empty, zero or hold nulls or non-finite values
-    link with nothing, nor do those of another length than most. Rows without an
+    link with nothing. Vectors of different lengths never link. Rows without an
     id link with nothing either. Rows that repeat an id count as one vector.
     """
-    spark = vectors.sparkSession
     everything = vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("v"))
-    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    usable = everything.where(F.col("id").isNotNull() & (F.size("v") > 0) & (square > 0)
-                              & (square < float("inf")) & ~F.isnan(square))
-    lengths = usable.groupBy(F.size("v").alias("n")).agg(F.count("*").alias("rows")) \
-        .orderBy(F.desc("rows"), "n").take(1)
+    # a null entry makes this null, and NaN is greater than infinity
+    sizes = F.aggregate("v", F.lit(0.0), lambda s, x: F.when(x.isNotNull() & s.isNotNull(), F.greatest(s, F.abs(x))))
+    usable = everything.where(F.col("id").isNotNull() & (sizes > 0) & (sizes < float("inf")))
+    # one row per length
+    lengths = sorted(tuple(r) for r in usable.groupBy(F.size("v")).count().collect())
     none = everything.select(F.col("id").alias(key)).distinct()
     if not lengths:
         return none.select(key, F.lit(0).cast("long").alias("n_links"),
                            F.col(key).alias("component_id"), F.lit(True).alias("kept"))
-    dimension, rows = lengths[0]
+    usable = usable.dropDuplicates(["id"])
+    found = settle(reduce(DataFrame.union, [
+        _find_links(usable.where(F.size("v") == dimension), dimension, rows, similarity) for dimension, rows in lengths]))
+    counts = found.groupBy(F.col("a").alias(key)).agg(F.sum("n").alias("n_links"))
+    parts = connected_components(found.select("a", "b")).withColumnRenamed("id", key)
+    return none.join(counts, key, "left").join(parts, key, "left").select(
+        key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component", key).alias("component_id"),
+        F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
+
+
+def _find_links(usable: DataFrame, dimension: int, rows: int, similarity: float) -> DataFrame:
+    """(a, b, n): the links n that each of ``rows`` vectors of one length has in a place, and the first row b linked there."""
     size, groups, half, least = calibrate(rows, similarity)
-    usable = usable.where(F.size("v") == dimension).dropDuplicates(["id"])
 
     def unit(v: np.ndarray) -> np.ndarray:
         v = v / np.abs(v).max(1, keepdims=True)
@@ -203,11 +213,4 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, key: str =
             yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[head[at]]), pa.array(links[at])],
                                              names=["a", "b", "n"])
 
-    found = gathered.mapInArrow(compare, f"a {kind}, b {kind}, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    found = settle(found)
-    counts = found.groupBy(F.col("a").alias(key)).agg(F.sum("n").alias("n_links"))
-    parts = connected_components(found.select("a", "b")).withColumnRenamed("id", key)
-    return none.join(counts, key, "left").join(parts, key, "left").select(
-        key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", key).alias("component_id"),
-        F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
+    return gathered.mapInArrow(compare, f"a {kind}, b {kind}, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pennant.llm import graph, lines, mixing, near_duplicates, passages, vectors
 from pennant.llm.words import parts
 
@@ -217,3 +218,19 @@ def test_empty_tables(spark):
     assert lines.drop_repeated_lines(docs).count() == 0
     assert passages.repeated_passages(docs).count() == 0
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_any_length_and_size_link(spark):
+    rows = [(1, [1e200, 1e200]), (2, [1e200, 1e200]), (3, [1.0] * 3), (4, [2.0] * 3), (5, [1.0, 0.0]), (6, [1e-200] * 3)]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3)}
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "source", "k", "grp", "last", "copies", "size", "doc", "place", "n_chars"]
+    rows = [(i, "w " * 5, "ab"[i % 2], *range(i, i + 8)) for i in range(200)]
+    docs = spark.createDataFrame(rows, names)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == names
+    assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 250
