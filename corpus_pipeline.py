@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions wanted of their sources; those taken twice come twice."""
     taken, _, _ = mixing.mix_sources(docs, F.array("source"))
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return taken.where("copies > 0").select(*docs.columns, times.alias("_time")).drop("_time")
+    return taken.where("copies > 0").select("doc", times).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
