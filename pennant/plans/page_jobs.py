@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.functions import columns as C
 from pennant.operators import discovery, pages, records, textgames
 from pennant.session import keep_keys, materialize, new_output_dir
 from pennant.sources import captures as cap
