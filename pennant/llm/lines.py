@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 from pennant.llm.graph import settle
 from pennant.llm.words import _C, LINES, SPACED, Texts, Words, mix, parts, powers
 
-LEAST_WORDS = 3     # shorter lines, such as headings and brackets, recur by chance and stay
-LEAST_EDITED = 10   # a line that differs by a word must be this long to count as a repeat
+LEAST_EDITED = 5    # with one word edited, lines this long still agree in four words of five
 
 
 def hash_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +90,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """(id, line) of every line that repeats an earlier one; lines count from 0.
 
     Earlier means a smaller document id, then a smaller line number. Empty
-    lines and lines of fewer than three words are never repeats, and lines of
-    fewer than ten words only if they are equal. Null texts have no lines; rows without an id take no part.
+    lines are never repeats. Lines of fewer than five words repeat only lines
+    that are equal, since one word is over a fifth of them. Null texts have no
+    lines; rows without an id take no part.
     """
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = known.schema["id"].dataType.simpleString()
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in parts(batches):
             own = TextLines(texts)
-            keep = own.n_words >= LEAST_WORDS
+            keep = own.n_words > 0
             counts = np.bincount(own.lines.texts[keep], minlength=len(texts))
             halves = own.halves()[keep]
             halves[own.n_words[keep] < LEAST_EDITED] = 0

@@ -8,6 +8,9 @@ does not grow with the square of their number. Within a cell, collisions are
 counted over separate directions with windows centred on each vector; pairs
 with enough of them are verified by their cosine. The number of groups and the
 least count follow from the wanted recall at the similarity threshold.
+
+Equal vectors are compared once, in the place of all their rows, so that copies add
+work in proportion to their number only.
 """
 
 from __future__ import annotations
@@ -23,12 +26,14 @@ from pyspark.sql import functions as F
 
 from pennant.llm.graph import connected_components, settle
 from pennant.llm.words import _C, mix
+from pennant.session import keep_keys
 
 SIMILARITY = 0.9
 RECALL = 0.98           # expected at exactly the threshold, higher above it
 CELL = 2.0              # width of a cell's windows, in deviations of a projection
 COUNTED = 32            # directions on which collisions are counted
 BLOCK = 1000            # vectors of one cell that are compared in one task at a time
+UNIT_STEPS, AXIS_STEPS = 1 << 20, 1 << 10   # rounding that keeps projections on cells exact
 
 
 def phi(x: float) -> float:
@@ -71,11 +76,15 @@ def read_vectors(column: pa.Array, dimension: int) -> np.ndarray:
 
 
 def cells(units: np.ndarray, size: int, groups: int) -> np.ndarray:
-    """A 64-bit cell key for each vector and group."""
+    """A 64-bit cell key for each vector and group, the same in whatever company it is computed.
+
+    Both factors are rounded to whole steps, whose products add up exactly in any order.
+    """
     dimension = units.shape[1]
     shift = np.random.default_rng(5).uniform(0, 1, size * groups).astype(np.float32)
     key = np.zeros((len(units), groups), np.uint64)
-    slots = np.floor(units.astype(np.float32) @ directions(dimension, size * groups, 3) / CELL + shift)
+    axes = np.rint(directions(dimension, size * groups, 3).astype(np.float64) * AXIS_STEPS)
+    slots = np.floor(np.rint(units * UNIT_STEPS) @ axes / (UNIT_STEPS * AXIS_STEPS * CELL) + shift)
     slots = slots.astype(np.int64).astype(np.uint64).reshape(len(units), groups, size)
     for k in range(size):
         key = mix(key * _C + slots[:, :, k] + np.uint64(k + 1))
@@ -115,7 +124,8 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, key: str =
     Vectors link if their cosine, in double precision, is ``similarity`` or
     more. Vectors that are null, empty, zero or hold nulls or non-finite values
     link with nothing. Vectors of different lengths never link. Rows without an
-    id link with nothing either. Rows that repeat an id count as one vector.
+    id link with nothing either. Rows that repeat an id count as one vector, the
+    least of theirs.
     """
     everything = vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("v"))
     # a null entry makes this null, and NaN is greater than infinity
@@ -127,19 +137,30 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, key: str =
     if not lengths:
         return none.select(key, F.lit(0).cast("long").alias("n_links"),
                            F.col(key).alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.dropDuplicates(["id"])
+    usable = settle(usable.groupBy("id").agg(F.min("v").alias("v")))
+    # equal vectors, told by 128 bits of hash, are represented by their first row
+    marked = usable.select("id", F.xxhash64("v").alias("x"), F.xxhash64(F.lit(1), "v").alias("y"))
+    groups = settle(marked.groupBy("x", "y").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    members = marked.join(groups, ["x", "y"]).select(F.col("id").alias(key), "first", "copies")
+    copies = groups.select(F.col("first").alias("id"), "copies")
+    distinct = keep_keys(usable, copies, "id")
     found = settle(reduce(DataFrame.union, [
-        _find_links(usable.where(F.size("v") == dimension), dimension, rows, similarity) for dimension, rows in lengths]))
-    counts = found.groupBy(F.col("a").alias(key)).agg(F.sum("n").alias("n_links"))
-    parts = connected_components(found.select("a", "b")).withColumnRenamed("id", key)
-    return none.join(counts, key, "left").join(parts, key, "left").select(
-        key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", key).alias("component_id"),
-        F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
+        _find_links(distinct.where(F.size("v") == dimension), copies, dimension, rows, similarity)
+        for dimension, rows in lengths]))
+    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+    parts = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
+    joined = none.join(members.join(counts, "first", "left").join(parts, "first", "left"), key, "left")
+    component = F.coalesce("component", "first", key)
+    return joined.select(
+        key, (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
+        component.alias("component_id"), F.coalesce(component == F.col(key), F.lit(True)).alias("kept"))
 
 
-def _find_links(usable: DataFrame, dimension: int, rows: int, similarity: float) -> DataFrame:
-    """(a, b, n): the links n that each of ``rows`` vectors of one length has in a place, and the first row b linked there."""
+def _find_links(usable: DataFrame, copies: DataFrame, dimension: int, rows: int, similarity: float) -> DataFrame:
+    """(a, b, n): rows n that a vector is linked with in a place, and the first vector b linked there.
+
+    All vectors have one length, differ from each other, and stand for ``copies`` rows each.
+    """
     size, groups, half, least = calibrate(rows, similarity)
 
     def unit(v: np.ndarray) -> np.ndarray:
@@ -167,8 +188,9 @@ def _find_links(usable: DataFrame, dimension: int, rows: int, similarity: float)
                         lambda k: F.struct(F.least(k, "own").alias("x"), F.greatest(k, "own").alias("y")))
     met = placed.join(shared, "cell").withColumn("own", own).select("id", "cell", "own", F.explode(meets).alias("m")) \
         .select("id", "own", F.xxhash64("cell", "m.x", "m.y").alias("place"), (F.col("m.x") == F.col("m.y")).alias("one"), "cell")
-    lists = met.groupBy("id").agg(F.collect_list(F.struct("place", "own", "one", "cell")).alias("at"))
-    sent = usable.join(lists, "id").select("id", "v", F.explode("at").alias("at")).select("id", "v", "at.*")
+    lists = met.groupBy("id").agg(F.collect_list(F.struct("place", "own", "one", "cell")).alias("at")).join(copies, "id")
+    sent = usable.join(lists, "id").select("id", "v", "copies", F.explode("at").alias("at")) \
+        .select("id", "v", "copies", "at.*")
     gathered = sent.repartition("place").sortWithinPartitions("place")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,27 +209,32 @@ def _find_links(usable: DataFrame, dimension: int, rows: int, similarity: float)
         if table.num_rows < 2:
             return
         table = table.combine_chunks()
-        ids, place, own = (table[c].to_numpy() for c in ("id", "place", "own"))
+        ids, place, own, copies = (table[c].to_numpy() for c in ("id", "place", "own", "copies"))
         one = table["one"].to_numpy(zero_copy_only=False)
         units = unit(read_vectors(table["v"].chunk(0), dimension))
         marks = units.astype(np.float32) @ directions(dimension, COUNTED, 4)
-        keys, cell = cells(units, size, groups), table["cell"].to_numpy().view(np.uint64)
-        group = (keys == cell[:, None]).argmax(1)
-        # pairs are counted in the first group whose cell they share
+        cell = table["cell"].to_numpy().view(np.uint64)
+        keys, keyed = np.zeros((len(ids), groups), np.uint64), np.zeros(len(ids), bool)
         a, b = [], []
         for x, y in pairs_within(place):
             keep = one[x] | (own[x] != own[y])
             x, y = x[keep], y[keep]
             near = (np.abs(marks[x] - marks[y]) <= half).sum(1) >= least
             x, y = x[near], y[near]
-            first = (keys[x] == keys[y]).argmax(1) == group[x]
-            x, y = x[first], y[first]
             close = np.einsum("ij,ij->i", units[x], units[y]) >= similarity
-            a.append(x[close])
-            b.append(y[close])
+            x, y = x[close], y[close]
+            # pairs count in the first group whose cell they share; few vectors need all their cells for that
+            new = np.unique(np.concatenate([x, y]))
+            new = new[~keyed[new]]
+            keys[new], keyed[new] = cells(units[new], size, groups), True
+            first = (keys[x] == keys[y]).argmax(1) == (keys[x] == cell[x, None]).argmax(1)
+            a.append(x[first])
+            b.append(y[first])
         a, b = (np.concatenate(s) if s else np.empty(0, np.int64) for s in (a, b))
         if len(a):
-            links = np.bincount(np.concatenate([a, b]), minlength=len(ids))
+            links = np.zeros(len(ids), np.int64)
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
             head = smallest_linked(len(ids), a, b)
             at = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[head[at]]), pa.array(links[at])],

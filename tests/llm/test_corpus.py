@@ -92,7 +92,7 @@ def test_repeated_lines_go_and_the_earliest_stay(spark):
     out = lines.drop_repeated_lines(docs)
     assert out.columns == [*docs.columns, "n_removed"]
     found = {r.doc_id: (r.text, r.n_removed) for r in out.collect()}
-    assert found == {1: (f"{short}\n{line}\nend", 0), 2: (f"\n{short}", 1), 3: ("a start", 1), 4: (far, 1),
+    assert found == {1: (f"{short}\n{line}\nend", 0), 2: ("", 2), 3: ("a start", 1), 4: (far, 1),
                      5: (None, 0), 6: ("", 0), 7: ("", 2), None: (line, 0)}
 
 
@@ -107,6 +107,26 @@ def test_lines_meet_every_earlier_line_within_one_edit(spark):
     assert found == {(1, 0), (2, 0)}
 
 
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    random = np.random.default_rng(8)
+    texts = ["\n".join(" ".join(random.choice(list("abcd"), random.integers(0, 10))) for _ in range(8)) for _ in range(50)]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    every = [(d, n, line.split()) for d, text in enumerate(texts) for n, line in enumerate(text.split("\n")) if line]
+    want = {(d, n) for k, (d, n, own) in enumerate(every)
+            if any(own == b or (min(len(own), len(b)) >= 5 and edits(own, b) < 2) for _, _, b in every[:k])}
+    found = {tuple(r) for r in lines.repeated_lines(make(spark, enumerate(texts))).collect()}
+    assert found == want
+    assert 20 < len(want) < len(every) - 20
+
+
 def test_one_edit():
     assert lines.within_one_edit([1, 2, 3], [1, 9, 3]) and lines.within_one_edit([1, 2], [1, 2, 3])
     assert lines.within_one_edit([], []) and not lines.within_one_edit([1, 2, 3], [3, 2, 1])
@@ -207,11 +227,18 @@ def test_linked_vectors_equal_all_cosines(spark):
 
 def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 7)
-    same = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
-    rows = vectors.link_vectors(same).collect()
+    alike = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), 2 + F.col("id") / 1e5).alias("embedding"))
+    rows = vectors.link_vectors(alike).collect()
     assert {(r.n_links, r.component_id) for r in rows} == {(59, 0)}
 
 
+def test_equal_vectors_count_in_each_others_links(spark):
+    rows = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.when(
+        F.col("id") % 3 == 0, 2.0).otherwise(2.001), F.lit(0.5)).alias("embedding"))
+    found = vectors.link_vectors(rows).groupBy("n_links", "component_id").agg(F.count_if("kept")).collect()
+    assert [tuple(r) for r in found] == [(2999, 0, 1)]
+
+
 def test_empty_tables(spark):
     docs = make(spark, [])
     assert near_duplicates.duplicate_classes(docs).count() == 0
