@@ -7,10 +7,16 @@ good documents is certainly low, the one that parts bad from good documents best
 the cutoffs are tested from the mildest to the strictest and testing stops at
 the first failure, which needs no correction along the way; the error level is
 shared out evenly between all rules and strata.
+
+A stratum with few labels cannot certify many rules, so it tries only those that
+work best on the labels of the other strata, as many as its number of good
+documents allows. Neither choice looks at what the tested documents are like, so
+the bounds hold. Strata too small for a single rule are tested together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -90,22 +96,21 @@ def text_counts(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",),
     return docs.select(*keep, text).mapInArrow(count, ", ".join([*kinds, *(f"{c} long" for c in COUNTS)]))
 
 
-def upper_bound(rejected: int, total: int, error: float) -> float:
-    """Highest rate that is still plausible after ``rejected`` of ``total`` (Clopper-Pearson)."""
-    if rejected >= total:
-        return 1.0
-    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, total + 1)))])
-    i = np.arange(rejected + 1)
-    ways = logs[total] - logs[i] - logs[total - i]
-    low, high = rejected / total, 1.0
-    for _ in range(40):
-        rate = (low + high) / 2
-        terms = ways + i * np.log(rate) + (total - i) * np.log1p(-rate)
-        if np.exp(terms).sum() > error:
-            low = rate
-        else:
-            high = rate
-    return high
+def chance_of_fewer(rejected: int, total: int, rate: float) -> float:
+    """Chance to reject at most ``rejected`` of ``total`` at a true ``rate`` above their share.
+
+    Terms are added from the largest down; those left out are under e**-40 of it.
+    """
+    i = np.arange(rejected, max(-1, rejected - 9 * math.isqrt(rejected) - 10), -1)
+    top = math.lgamma(total + 1) - math.lgamma(rejected + 1) - math.lgamma(total - rejected + 1) \
+        + rejected * math.log(rate) + (total - rejected) * math.log1p(-rate)
+    steps = np.log(np.maximum(i[:-1], 1) / (total - i[:-1] + 1)) + math.log1p(-rate) - math.log(rate)
+    return float(np.exp(top + np.concatenate([[0.0], np.cumsum(steps)])).sum())
+
+
+def certain(rejected: int, total: int, limit: float, error: float) -> bool:
+    """The true rate is under ``limit``, but for a chance of ``error`` (Clopper-Pearson)."""
+    return rejected < limit * total and chance_of_fewer(rejected, total, limit) <= error
 
 
 class Cutoff(NamedTuple):
@@ -121,28 +126,51 @@ def certify(counts: list[tuple[str | None, str, int, int, int]], false_rejects:
     """Cutoffs from (stratum, rule, step, good documents, bad documents) counts.
 
     A rule without enough labelled good documents to certify any cutoff, or
-    that would reject no bad document, gets none and rejects nothing.
+    that would reject no bad document, gets none and rejects nothing. For
+    strata that are tested together, the bound holds for all of them together.
     """
-    tables: dict[tuple[str | None, str], np.ndarray] = {}
+    tables: dict[str | None, dict[str, np.ndarray]] = {}
     for stratum, rule, step, good, bad in counts:
-        table = tables.setdefault((stratum, rule), np.zeros((2, STEPS + 1), np.int64))
+        table = tables.setdefault(stratum, {}).setdefault(rule, np.zeros((2, STEPS + 1), np.int64))
         table[:, step] += good, bad
-    rules = max(1, len({rule for _, rule in tables}))
-    out = []
-    for (stratum, rule), table in tables.items():
-        good, bad = table[:, ::-1].cumsum(1)[:, ::-1]   # rejected by a cutoff at each step
-        best, most = None, 0.0
-        for step in range(STEPS, 0, -1):
-            if upper_bound(int(good[step]), int(good[0]), error / len(tables)) > false_rejects / rules:
-                break
-            gain = bad[step] / max(bad[0], 1) - good[step] / max(good[0], 1)
-            if gain > most:
-                best, most = step, gain
-        if best:
-            out.append(Cutoff(stratum, rule, best))
+    rules = sorted({rule for own in tables.values() for rule in own})
+    nothing = np.zeros((2, STEPS + 1), np.int64)
+
+    def together(strata: list[str | None]) -> dict[str, np.ndarray]:
+        return {rule: sum((tables[s].get(rule, nothing) for s in strata), nothing) for rule in rules}
+
+    def affordable(table: dict[str, np.ndarray], groups: int) -> int:
+        """How many rules can be certified if they reject no good document."""
+        good = max(int(own[0].sum()) for own in table.values())
+        return max((k for k in range(1, len(rules) + 1)
+                    if certain(0, good, false_rejects / k, error / groups / k)), default=0)
+
+    small = [s for s in tables if not affordable(together([s]), len(tables))]
+    groups = [[s] for s in tables if s not in small] + ([small] if small else [])
+    every, out = together(list(tables)), []
+    for strata in groups:
+        table = together(strata)
+        count = affordable(table, len(groups))
+        others = {rule: _gains(every[rule] - table[rule]).max() for rule in rules}
+        for rule in sorted(rules, key=others.get, reverse=True)[:count]:
+            gains, rejected = _gains(table[rule]), table[rule][0, ::-1].cumsum()[::-1]
+            best, most = None, 0.0
+            for step in range(STEPS, 0, -1):
+                if not certain(int(rejected[step]), int(rejected[0]), false_rejects / count, error / len(groups) / count):
+                    break
+                if gains[step] > most:
+                    best, most = step, gains[step]
+            if best:
+                out += [Cutoff(stratum, rule, best) for stratum in strata]
     return out
 
 
+def _gains(table: np.ndarray) -> np.ndarray:
+    """Share of bad documents that a cutoff at each step rejects, less that of good ones."""
+    good, bad = table[:, ::-1].cumsum(1)[:, ::-1]
+    return bad / max(bad[0], 1) - good / max(good[0], 1)
+
+
 def share_step(rule: str) -> Column:
     """A rule's share in whole steps of 1 / STEPS; 0 for a text without words."""
     part, whole = SHARES[rule]
