@@ -261,3 +261,40 @@ def test_mixing_keeps_columns_of_any_name(spark):
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.columns == names
     assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 250
+
+
+def test_passages_of_many_pairs_equal_those_found_match_by_match(monkeypatch):
+    monkeypatch.setattr(passages, "WORDS_AT_ONCE", 500)
+    random, pairs = np.random.default_rng(3), []
+    for n in random.integers(60, 300, 200):
+        a = random.integers(0, 40, n).astype(np.uint16)
+        b = np.where(random.random(n) < random.choice([0, 0.05, 0.15]), np.uint16(99), a)[random.integers(0, 9):]
+        at = random.integers(0, len(b), 8)
+        pairs.append((a, b, sorted({(int(x), int(y)) for y in at for x in np.flatnonzero(a == b[y])[:3]} | {(0, 0)})))
+
+    def best_run(same, at):
+        sums = [[sum(1 if s else -passages.MISS for s in part[:k]) for k in range(1, len(part) + 1)]
+                for part in (same[at:], same[at::-1])]
+        return at - int(np.argmax(sums[1])), at + int(np.argmax(sums[0])) + 1
+
+    wanted = []
+    for number, (a, b, matches) in enumerate(pairs):
+        runs = []
+        for x, y in matches:
+            if not any(s <= x < e and x - y == s - t for s, e, t, _ in runs):
+                low, n = min(x, y), min(x, y) + min(len(a) - x, len(b) - y)
+                same = (a[x - low:x - low + n] == b[y - low:y - low + n]).tolist()
+                left, right = best_run(same, low)
+                runs.append([x - low + left, x - low + right, y - low + left, sum(same[left:right])])
+        joined = []
+        for s, e, t, equal in sorted(runs):
+            last = joined[-1] if joined else None
+            if last and s <= last[1] + passages.SHINGLE and abs((s - t) - (last[0] - last[2])) <= passages.DRIFT:
+                last[3] += round(equal * max(0, e - max(s, last[1])) / max(e - s, 1))
+                last[1] = max(last[1], e)
+            else:
+                joined.append([s, e, t, equal])
+        wanted += [(number, s, e - s, t, equal) for s, e, t, equal in joined if e - s >= passages.WORDS]
+    x, y, pair = np.array([(x, y, k) for k, (_, _, matches) in enumerate(pairs) for x, y in matches]).T
+    (a, ends), (b, other_ends) = ((np.concatenate(t), np.cumsum([len(w) for w in t])) for t in list(zip(*pairs, strict=True))[:2])
+    assert wanted and list(passages.shared_runs(a, b, x, y, ends, other_ends, pair)) == wanted
