@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ def coverage_drops(ledger: DataFrame, facts: dict[str, DataFrame], issues: DataF
         own = table.groupBy("run_id", "league_id").agg(F.count("*").alias("records")).withColumn("kind", F.lit(kind))
         counts = own if counts is None else counts.unionByName(own)
     counts = counts.join(runs, "run_id")
-    dropped = counts.select("label", "league_id", "kind", "number", "records").groupBy("label", "league_id", "kind") \
-        .applyInPandas(_drops, DROPS)
+    league = ["label", "league_id", "kind"]
+    dropped = counts.select(*league, "number", "records").repartition(*league) \
+        .sortWithinPartitions(*league, F.desc("number")).mapInArrow(_drops, DROPS)
     named = runs.select("label", "number", "run_id")
     before = named.select("label", (F.col("number") + 1).alias("number"), F.col("run_id").alias("previous_run_id"))
     later = named.select("label", F.col("number").alias("later"), F.col("run_id").alias("recovered_run_id"))
@@ -74,21 +77,28 @@ def coverage_drops(ledger: DataFrame, facts: dict[str, DataFrame], issues: DataF
 DROPS = "label string, league_id string, kind string, number int, previous_records long, records long, later int"
 
 
-def _drops(group: pd.DataFrame) -> pd.DataFrame:
-    """Runs with fewer records than the run before, for one league and kind: a row per run that has any.
+def _drops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs with fewer records than the run before, for each league and kind that has any.
 
-    ``later`` is the next run that has as many records again. Going backwards, only
-    runs that exceed all nearer ones can be that, so one pass over a short stack finds it.
+    Rows come league by league, latest run first. ``later`` is the next run that has as
+    many records again. Only runs that exceed all nearer ones can be that, so one pass
+    over a short stack finds it, and leagues may go on from batch to batch.
     """
-    g = group.sort_values("number", ignore_index=True)
-    number, records = g["number"].tolist(), g["records"].tolist()
-    later, stack = [None] * len(g), []
-    for i in reversed(range(len(g))):
-        while stack and records[stack[-1]] < records[i]:
-            stack.pop()
-        later[i] = number[stack[-1]] if stack else None
-        stack.append(i)
-    after = g["records"].shift(-1, fill_value=0).where(g["number"].shift(-1, fill_value=0) == g["number"] + 1, 0)
-    out = g.assign(previous_records=g["records"], records=after, number=g["number"] + 1,
-                   later=pd.array(later, dtype="Int32"))
-    return out[out["records"] < out["previous_records"]][[part.split()[0] for part in DROPS.split(", ")]]
+    league, stack = None, []
+    after = (0, 0)      # number and records of the row before, which is a later run
+    for batch in batches:
+        found = []
+        for *own, number, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if own != league:
+                league, stack, after = own, [], (0, 0)
+            while stack and stack[-1][1] < records:
+                stack.pop()
+            left = after[1] if after[0] == number + 1 else 0
+            if left < records:
+                found.append((*own, number + 1, records, left, stack[-1][0] if stack else None))
+            after = (number, records)
+            stack.append(after)
+        columns = list(zip(*found, strict=True)) or [[]] * 7
+        kinds = [pa.string()] * 3 + [pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                         names=[part.split()[0] for part in DROPS.split(", ")])

@@ -6,9 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 
-from pennant.operators import history
+from pennant.operators import audits, history
 from pennant.plans import season_jobs
 from pennant.sources.tables import SCHEMAS, read_table
 
@@ -135,3 +136,11 @@ def test_gains_follow_the_last_total_of_each_month(spark):
     found = {(r.team, r.metric, str(r.month)): (r.total, r.gain) for r in history.monthly_gains(ledger, stats).collect()}
     assert found == {("owls", "G", "2026-01-01"): (1250.5, None), ("owls", "A", "2026-01-01"): (2.0, None),
                      ("owls", "G", "2026-02-01"): (1240.0, -10.5), ("", "G", "2026-02-01"): (5.0, None)}
+
+
+def test_drops_are_followed_across_batches():
+    rows = [("all", "l1", "games", n, k) for n, k in ((6, 9), (5, 3), (4, 5), (2, 5), (1, 8))] + [("all", "l2", "games", 6, 2)]
+    names = ["label", "league_id", "kind", "number", "records"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True))]) for r in rows]
+    found = [tuple(r.values())[3:] for b in audits._drops(iter(batches)) for r in b.to_pylist()]
+    assert found == [(7, 9, 0, None), (5, 5, 3, 6), (3, 5, 0, 4), (2, 8, 5, 6), (7, 2, 0, None)]
