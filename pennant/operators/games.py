@@ -124,9 +124,10 @@ def _solver_step(state: DataFrame, pairs: DataFrame) -> DataFrame:
 
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 MONTH = "(" + "|".join(MONTHS) + ")"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:t([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-LONG_DATE = "^" + MONTH + r" ([0-9]{1,2}), ([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}) ?(am|pm))?$"
-CARD_DATE = r"^[a-z]{3} " + MONTH + r"\. ([0-9]{1,2})(?: at ([0-9]{1,2}):([0-9]{2}) ?(am|pm))?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:t[0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+LONG_DATE = "^" + MONTH + r" [0-9]{1,2}, [0-9]{4}(?: [0-9]{1,2}:[0-9]{2} ?(?:am|pm))?$"
+CARD_DATE = r"^[a-z]{3} " + MONTH + r"\. [0-9]{1,2}(?: at [0-9]{1,2}:[0-9]{2} ?(?:am|pm))?$"
+DATE_PARTS = "[0-9]+|[a-z]+"
 
 
 def _date(year: Column, month: Column, day: Column) -> Column:
@@ -142,36 +143,44 @@ def game_dates(results: DataFrame) -> DataFrame:
     'FRI OCT. 3'. A date without a year is the one closest to the day when the
     game was first seen, the earlier of two. Anything else gives NULL in both.
     """
-    text = F.lower(clean_text("date_time"))
+    text = F.col("_text")
+    form = F.when(text.rlike(ISO_DATE), "iso").when(text.rlike(LONG_DATE), "long").when(text.rlike(CARD_DATE), "card")
+    # a step for each, so that no text is cleaned or taken apart more than once
+    read = results.withColumn("_text", F.lower(clean_text("date_time"))).withColumn("_form", form) \
+        .withColumn("_parts", F.when(F.col("_form").isNotNull(), F.regexp_extract_all("_text", F.lit(DATE_PARTS), F.lit(0))))
 
-    def part(pattern: str, group: int) -> Column:
-        return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+    def part(place: int) -> Column:
+        return F.get("_parts", F.lit(place))
 
-    def number(pattern: str, group: int) -> Column:
-        return part(pattern, group).cast("int")
+    def number(place: int) -> Column:
+        return part(place).try_cast("int")
 
-    def month(pattern: str) -> Column:
-        return F.nullif(F.array_position(F.array(*map(F.lit, MONTHS)), part(pattern, 1)), F.lit(0)).cast("int")
+    def month(place: int) -> Column:
+        return F.nullif(F.array_position(F.array(*map(F.lit, MONTHS)), part(place)), F.lit(0)).cast("int")
 
-    def clock(hour: Column, minute: Column, half: Column | None = None, second: Column | None = None) -> Column:
-        """HH:MM, or NULL where there is no such time."""
-        valid = (hour < 24) & (minute < 60) & (F.coalesce(second, F.lit(0)) < 60 if second is not None else F.lit(True))
-        if half is not None:
-            valid = hour.between(1, 12) & (minute < 60)
-            hour = hour % 12 + F.when(half == "pm", 12).otherwise(0)
-        return F.when(valid, F.format_string("%02d:%02d", hour, minute))
+    def clock(place: int) -> Column:
+        """HH:MM from an hour, a minute and am or pm, or NULL where there is no such time."""
+        hour, minute = number(place), number(place + 1)
+        late = F.when(part(place + 2) == "pm", 12).otherwise(0)
+        return F.when(hour.between(1, 12) & (minute < 60), F.format_string("%02d:%02d", hour % 12 + late, minute))
 
     seen = F.to_date(F.to_utc_timestamp("first_seen", F.current_timezone()))
-    near = F.array(*[_date(F.year(seen) + k, month(CARD_DATE), number(CARD_DATE, 2)) for k in range(-8, 9)])
-    ranked = F.transform(F.array_compact(near), lambda d: F.struct(F.abs(F.datediff(d, seen)).alias("gap"), d.alias("d")))
-    day = (F.when(text.rlike(ISO_DATE), _date(number(ISO_DATE, 1), number(ISO_DATE, 2), number(ISO_DATE, 3)))
-           .when(text.rlike(LONG_DATE), _date(number(LONG_DATE, 3), month(LONG_DATE), number(LONG_DATE, 2)))
-           .when(text.rlike(CARD_DATE), F.array_min(ranked)["d"]))
-    time = (F.when(text.rlike(ISO_DATE), clock(number(ISO_DATE, 4), number(ISO_DATE, 5), None, number(ISO_DATE, 6)))
-            .when(text.rlike(LONG_DATE), clock(number(LONG_DATE, 4), number(LONG_DATE, 5), part(LONG_DATE, 6)))
-            .when(text.rlike(CARD_DATE), clock(number(CARD_DATE, 3), number(CARD_DATE, 4), part(CARD_DATE, 5))))
-    timed = F.coalesce(part(ISO_DATE, 4), part(LONG_DATE, 4), part(CARD_DATE, 3)).isNotNull()
-    out = results.select("*", day.alias("_day"), time.alias("_time"), timed.alias("_timed"))
+
+    def nearest(years: int) -> Column:
+        near = F.array(*[_date(F.year(seen) + k, month(1), number(2)) for k in range(-years, years + 1)])
+        return F.array_min(F.transform(F.array_compact(near), lambda d: F.struct(
+            F.abs(F.datediff(d, seen)).alias("gap"), d.alias("d"))))["d"]
+
+    is_iso, is_long, is_card = (F.col("_form") == name for name in ("iso", "long", "card"))
+    leap_day = (part(1) == "feb") & (number(2) == 29)       # up to eight years from one to the next
+    day = (F.when(is_iso, _date(number(0), number(1), number(2)))
+           .when(is_long, _date(number(2), month(0), number(1)))
+           .when(is_card & leap_day, nearest(8)).when(is_card, nearest(1)))
+    time = (F.when(is_iso & (number(4) < 24) & (number(5) < 60) & (number(6) < 60),
+                   F.format_string("%02d:%02d", number(4), number(5)))
+            .when(is_long, clock(3)).when(is_card, clock(4)))
+    timed = F.size("_parts") > 3
+    out = read.select("*", day.alias("_day"), time.alias("_time"), timed.alias("_timed"))
     good = F.col("_day").isNotNull() & (~F.col("_timed") | F.col("_time").isNotNull())
     return out.select(*results.columns, F.when(good, F.col("_day")).alias("game_date"),
                       F.when(good, F.col("_time")).alias("start_time"))
@@ -179,7 +188,8 @@ def game_dates(results: DataFrame) -> DataFrame:
 
 def game_calendar(results: DataFrame) -> DataFrame:
     """Every game on a real date, with the days since each team's latest earlier date in the league."""
-    dated = game_dates(results)
+    # read once: a filter on the date would otherwise repeat all that it is made of
+    dated = materialize(game_dates(results), "game-dates")
     home, away = team_name_key("home_team"), team_name_key("away_team")
     days = dated.where("game_date IS NOT NULL").select(
         "league_id", F.explode(F.array_distinct(F.array(home, away))).alias("team"), "game_date").distinct()

@@ -126,3 +126,14 @@ def test_title_odds_equal_all_possible_ends(spark):
     assert sum(r.odds for k, r in found.items() if k[0] == "a") == pytest.approx(1)
     assert {k[1]: r.odds for k, r in found.items() if k[0] == "b"} == {"x": 0.5, "y": 0, "z": 0.5}
     assert (found["a", "newcomers"].wins, found["a", "newcomers"].open_games) == (0, 1)
+
+
+def test_calendar_reads_each_date_once(spark, capsys):
+    table = spark.createDataFrame([("g", "L", None, "FRI FEB. 29", "A", "B", 1, 0, "", "", 1, dt.datetime(2026, 2, 1), None, 0)],
+                                  "id string, league_id string, source_game_id string, date_time string, home_team string, "
+                                  "away_team string, home_score long, away_score long, status string, venue string, "
+                                  "runs long, first_seen timestamp, last_seen timestamp, score_changes long")
+    calendar = games.game_calendar(table)
+    assert str(calendar.first().game_date) == "2024-02-29"
+    calendar.explain()
+    assert "date_time" not in capsys.readouterr().out
