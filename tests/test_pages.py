@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pennant.operators import pages
+import pyarrow as pa
+
+from pennant.operators import htmlparse, pages
 from pennant.operators.htmlparse import parse_page, parse_pages
 from tests.conftest import captures_frame
 
@@ -136,3 +138,12 @@ def test_cut_off_and_stray_markup():
     assert rows("<table><tr><td>a</div></td><td>b</td></tr></table>") == [["a", "b"]]
     assert rows("<table><tr><th>a</th></tr><table><tr><td>b</td></tr></table>") == [["a"], ["b"]]
     assert parse_page("<p>a<5</p>z<!-- never closed")["text"] == "a<5\nz"
+
+
+def test_large_batches_are_parsed_in_parts():
+    body = "<title>T</title>" + "<p>x</p>" * 25_000
+    batch = pa.RecordBatch.from_pylist([{"capture_id": i, "url": "u", "source": "s", "fetched_at": None,
+                                         "body": None if i == 3 else body} for i in range(12)])
+    parts = list(htmlparse._parse_batches(iter([batch])))
+    assert [i for p in parts for i in p.column("capture_id").to_pylist()] == list(range(12))
+    assert max(len(p) for p in parts) <= 6 and parts[0].column("title")[0].as_py() == "T"
